@@ -8,7 +8,7 @@ stray content out of tables.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 from reelwire.functions.html_tokens import Selector, attribute, decode_text, tokens
 
@@ -45,112 +45,111 @@ _END_ENDS = {
 
 def result_hrefs(html: str, selector: Selector) -> list[str]:
     """The trimmed `href` of each matching element that has one, in document order."""
-    hrefs = (
+    hint = selector.hint
+    hrefs = [
         attribute(attributes, "href")
-        for _, closing, name, attributes, _ in _tags(html)
-        if attributes and not closing and selector.matches(name, attributes)
-    )
+        for _, _, name, _, _, attributes, _ in tokens(html)
+        if attributes and (hint in attributes or "&" in attributes) and selector.matches(name.lower(), attributes)
+    ]
     return [href.strip() for href in hrefs if href is not None]
 
 
 def article_parts(html: str, title: Selector, container: Selector) -> tuple[str | None, list[list[str]]]:
     """The text of the first `title` element, and for each `container` the texts of all paragraphs inside it."""
-    page = _Page()
-    heading, containers = None, []
-    for text, closing, name, attributes, content in _tags(html):
+    page, heading, containers = _Page(), None, []
+    title_hint, container_hint = title.hint, container.hint
+    for text, end, start, _, _, attributes, content in tokens(html):
         if text:
             page.texts.append(text)
-        if closing:
-            page.end(name)
-        elif name and (element := page.start(name, attributes.endswith("/"), content)):
-            if heading is None and title.matches(name, attributes):
-                heading = element
-            if container.matches(name, attributes):
-                containers.append(element)
+        if end:
+            page.end(end.lower())
+        elif start and page.start(name := start.lower()):
+            encoded = "&" in attributes
+            if not heading and (title_hint in attributes or encoded) and title.matches(name, attributes):
+                heading = page.track()
+            if (container_hint in attributes or encoded) and container.matches(name, attributes):
+                containers.append(page.track())
+            if content or name in _VOID or attributes[-1:] == "/":
+                page.fill(name, content)
     body = [[page.text(p) for p in page.paragraphs[box.first_paragraph : box.end_paragraph]] for box in containers]
     return heading and page.text(heading), body
 
 
-def _tags(html: str) -> Iterator[tuple[str, str, str, str, str]]:
-    """Tokens with lower-case names, without the inert insides of `<template>`."""
-    depth = 0
-    for text, closing, name, _, _, attributes, content in tokens(html):
-        name = name.lower()
-        if not depth:
-            yield text, closing, "" if name == "template" else name, attributes, content
-        if name == "template":
-            depth = max(depth + (-1 if closing else 1), 0)
-
-
-class _Element:
+class _Span:
     """An element as the ranges of text pieces and paragraphs inside it. An end of None is the end of the page."""
 
-    end_text = end_paragraph = None
-
-    def __init__(self, name: str, first_text: int, first_paragraph: int):
-        self.name, self.first_text, self.first_paragraph = name, first_text, first_paragraph
+    def __init__(self, first_text: int, first_paragraph: int):
+        self.first_text, self.first_paragraph = first_text, first_paragraph
+        self.end_text = self.end_paragraph = None
 
 
 class _Page:
     def __init__(self):
         self.texts: list[str] = []
-        self.paragraphs: list[_Element] = []
-        self._stack: list[_Element] = []
+        self.paragraphs: list[_Span] = []
+        self._open: list[str] = [""]
         self._n_open: dict[str, int] = defaultdict(int)
+        self._spans_by_depth: dict[int, _Span] = {}
 
-    def text(self, element: _Element) -> str:
-        pieces = self.texts[element.first_text : element.end_text]
-        return "".join([decode_text(piece) if "&" in piece else piece for piece in pieces]).replace("\0", "")
+    def text(self, span: _Span) -> str:
+        pieces = self.texts[span.first_text : span.end_text]
+        text = "".join(pieces)
+        return ("".join(map(decode_text, pieces)) if "&" in text else text).replace("\0", "")
 
-    def start(self, name: str, self_closing: bool, content: str) -> _Element | None:
-        stack, n_open = self._stack, self._n_open
+    def start(self, name: str) -> bool:
+        """Open an element, after ending those that it cannot be inside. False if the tag is out of place."""
         if name in _START_ENDS:
-            if name in _TABLE_PARTS and not n_open["table"]:
-                return None
+            if name in _TABLE_PARTS and not self._n_open["table"]:
+                return False
             self._close(*_START_ENDS[name])
-        if name in _BLOCKS:
-            if n_open["p"]:
-                self._close(*_END_ENDS["p"])
-            if name in _HEADINGS and stack and stack[-1].name in _HEADINGS:
-                self._pop()
-
-        element = _Element(name, len(self.texts), len(self.paragraphs) + (name == "p"))
-        stack.append(element)
-        n_open[name] += 1
+        if self._n_open["p"] and name in _BLOCKS:
+            self._close(*_END_ENDS["p"])
+        if name in _HEADINGS and self._open[-1] in _HEADINGS:
+            self._pop()
+        self._open.append(name)
+        self._n_open[name] += 1
         if name == "p":
-            self.paragraphs.append(element)
-        elif name == "br":
+            self.paragraphs.append(_Span(len(self.texts), len(self.paragraphs) + 1))
+            self._spans_by_depth[len(self._open)] = self.paragraphs[-1]
+        return True
+
+    def track(self) -> _Span:
+        """The span of the element that was just opened."""
+        return self._spans_by_depth.setdefault(len(self._open), _Span(len(self.texts), len(self.paragraphs)))
+
+    def fill(self, name: str, content: str) -> None:
+        """Finish a void, self-closing or raw element that was just opened."""
+        if name == "br":
             self.texts.append(" ")
-        elif content and name not in ("script", "style"):
+        elif name not in ("script", "style"):
             self.texts.append(content if name in ("title", "textarea") else content.replace("&", "&amp;"))
-        if name in _VOID or (self_closing and (n_open["svg"] or n_open["math"])):
+        if name in _VOID or (not content and (self._n_open["svg"] or self._n_open["math"])):
             self._pop()
-        return element
 
     def end(self, name: str) -> None:
         if name in ("body", "html"):
             return
-        if self._stack and self._stack[-1].name == name:
+        if self._open[-1] == name:
             self._pop()
         elif name == "br":
-            self.start("br", False, "")
+            self.texts.append(" ")
         elif not self._close(*_END_ENDS.get(name, ((name,), _SPECIAL))) and name == "p":
-            self.start("p", False, "")
+            self.start("p")
             self._pop()
 
     def _close(self, names: Collection[str], barriers: Collection[str]) -> bool:
         """End the innermost open element of `names` and everything inside it, unless a barrier comes first."""
         if any(map(self._n_open.get, names)):
-            for depth, element in enumerate(reversed(self._stack), 1):
-                if element.name in names:
+            for depth, name in enumerate(reversed(self._open), 1):
+                if name in names:
                     for _ in range(depth):
                         self._pop()
                     return True
-                if element.name in barriers:
+                if name in barriers:
                     break
         return False
 
     def _pop(self) -> None:
-        element = self._stack.pop()
-        element.end_text, element.end_paragraph = len(self.texts), len(self.paragraphs)
-        self._n_open[element.name] -= 1
+        if span := self._spans_by_depth.pop(len(self._open), None):
+            span.end_text, span.end_paragraph = len(self.texts), len(self.paragraphs)
+        self._n_open[self._open.pop()] -= 1

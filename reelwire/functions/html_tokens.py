@@ -7,6 +7,7 @@ regular expression and treats cut-off tags, comments and attribute entities diff
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -15,6 +16,7 @@ _SPACE = r"\t\n\f\r "
 _ATTRIBUTE_NAME = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+"
 _EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
 _VALUE = rf"""(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)"""
+_ATTRIBUTES = rf"(?:[{_SPACE}/]*+{_ATTRIBUTE_NAME}(?:{_EQUALS}{_VALUE})?+)*+[{_SPACE}/]*+"
 _NAME_END = rf"(?=[{_SPACE}/>])"
 
 # Inside a script, `<!--` followed by `<script>` hides the next `</script>`.
@@ -23,30 +25,43 @@ _SCRIPT_COMMENT = rf"""<!(?=--)(?:(?!-->|</script{_NAME_END})
 
 _TOKEN = re.compile(
     rf"""
-    (?P<text>(?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?: <(?P<closing>/?)
-        (?P<name>(?<!/)(?P<raw>(?P<script>script)|style|title|textarea|xmp|iframe|noembed|noframes){_NAME_END}
-                |[a-z][^{_SPACE}/>]*+)
-        (?P<attributes>(?:[{_SPACE}/]++|{_ATTRIBUTE_NAME}(?:{_EQUALS}{_VALUE})?)*+)>
-        (?P<content>(?(raw)(?:[^<]++|(?(script){_SCRIPT_COMMENT}|(?!))|<(?!/(?P=raw){_NAME_END}))*+))
+    (?P<text>[^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
+    (?: </(?P<end>[a-z][^{_SPACE}/>]*+)(?:>|{_ATTRIBUTES}>)
+      | <(?P<start>(?P<raw>(?P<script>script)|style|title|textarea|xmp|iframe|noembed|noframes){_NAME_END}
+                  |[a-z][^{_SPACE}/>]*+)
+        (?:>|(?P<attributes>{_ATTRIBUTES})>)
+        (?(raw)(?P<content>(?:[^<]++|(?(script){_SCRIPT_COMMENT}|(?!))|<(?!/(?P=raw){_NAME_END}))*+))
       | <!--(?:-?>|.*?--!?>)    # a comment
       | <(?:!(?!--)|\?|/(?![a-z]))[^>]*+>    # a doctype or a malformed comment
       | .*    # markup that the end of the page cuts off
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_TEMPLATE = re.compile("<template", re.IGNORECASE | re.ASCII)
 _ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_EQUALS}({_VALUE}))?")
 _ENTITY = re.compile(r"&(?:#([xX][0-9a-fA-F]+|[0-9]+);?|[A-Za-z0-9]+[;=]?)")
 _CLASS_TOKEN = re.compile(rf"[^{_SPACE}]+")
 _SELECTOR = re.compile(r"""([\w-]+)?(?:\.([\w-]+))?(?:\[([\w:-]+)=["']?(.*?)["']?\])?""")
 
+# (text, end, start, raw, script, attributes, content), with "" for absent parts. `end` and `start` are tag names, and
+# `content` is the unparsed inside of a script, style or other raw element.
+Token = tuple[str, str, str, str, str, str, str]
 
-def tokens(html: str) -> list[tuple[str, str, str, str, str, str, str]]:
-    """The page as tuples of (text, closing, name, raw, script, attributes, content): some text and the tag after it.
 
-    Parts that are absent are empty. `content` is the unparsed inside of a script, style or similar element.
-    """
-    return _TOKEN.findall(html)
+def tokens(html: str) -> Iterable[Token]:
+    """The page as pieces of text, each with the tag after it. The inert insides of a `<template>` are left out."""
+    found = _TOKEN.findall(html)
+    return _outside_templates(found) if _TEMPLATE.search(html) else found
+
+
+def _outside_templates(found: list[Token]) -> Iterator[Token]:
+    depth = 0
+    for token in found:
+        text, end, start, *_ = token
+        opens = start.lower() == "template"
+        if not depth:
+            yield (text, "", "", "", "", "", "") if opens else token
+        depth = max(depth + opens - (end.lower() == "template"), 0)
 
 
 def decode_text(text: str) -> str:
@@ -91,12 +106,14 @@ class Selector:
         tag, css_class, name, value = parts.groups()
         return cls(tag and tag.lower(), css_class, name and name.lower(), value)
 
+    @property
+    def hint(self) -> str:
+        """Text that the attributes of a matching element contain, unless they use entities."""
+        return self.css_class or self.value or ""
+
     def matches(self, name: str, attributes: str) -> bool:
-        if self.tag and name != self.tag:
-            return False
-        if self.css_class and not (
-            (self.css_class in attributes or "&" in attributes)
-            and self.css_class in _CLASS_TOKEN.findall(attribute(attributes, "class") or "")
-        ):
-            return False
-        return not self.attribute or attribute(attributes, self.attribute) == self.value
+        return (
+            (not self.tag or name == self.tag)
+            and (not self.css_class or self.css_class in _CLASS_TOKEN.findall(attribute(attributes, "class") or ""))
+            and (not self.attribute or attribute(attributes, self.attribute) == self.value)
+        )

@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anything shaped like a tag.
-TAG = r"<[^>]+>"
-
-# Unicode white space and the separators U+001C to U+001F, apart from the plain space.
-ODD_SPACE = r"\t-\r\x1C-\x1F\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Unicode white space and the separators U+001C to U+001F.
+SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 
 def strip_tags(text: Column | str) -> Column:
-    """Delete tag-like text in one pass, leaving no space. `<>` stays; prose between `<` and `>` goes."""
+    """Delete every match of `<[^>]+>` in one pass, leaving no space. `<>` stays; prose between `<` and `>` goes."""
     # A tail without any `>` is matched and put back whole, or each `<` in it would scan to the end again.
-    return F.regexp_replace(text, rf"{TAG}|(<[^>]*+\z)", "$1")
+    return F.regexp_replace(text, r"<(?:[^>]+>|(?!>)(?<=(<))([^>]*))", "$1$2")
 
 
 def normalize_whitespace(text: Column | str) -> Column:
     """Turn each run of white space into one space and trim the ends."""
-    # Single plain spaces, by far the commonest run, are left unmatched.
-    return F.trim(F.regexp_replace(text, f" [ {ODD_SPACE}]+|[{ODD_SPACE}][ {ODD_SPACE}]*", " "))
+    # Printable ASCII and the single space between two words are ruled out first, which is much faster.
+    return F.trim(F.regexp_replace(text, f"[^!-~](?!(?<= )[!-~])(?<={SPACE}){SPACE}*", " "))
 
 
 def clean_text(text: Column | str) -> Column:

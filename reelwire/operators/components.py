@@ -1,18 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood with the smallest hash, and edges that became
-loops vanish. The graph shrinks by a constant factor per pass whatever its shape, so even a long chain takes only
-logarithmically many passes. Neighbourhoods are reduced with `min`, so a hub is never gathered in one task.
+In each pass every task finds the components of the edges that it holds, and proposes each one's node with the smallest
+hash as its leader. A node merges into the best leader proposed to it, and edges that became loops vanish. The graph
+shrinks by at least a constant factor per pass whatever its shape, so even a long chain takes only logarithmically
+many passes. Proposals are reduced with `min`, so a hub is never gathered in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.operators.grouping import with_totals
 from reelwire.scratch import materialize, materialize_counted
 
+# How many Arrow batches of edges a task holds at a time.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that the edges `(a, b)` link to another one: `component`, the least node it is connected to."""
@@ -37,9 +46,30 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    kind = dict(edges.dtypes)["a"]
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    proposals = ranked.mapInArrow(_propose, f"node {kind}, leader {kind}, rank BIGINT")
+    return proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+
+
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in held]).dictionary_encode()
+        nodes, index = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.zeros(len(nodes), np.int64)
+        ranks[index] = np.concatenate([batch[side] for side in ("rank_a", "rank_b") for batch in held])
+        by_rank = np.argsort(ranks)
+        leaders = by_rank[_least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    least = np.arange(n_nodes)
+    while np.any(least[a] != least[b]):
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while np.any(least != least[least]):
+            least = least[least]
+    return least
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

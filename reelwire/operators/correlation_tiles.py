@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.operators.correlation import RANK_DECIMALS, RatingMatrix, deviation, shared_sums, strongest_first
+from reelwire.operators.correlation import RANK_DECIMALS, RatingMatrix, deviation, strongest_first
+from reelwire.operators.pair_sums import pair_sums
 from reelwire.operators.ranking import top_k_per_group
 
 MIN_TILE_TITLES, MAX_TILE_TITLES = 256, 2048
@@ -28,15 +29,15 @@ class Tile(NamedTuple):
 
     block_a: int
     block_b: int
-    titles_a: pa.ChunkedArray
-    titles_b: pa.ChunkedArray
+    titles_a: pa.Array
+    titles_b: pa.Array
     correlation: np.ndarray
     n_shared: np.ndarray
 
 
 def tile_titles(matrix: RatingMatrix) -> int:
     """The side of a tile: small enough that even a modest catalog makes a few dozen of them."""
-    return min(max(matrix.n_titles // 8, MIN_TILE_TITLES), MAX_TILE_TITLES)
+    return min(max(matrix.users.n_columns // 8, MIN_TILE_TITLES), MAX_TILE_TITLES)
 
 
 def map_tiles(matrix: RatingMatrix, use: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
@@ -48,13 +49,13 @@ def map_tiles(matrix: RatingMatrix, use: Callable[[Tile], pa.Table], schema: str
         "total",
         deviation(n_users, F.col("total"), F.col("squares")).alias("deviation"),
         F.expr(f"position DIV {side}").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.lit(max(matrix.n_titles - 1, 0) // side))).alias("other"),
+        F.explode(F.sequence(F.lit(0), F.lit(max(matrix.users.n_columns - 1, 0) // side))).alias("other"),
     )
     members = members.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-    sums = shared_sums(matrix).selectExpr("*", f"a DIV {side} AS block_a", f"b DIV {side} AS block_b")
+    sums = pair_sums(matrix.users).selectExpr("*", f"a DIV {side} AS block_a", f"b DIV {side} AS block_b")
 
     def apply(key: tuple[pa.Scalar, ...], titles: pa.Table, shared: pa.Table) -> pa.Table:
-        return use(_fill_tile(key[0].as_py(), key[1].as_py(), titles, shared, side, n_users))
+        return use(_fill_tile(key[0].as_py(), key[1].as_py(), titles, shared, n_users))
 
     return members.groupBy("block_a", "block_b").cogroup(sums.groupBy("block_a", "block_b")).applyInArrow(apply, schema)
 
@@ -84,11 +85,11 @@ def nearest_titles(matrix: RatingMatrix, k: int) -> DataFrame:
     return ranked.select("title", "place", "similar_title", "correlation")
 
 
-def _fill_tile(block_a: int, block_b: int, titles: pa.Table, shared: pa.Table, side: int, n_users: int) -> Tile:
+def _fill_tile(block_a: int, block_b: int, titles: pa.Table, shared: pa.Table, n_users: int) -> Tile:
     titles = titles.sort_by("position")
     left, right = (titles.filter(titles["own"].to_numpy() == block) for block in (block_a, block_b))
     dots, n_shared = np.zeros((len(left), len(right))), np.zeros((len(left), len(right)), np.int64)
-    at = shared["a"].to_numpy() % side, shared["b"].to_numpy() % side
+    at = np.searchsorted(left["position"], shared["a"]), np.searchsorted(right["position"], shared["b"])
     dots[at], n_shared[at] = shared["dot"].to_numpy(), shared["n_shared"].to_numpy()
     if block_a == block_b:
         dots, n_shared = dots + dots.T, n_shared + n_shared.T
@@ -97,7 +98,7 @@ def _fill_tile(block_a: int, block_b: int, titles: pa.Table, shared: pa.Table, s
         return np.outer(left[column].to_numpy(), right[column].to_numpy())
 
     correlation = np.clip((n_users * dots - outer("total")) / outer("deviation"), -1, 1)
-    return Tile(block_a, block_b, left["title"], right["title"], correlation, n_shared)
+    return Tile(block_a, block_b, *(side["title"].combine_chunks() for side in (left, right)), correlation, n_shared)
 
 
 def _pairs(tile: Tile, wanted: np.ndarray) -> pa.Table:
@@ -112,9 +113,7 @@ def _pairs(tile: Tile, wanted: np.ndarray) -> pa.Table:
     )
 
 
-def _best_per_row(
-    titles: pa.ChunkedArray, others: pa.ChunkedArray, correlation: np.ndarray, k: int, diagonal: bool
-) -> pa.Table:
+def _best_per_row(titles: pa.Array, others: pa.Array, correlation: np.ndarray, k: int, diagonal: bool) -> pa.Table:
     # Columns are in title order, so a stable sort breaks ties by title. NaN sorts last.
     best = np.argsort(-correlation.round(RANK_DECIMALS), axis=1, kind="stable")[:, : k + diagonal]
     a, b = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()

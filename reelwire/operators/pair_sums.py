@@ -1,7 +1,7 @@
-"""Products of all columns of a sparse matrix with each other, summed over its rows.
+"""A sparse matrix packed by rows, and the products of all its columns with each other, summed over the rows.
 
-A self-join on the row would turn a row of n cells into n² Spark rows. Instead each row travels once, as two arrays,
-and every task adds its rows' products up in memory and hands on only the sums.
+A self-join on the row would turn a row of n cells into n² Spark rows. Instead each row is stored as two arrays, and
+every task adds its rows' products up in memory and hands on only the sums.
 
 A very long row is cut into segments. Each pair of its segments is a separate piece of work of bounded size, and the
 pieces are spread over the cluster like any other rows.
@@ -11,50 +11,82 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEGMENT_CELLS = 1024
+from reelwire.scratch import materialize_counted
+
+SEGMENT_CELLS = 2048
 # Up to this many columns, a task keeps one slot for every pair of them (64 MB in all).
 DENSE_COLUMNS = 2048
 # How many products a task holds at a time.
-CHUNK_PRODUCTS = 2_000_000
+CHUNK_PRODUCTS = 250_000
 
 _Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def pair_sums(cells: DataFrame, n_columns: int, segment_cells: int = SEGMENT_CELLS) -> DataFrame:
-    """For every two columns `a < b` that share a row: `dot`, the sum of their products, and `n_shared`.
+class PackedRows(NamedTuple):
+    segments: DataFrame  # row, n_segments, segment, positions, values
+    n_rows: int
+    n_columns: int
+    has_long_rows: bool
+
+    def cells(self) -> DataFrame:
+        return self.segments.selectExpr("row", "inline(arrays_zip(positions, values)) AS (position, value)")
+
+    def whole_rows(self) -> DataFrame:
+        """`row`, `positions` and `values` with the segments put together again; at most `n_columns` cells each."""
+        short = self.segments.where("n_segments = 1").select("row", "positions", "values")
+        joined = (F.flatten(F.collect_list(name)) for name in ("positions", "values"))
+        long = self.segments.where("n_segments > 1").groupBy("row").agg(*joined)
+        return short.union(long) if self.has_long_rows else short
+
+
+def pack_rows(cells: DataFrame, n_columns: int, segment_cells: int = SEGMENT_CELLS) -> PackedRows:
+    """Store `cells`: `row`, `position` (from 0 to `n_columns - 1`) and a non-null `value`, each cell once."""
+    if n_columns <= segment_cells:
+        cells, n_long, n_extra = cells.withColumn("n_segments", F.lit(1)), 0, 0
+    else:
+        cells = materialize_counted(cells).rows
+        sizes = cells.groupBy("row").agg(F.ceil(F.count("*") / segment_cells).cast("int").alias("n_segments"))
+        long_rows, n_long = materialize_counted(sizes.where("n_segments > 1"))
+        n_extra = n_long and long_rows.agg(F.sum("n_segments")).first()[0] - n_long
+        cells = cells.join(long_rows, "row", "left").fillna(1, ["n_segments"])
+    segment = F.when(F.col("n_segments") > 1, F.pmod(F.hash("position"), F.col("n_segments"))).otherwise(0)
+    segments, n_stored = materialize_counted(
+        cells.groupBy("row", "n_segments", segment.alias("segment")).agg(
+            F.collect_list(F.col("position").cast("int")).alias("positions"),
+            F.collect_list(F.col("value").cast("double")).alias("values"),
+        )
+    )
+    return PackedRows(segments, n_stored - n_extra, n_columns, n_long > 0)
+
 
-    `cells` has `row`, `position` (from 0 to `n_columns - 1`) and `value`, and holds each cell once.
-    """
-    partial_sums = _pieces(cells, segment_cells).mapInArrow(
-        partial(_sum_pieces, n_columns=n_columns), "a INT, b INT, dot DOUBLE, n_shared BIGINT"
+def pair_sums(matrix: PackedRows) -> DataFrame:
+    """For every two columns `a < b` that share a row: `dot`, the sum of their products, and `n_shared`."""
+    partial_sums = _pieces(matrix).mapInArrow(
+        partial(_sum_pieces, n_columns=matrix.n_columns), "a INT, b INT, dot DOUBLE, n_shared BIGINT"
     )
     return partial_sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared"))
 
 
-def _pieces(cells: DataFrame, segment_cells: int) -> DataFrame:
+def _pieces(matrix: PackedRows) -> DataFrame:
     """`positions` and `values` of one segment (`split` is -1), or of two segments that meet at index `split`."""
-    long_rows = cells.groupBy("row").agg(F.ceil(F.count("*") / segment_cells).alias("n_segments"))
-    n_segments = F.coalesce("n_segments", F.lit(1)).cast("int")
-    copies = cells.join(long_rows.where("n_segments > 1"), "row", "left").select(
-        "row",
-        F.struct(F.col("position").cast("int"), F.col("value").cast("double")).alias("cell"),
-        F.pmod(F.hash("position"), n_segments).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_segments - 1)).alias("other"),
-    )
-    in_lower = F.col("own") <= F.col("other")
-    pieces = copies.groupBy("row", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
-        F.collect_list(F.when(in_lower, F.col("cell"))).alias("lower"),
-        F.collect_list(F.when(~in_lower, F.col("cell"))).alias("upper"),
+    alone = matrix.segments.selectExpr("positions", "values", "-1 AS split")
+    if not matrix.has_long_rows:
+        return alone
+    copies = matrix.segments.where("n_segments > 1").selectExpr("*", "explode(sequence(0, n_segments - 1)) AS other")
+    lower = copies.where("segment < other")
+    upper = copies.where("segment > other").selectExpr(
+        "row", "other AS segment", "segment AS other", "positions AS more_positions", "values AS more_values"
     )
-    both = F.concat("lower", "upper").cast("array<struct<position: int, value: double>>")
-    split = F.when(F.col("low") == F.col("high"), -1).otherwise(F.size("lower"))
-    return pieces.select(both["position"].alias("positions"), both["value"].alias("values"), split.alias("split"))
+    # The shuffle of this join is what spreads the pieces, so it must not become a broadcast.
+    paired = lower.join(upper.hint("merge"), ["row", "segment", "other"])
+    return alone.union(paired.selectExpr("positions || more_positions", "values || more_values", "size(positions)"))
 
 
 def _sum_pieces(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:

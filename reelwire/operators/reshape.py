@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+_DENSE_CELLS = 2_000_000
 
 
 def unpivot_flags(rows: DataFrame, ids: Sequence[str], labels: Mapping[str, str], label: str, value: str) -> DataFrame:
@@ -13,12 +18,20 @@ def unpivot_flags(rows: DataFrame, ids: Sequence[str], labels: Mapping[str, str]
     return rows.unpivot(list(ids), [F.col(column).alias(name) for column, name in labels.items()], label, value)
 
 
-def pivot_matrix(cells: DataFrame, row: str, position: str, value: str, names: Sequence[str]) -> DataFrame:
-    """One row per `row`, with the cell at position i in a column called `names[i]` and 0 for missing cells.
+def pivot_matrix(sparse: DataFrame, row: str, positions: str, values: str, names: Sequence[str]) -> DataFrame:
+    """Widen sparse rows: the value at position i goes to a column called `names[i]`, and missing cells become 0.
 
-    Each cell must occur once. Rows cross the shuffle in sparse form and are widened only afterwards, whereas
-    `GroupedData.pivot` would shuffle every zero.
+    `GroupedData.pivot` would carry every zero through its shuffle, and takes long to plan for thousands of columns.
     """
-    sparse = cells.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(position, value))).alias("_cells"))
-    filled = (f"coalesce(try_element_at(_cells, {index}), 0D)" for index in range(len(names)))
-    return sparse.selectExpr(row, *filled).toDF(row, *names)
+    plain_names = [f"_{index}" for index in range(len(names))]
+    step = _DENSE_CELLS // (len(names) + 1)
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            dense = np.zeros((len(plain_names), len(rows)))
+            owner = np.repeat(np.arange(len(rows)), rows[positions].value_lengths())
+            dense[rows[positions].flatten(), owner] = rows[values].flatten()
+            yield pa.record_batch([rows[row], *dense], [row, *plain_names])
+
+    schema = StructType([sparse.schema[row], *(StructField(name, DoubleType()) for name in plain_names)])
+    return sparse.select(row, positions, values).mapInArrow(widen, schema).toDF(row, *names)

@@ -10,21 +10,32 @@ Keys must not be null. The order columns ascend, nulls first, and must tell all
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwire.scratch import materialize
+from reelwire.scratch import materialize, materialize_counted
+from reelwire.sources.tables import Written
 
 _SLICE = "_slice"
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number the rows of each group from `start`; without keys, those of the whole table."""
-    if not keys:
-        return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order, name, start).drop("_all")
-    scanned = _scan(_slice(rows, keys, order), keys, order, order)
-    return scanned.select(*rows.columns, (F.col("_position") + (start - 1)).alias(name))
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> Written:
+    """Store the rows with their 32-bit position, from 0, in the whole table. Only the slices' sizes are collected."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored, n_rows = materialize_counted(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    # Such an id holds the number of the slice above 33 bits that count the rows inside it.
+    slice_no = F.shiftright("_id", 33).cast("int")
+    sizes = dict(stored.groupBy(slice_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    position = F.expr(f"array({', '.join(map(str, starts))})")[slice_no] + F.col("_id") % 2**33
+    return Written(stored.select(*rows.columns, position.cast("int").alias(name)), n_rows)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1."""
+    return _scan(_slice(rows, keys, order), keys, order, order).select(*rows.columns, F.col("_position").alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> DataFrame:

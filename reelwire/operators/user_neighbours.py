@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from reelwire.operators.correlation import RatingMatrix, deviation
 from reelwire.operators.ranking import top_k_per_group
 from reelwire.scratch import materialize
 
-SORTS = 8
-STRETCH_USERS = 512
+SORTS = 4
+STRETCH_USERS = 256
 HASHES_PER_SORT = 4
 # A stretch is multiplied with itself this many titles at a time.
 _DENSE_TITLES = 4096
@@ -33,20 +32,18 @@ _DENSE_TITLES = 4096
 
 def nearest_users(matrix: RatingMatrix, k: int, sorts: int = SORTS, stretch_users: int = STRETCH_USERS) -> DataFrame:
     """Up to `k` like-minded users each: `user_id`, `place`, `neighbour_id` and their exact `correlation`."""
-    value = F.col("value")
-    users = matrix.cells.groupBy("user_id").agg(
-        F.collect_list(F.struct("position", "value")).alias("cells"),
-        F.sum(value).alias("total"),
-        deviation(matrix.n_titles, F.sum(value), F.sum(value * value)).alias("deviation"),
-    )
-    users = materialize(users.where("deviation IS NOT NULL"))
+    total, squares = (F.expr(f"aggregate(values, 0D, (total, x) -> total + {term})") for term in ("x", "x * x"))
+    spread = deviation(matrix.n_titles, total, squares)
+    # The correlation of two users is scale·scale·Σxy − offset·offset.
+    factors = {"scale": math.sqrt(matrix.n_titles) / spread, "offset": total / spread}
+    users = materialize(matrix.users.whole_rows().withColumns(factors)).where("scale IS NOT NULL")
 
     hashes = [f"hash_{index}" for index in range(HASHES_PER_SORT)]
     schema = ", ".join([users.schema.toDDL(), *(f"{name} BIGINT" for name in ("sort_no", *hashes))])
-    order = ["sort_no", *hashes, F.xxhash64("sort_no", "user_id")]
+    order = ["sort_no", *hashes, F.xxhash64("sort_no", "row")]
     signed = users.mapInArrow(partial(_sign, sorts=sorts), schema)
-    in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order).select(*users.columns)
-    search = partial(_search, k=k, length=stretch_users, n_titles=matrix.n_titles)
+    in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*hashes)
+    search = partial(_search, k=k, length=stretch_users)
     candidates = in_order.mapInArrow(search, "user_id BIGINT, neighbour_id BIGINT, correlation DOUBLE")
     # A user has at most `sorts * k` candidates, so one shuffle by user serves both steps.
     distinct = candidates.repartition("user_id").dropDuplicates(["user_id", "neighbour_id"])
@@ -56,8 +53,8 @@ def nearest_users(matrix: RatingMatrix, k: int, sorts: int = SORTS, stretch_user
 
 def _cells(users: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each user's number of cells, and the positions and values of all cells end to end."""
-    sizes, cells = users["cells"].value_lengths(), users["cells"].flatten()
-    return sizes.to_numpy(), cells.field("position").to_numpy(), cells.field("value").to_numpy()
+    positions, values = users["positions"], users["values"]
+    return positions.value_lengths().to_numpy(), positions.flatten().to_numpy(), values.flatten().to_numpy()
 
 
 def _sign(batches: Iterator[pa.RecordBatch], sorts: int) -> Iterator[pa.RecordBatch]:
@@ -84,33 +81,35 @@ def _exponential(titles: np.ndarray, seed: int) -> np.ndarray:
     return -np.log((((bits ^ (bits >> 31)) >> 11) + 0.5) / 2**53)
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, length: int, n_titles: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], k: int, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bounds = np.linspace(0, len(batch), math.ceil(len(batch) / length) + 1).astype(int)
-        for start, end in pairwise(bounds):
-            yield _nearest_within(batch.slice(start, end - start), k, n_titles)
+        for one_sort in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["sort_no"].to_numpy())) + 1):
+            for stretch in np.array_split(one_sort, math.ceil(len(one_sort) / length)):
+                yield _nearest_within(batch.slice(stretch[0], len(stretch)), k)
 
 
-def _nearest_within(users: pa.RecordBatch, k: int, n_titles: int) -> pa.RecordBatch:
-    ids, totals, deviations = (users[name].to_numpy() for name in ("user_id", "total", "deviation"))
-    correlation = (n_titles * _dot_products(users) - np.outer(totals, totals)) / np.outer(deviations, deviations)
-    correlation[ids[:, None] == ids] = -np.inf
-    k = min(k, len(ids))
-    a, b = np.repeat(np.arange(len(ids)), k), np.argpartition(correlation, -k, axis=1)[:, -k:].ravel()
-    a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
-    return pa.record_batch({"user_id": ids[a], "neighbour_id": ids[b], "correlation": correlation[a, b].clip(-1, 1)})
+def _nearest_within(users: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    ids, correlation = users["row"].to_numpy(), _correlations(users)
+    everyone, k = np.arange(len(ids)), min(k, len(ids) - 1)
+    best, values = np.zeros((k, len(ids)), int), np.zeros((k, len(ids)))
+    np.fill_diagonal(correlation, -np.inf)
+    for place in range(k):
+        best[place] = correlation.argmax(axis=1)
+        values[place], correlation[everyone, best[place]] = correlation[everyone, best[place]], -np.inf
+    columns = [np.tile(ids, k), ids[best.ravel()], values.ravel().clip(-1, 1)]
+    return pa.record_batch(columns, ["user_id", "neighbour_id", "correlation"])
 
 
-def _dot_products(users: pa.RecordBatch) -> np.ndarray:
-    """Σxy for every two users of a stretch. Titles that only one of them rated add nothing and are left out."""
+def _correlations(users: pa.RecordBatch) -> np.ndarray:
+    """Between different users of a stretch. Titles that only one of them rated add nothing and are left out."""
     sizes, positions, values = _cells(users)
     _, title, n_raters = np.unique(positions, return_inverse=True, return_counts=True)
     user, shared = np.repeat(np.arange(len(users)), sizes), n_raters > 1
-    column = np.where(shared, np.cumsum(shared) - 1, -1)[title]
-    dots = np.zeros((len(users), len(users)))
+    column, scaled = np.where(shared, np.cumsum(shared) - 1, -1)[title], values * users["scale"].to_numpy()[user]
+    correlation = np.outer(-users["offset"].to_numpy(), users["offset"])
     for start in range(0, shared.sum(), _DENSE_TITLES):
         dense = np.zeros((len(users), min(_DENSE_TITLES, shared.sum() - start)))
         inside = (column >= start) & (column < start + _DENSE_TITLES)
-        dense[user[inside], column[inside] - start] = values[inside]
-        dots += dense @ dense.T
-    return dots
+        dense[user[inside], column[inside] - start] = scaled[inside]
+        correlation += dense @ dense.T
+    return correlation

@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.operators.sequences import number_rows
+from reelwire.operators.sequences import with_positions
 from reelwire.plans.learning.holdout import HOLD_OUT_FROM, split_by_time
 from reelwire.plans.ratings.facts import HIGHEST_RATING, LOWEST_RATING
 from reelwire.scratch import materialize, materialize_counted, output_folder
@@ -86,8 +86,8 @@ def train_rating_model(ratings: DataFrame, raters_per_copy: int = RATERS_PER_COP
     # The solver takes 32-bit ids only.
     users, copies = run_together(
         spark,
-        lambda: materialize(number_rows(users, [], ["user_id"], "user")),
-        lambda: materialize(number_rows(copies, [], ["item_id", "copy"], "item")),
+        lambda: with_positions(users, ["user_id"], "user").rows,
+        lambda: with_positions(copies, ["item_id", "copy"], "item").rows,
     )
     residuals = pairs.join(users, "user_id").join(copies, ["item_id", "copy"])
     tastes, traits = _factorize(residuals.selectExpr("user", "item", "excess - user_bias AS rating"), n_pairs, seed)

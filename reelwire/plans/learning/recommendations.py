@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.operators.pair_sums import pair_sums
+from reelwire.operators.pair_sums import pack_rows, pair_sums
 from reelwire.operators.ranking import top_k_per_group
-from reelwire.operators.sequences import number_rows
+from reelwire.operators.sequences import with_positions
 from reelwire.plans.learning.holdout import HOLD_OUT_FROM, split_by_time
 from reelwire.plans.ratings.similarity import LIST_LENGTH, score_candidates
-from reelwire.scratch import materialize, materialize_counted, output_folder
+from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import read_table, write_table
 
@@ -65,10 +65,11 @@ class Recommender(NamedTuple):
 
 def train_recommender(seen: DataFrame, n_neighbours: int = NEIGHBOURS) -> Recommender:
     """Learn from stored, distinct pairs of `user_id` and `item_id`."""
-    raters = seen.groupBy("item_id").agg(F.count("*").alias("n_raters"), (-F.count("*")).alias("rarity"))
-    films, n_films = materialize_counted(number_rows(raters, [], ["rarity", "item_id"], "position", 0).drop("rarity"))
-    shared = pair_sums(seen.join(films, "item_id").selectExpr("user_id AS row", "position", "1D AS value"), n_films)
-    directed = shared.selectExpr("stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (position, neighbour)", "n_shared")
+    raters = seen.groupBy("item_id").agg(F.count("*").alias("n_raters"))
+    films, n_films = with_positions(raters, [F.desc("n_raters"), "item_id"])
+    cells = seen.join(films, "item_id").selectExpr("user_id AS row", "position", "1D AS value")
+    shared = pair_sums(pack_rows(cells, n_films))
+    directed = shared.selectExpr("stack(2, a, b, b, a) AS (position, neighbour)", "n_shared")
     nearest = top_k_per_group(directed, ["position"], [F.desc("n_shared"), "neighbour"], n_neighbours)
     weight = (F.col("n_shared") / (F.col("n_raters") + SHRINKAGE)).alias("weight")
     return Recommender(films, nearest.join(films, "position").select("position", "neighbour", weight))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwire.functions.genres import GENRE_FLAGS
 from reelwire.plans.ratings.facts import join_star
-from reelwire.scratch import materialize_counted, output_folder
+from reelwire.scratch import materialize, materialize_counted, output_folder
 from reelwire.sources.tables import RatingTables, read_rating_tables, write_table
 
 SEGMENTS = 8
@@ -36,7 +36,7 @@ def audience_taste_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = SEGMENTS
 ) -> DataFrame:
     """Each user's taste segment and squared distance from its mean. Writes the segments' sizes and mean profiles."""
-    users = assign_segments(genre_profiles(read_rating_tables(spark, data_dir)), k)
+    users = materialize(assign_segments(genre_profiles(read_rating_tables(spark, data_dir)), k))
     means = (F.expr(f"avg({flag}) AS mean_{flag}") for flag in GENRE_FLAGS)
     segments = users.groupBy("segment").agg(F.count("*").alias("n_users"), *means)
     segments = write_table(segments, f"{output_folder(spark, output_dir)}/taste_segments").rows

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelwire.functions.scoring import Scorer
 from reelwire.plans.news.articles import distinct_articles
+from reelwire.plans.news.job import news_sentiment_run
 from reelwire.plans.news.scores import with_content, with_score
 from reelwire.scratch import materialize, output_folder
 from reelwire.sources.tables import read_table, write_table
@@ -80,6 +81,13 @@ def learned_sentiment_scores(
     return scored.drop("tone_label")
 
 
+def learned_news_sentiment_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from all labelled articles and run the news job with that model, so that stored scores reflect the text."""
+    folder = output_folder(spark, output_dir)
+    train_scorer(with_content(distinct_articles(read_table(spark, data_dir, "articles"))), f"{folder}/sentiment_model")
+    return news_sentiment_run(spark, data_dir, folder, scorer=load_scorer(spark, f"{folder}/sentiment_model"))
+
+
 def _slots(text: Column) -> Column:
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0))
     return F.transform(words, lambda word: F.pmod(F.hash(word), WORD_SLOTS))

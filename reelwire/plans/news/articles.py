@@ -39,12 +39,12 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def distinct_articles(articles: DataFrame) -> DataFrame:
-    return articles.dropDuplicates(["article_id"])
+    return spread(articles.dropDuplicates(["article_id"]))
 
 
 def latest_pages(article_pages: DataFrame) -> DataFrame:
     """The last successful fetch of each URL."""
-    return last_per_key(article_pages.where("html IS NOT NULL"), ["url"], ["fetched_at", "page_id"])
+    return spread(last_per_key(article_pages.where("html IS NOT NULL"), ["url"], ["fetched_at", "page_id"]))
 
 
 def follow_links(
@@ -163,7 +163,7 @@ def clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of whole `pages` without parsing them, for sites that have no selectors."""
-    stripped = read_table(spark, data_dir, "pages").select("page_id", strip_tags("html").alias("text"))
+    stripped = spread(read_table(spark, data_dir, "pages")).select("page_id", strip_tags("html").alias("text"))
     return stripped.select(
         "page_id", F.length("text").alias("stripped_chars"), normalize_whitespace("text").alias("content")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwire.functions.text import body_text
-from reelwire.operators.pair_sums import pair_sums
-from reelwire.operators.sequences import number_rows
+from reelwire.operators.pair_sums import pack_rows, pair_sums
+from reelwire.operators.sequences import with_positions
 from reelwire.plans.news.scores import ARTICLE_ORDER
-from reelwire.scratch import materialize, materialize_counted
+from reelwire.scratch import materialize
 from reelwire.sources.tables import read_table
 
 TREND_DAYS = 7
@@ -48,8 +48,9 @@ def sentiment_trend(articles: DataFrame, scores: DataFrame, days: int = TREND_DA
 def shared_coverage(articles: DataFrame) -> DataFrame:
     coverage = materialize(ticker_titles(articles))
     sizes = coverage.groupBy("ticker").agg(F.count("*").alias("size"))
-    tickers, n_tickers = materialize_counted(number_rows(sizes, [], ["ticker"], "position", start=0))
-    pairs = pair_sums(coverage.join(tickers, "ticker").selectExpr("title AS row", "position", "1D AS value"), n_tickers)
+    tickers, n_tickers = with_positions(sizes, ["ticker"])
+    cells = coverage.join(tickers, "ticker").selectExpr("title AS row", "position", "1D AS value")
+    pairs = pair_sums(pack_rows(cells, n_tickers))
     for side in "ab":
         pairs = pairs.join(tickers.toDF(f"ticker_{side}", f"size_{side}", side), side)
     return pairs.selectExpr("ticker_a", "ticker_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS overlap")

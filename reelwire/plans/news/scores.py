@@ -55,7 +55,7 @@ def score_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["sentiment_scores"], ["title"])
 
 
-def starting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_starting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores from before these jobs took over; none if the folder has no such table."""
     if filesystem.exists(spark, table_path(data_dir, "sentiment_scores")):
         return read_table(spark, data_dir, "sentiment_scores")
@@ -65,7 +65,7 @@ def starting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_score_table(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
     """The score table under `output_dir`. On first use it is created from the starting scores."""
     table = score_table(spark, f"{output_dir}/sentiment_scores")
-    table.create(starting_scores(spark, data_dir))
+    table.create(read_starting_scores(spark, data_dir))
     return table
 
 
@@ -139,7 +139,7 @@ def upsert_scores_sql_table(
     folder, updates = output_folder(spark, output_dir), read_table(spark, data_dir, "score_updates")
     table = SqlScoreTable(spark, url or _embedded_database(spark, folder), table_name)
     if not table.exists():
-        table.merge(starting_scores(spark, data_dir))
+        table.merge(read_starting_scores(spark, data_dir))
     quarantine_untitled(updates, f"{folder}/quarantine/updates_without_title")
     table.merge(last_per_title(updates, UPDATE_ORDER))
     return table.read()
@@ -155,7 +155,7 @@ def backfill_missing_scores(
 
 def score_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every score that a title has had and from when to when, since the merge keeps only the last."""
-    history = score_versions(starting_scores(spark, data_dir), read_table(spark, data_dir, "score_updates"))
+    history = score_versions(read_starting_scores(spark, data_dir), read_table(spark, data_dir, "score_updates"))
     return write_table(history, f"{output_folder(spark, output_dir)}/score_change_history").rows
 
 
@@ -163,4 +163,5 @@ def _embedded_database(spark: SparkSession, folder: str) -> str:
     location = urlsplit(folder)
     if spark.sparkContext.master.split("[")[0] != "local" or location.scheme not in ("", "file"):
         raise ValueError("An embedded database is visible to one process only; pass the JDBC url of a shared one.")
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:{location.path}/database;create=true"

@@ -85,7 +85,7 @@ def audit_ratings(tables: RatingTables) -> DataFrame:
         "no_genre": "if(n_genres = 0, n, 0)",
         "shared_title": "if(shared_title, n, 0)",
     }
-    joined = votes.join(users, "user_id", "left").join(films, "item_id", "left")
+    joined = votes.join(users, "user_id", "left").join(materialize(films), "item_id", "left")
     stacked = ", ".join(f"'{finding}', {count}" for finding, count in affected_rows.items())
     findings = joined.selectExpr("user_id", "item_id", f"stack({len(affected_rows)}, {stacked}) AS (finding, n_rows)")
     # One empty row per finding keeps those that never occur in the result.

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwire.operators.correlation import RatingMatrix, deviation, rating_matrix
+from reelwire.operators.correlation import RatingMatrix, deviation, pack_matrix
 from reelwire.operators.correlation_tiles import Tile, map_tiles, pearson_matrix, tile_titles
 from reelwire.operators.eigen import leading_eigenvectors
 from reelwire.operators.grouping import group_mean
 from reelwire.operators.reshape import pivot_matrix
+from reelwire.operators.sequences import with_positions
 from reelwire.plans.ratings.facts import join_star
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
@@ -25,70 +27,107 @@ MAX_WIDE_TITLES = 10_000
 TASTE_DIMENSIONS = 5
 
 
+class SparseMatrix(NamedTuple):
+    """The matrix for use elsewhere. Its columns are the rated titles, numbered from 0 in code point order."""
+
+    rows: DataFrame  # user_id, n_titles, positions, cell_values
+    titles: DataFrame  # position, title
+    n_titles: int
+
+
+def title_key(title: Column) -> Column:
+    """Eight bytes that stand in for a title while ratings are grouped and shuffled."""
+    return F.when(title.isNotNull(), F.xxhash64(title))
+
+
+def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Replace `title_key` by `title`. Should two titles ever have one key, this fails rather than merge them."""
+    only_title = F.when(F.min("title") == F.max("title"), F.min("title")).otherwise(F.raise_error("Title keys clash."))
+    titles = movies.dropna(subset=["title"]).groupBy(title_key(F.col("title")).alias("title_key"))
+    named = rows.join(titles.agg(only_title.alias("title")), "title_key")
+    return named.select(*("title" if name == "title_key" else name for name in rows.columns))
+
+
+def mean_cells(tables: RatingTables, *keys: str) -> DataFrame:
+    """Each known user's mean rating (`value`) for each value of the `keys`, which are columns of users or films."""
+    return group_mean(join_star(tables).where("rating IS NOT NULL"), ["user_id", *keys], "rating", "value")
+
+
 def title_cells(tables: RatingTables, by: Sequence[str] = ()) -> DataFrame:
-    """Each known user's mean rating (`value`) of each title. Films with exactly the same title are one column."""
-    return group_mean(join_star(tables).where("rating IS NOT NULL"), ["user_id", *by, "title"], "rating", "value")
+    """The cells by `title_key`. Films with exactly the same title are one column of the matrix."""
+    keyed = tables.movies.select("item_id", title_key(F.col("title")).alias("title_key"))
+    return mean_cells(tables._replace(movies=keyed), *by, "title_key")
+
+
+def rating_matrix(tables: RatingTables) -> RatingMatrix:
+    """The matrix in the form that all-title computations read. The ratings are scanned once."""
+    catalog, n_positions = with_positions(tables.movies.select("title").dropna().distinct(), ["title"])
+    # Spark overestimates the result of a join, and would shuffle all ratings by film if this one were not stored.
+    films = materialize(tables.movies.join(catalog, "title").select("item_id", "position"))
+    return pack_matrix(mean_cells(tables._replace(movies=films), "position"), catalog, n_positions)
 
 
 def read_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
-    return rating_matrix(title_cells(read_rating_tables(spark, data_dir)))
+    return rating_matrix(read_rating_tables(spark, data_dir))
 
 
-def sparse_rows(matrix: RatingMatrix) -> DataFrame:
+def sparse_matrix(tables: RatingTables) -> SparseMatrix:
     """One row per user with the ascending `positions` and the `cell_values` of their non-zero cells."""
-    nonzero = F.when(F.col("value") != 0, F.struct("position", "value"))
-    users = matrix.cells.groupBy("user_id").agg(F.sort_array(F.collect_list(nonzero)).alias("cells"))
-    return users.select(
-        "user_id",
-        F.lit(matrix.n_titles).alias("n_titles"),
-        F.col("cells.position").alias("positions"),
-        F.col("cells.value").alias("cell_values"),
+    cells = materialize(title_cells(tables))
+    rated = with_titles(cells.selectExpr("title_key", "title_key AS key").distinct(), tables.movies)
+    titles, n_titles = with_positions(rated.withColumnRenamed("key", "title_key"), ["title"])
+    nonzero = F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.struct("position", "value"))))
+    rows = cells.join(titles, "title_key").groupBy("user_id").agg(
+        F.lit(n_titles).alias("n_titles"), nonzero["position"].alias("positions"), nonzero["value"].alias("cell_values")
     )
+    return SparseMatrix(rows, titles.select("position", "title"), n_titles)
 
 
-def wide_rows(matrix: RatingMatrix) -> DataFrame:
-    """One row per user with one column per title, in code point order.
+def wide_matrix(matrix: SparseMatrix) -> DataFrame:
+    """One row per user with one column per title.
 
     Column names ignore case, so a title that would clash with an earlier name gets ` #<position>` appended.
     """
     if matrix.n_titles > MAX_WIDE_TITLES:
         raise ValueError(f"{matrix.n_titles} titles are too many for one column each; use the sparse rows instead.")
     names, taken = [], {"user_id"}
-    for position, name in sorted(matrix.titles.select("position", "title").collect()):
+    for position, name in sorted(matrix.titles.collect()):
         while not name or name.upper().casefold() in taken:
             name = f"{name} #{position}"
         taken.add(name.upper().casefold())
         names.append(name)
-    return pivot_matrix(matrix.cells, "user_id", "position", "value", names)
+    return pivot_matrix(matrix.rows, "user_id", "positions", "cell_values", names)
 
 
 def principal_components(matrix: RatingMatrix, k: int = TASTE_DIMENSIONS) -> DataFrame:
     """The `k` leading eigenvectors of the correlation matrix of the titles that have any variance."""
-    spark, side = matrix.cells.sparkSession, tile_titles(matrix)
     titles = matrix.titles.where(deviation(matrix.n_users, F.col("total"), F.col("squares")).isNotNull())
-    tiles = map_tiles(matrix, _both_halves, "block BIGINT, column_block BIGINT, height BIGINT, entries BINARY")
-    tiles, n_titles = run_together(spark, partial(materialize, tiles), titles.count)
-    if not n_titles:
-        return spark.createDataFrame([], "title STRING, component INT, eigenvalue DOUBLE, loading DOUBLE")
-    loadings = leading_eigenvectors(tiles, min(k, n_titles))
-    named = loadings.withColumn("position", F.col("block") * side + F.col("offset")).join(titles, "position")
+    varying = matrix._replace(titles=titles, n_titles=titles.count())
+    if not varying.n_titles:
+        return titles.selectExpr("title", "0 AS component", "0D AS eigenvalue", "0D AS loading")
+    tiles = map_tiles(varying, _both_halves, "block BIGINT, column_block BIGINT, height BIGINT, entries BINARY")
+    loadings = leading_eigenvectors(materialize(tiles.where("length(entries) > 0")), min(k, varying.n_titles))
+    block = F.expr(f"position DIV {tile_titles(varying)}")
+    offset = F.row_number().over(Window.partitionBy(block).orderBy("position")) - 1
+    named = loadings.join(titles.withColumns({"block": block, "offset": offset}), ["block", "offset"])
     return named.select("title", "component", "eigenvalue", "loading")
 
 
 def user_title_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the rating matrix as one sparse row per user, and beside it the title of each column."""
-    matrix, folder = read_matrix(spark, data_dir), output_folder(spark, output_dir)
+    matrix, folder = sparse_matrix(read_rating_tables(spark, data_dir)), output_folder(spark, output_dir)
     vectors, _ = run_together(
         spark,
-        partial(write_table, sparse_rows(matrix), f"{folder}/user_title_vectors"),
-        partial(write_table, matrix.titles.select("position", "title"), f"{folder}/title_positions"),
+        partial(write_table, matrix.rows, f"{folder}/user_title_vectors"),
+        partial(write_table, matrix.titles, f"{folder}/title_positions"),
     )
     return vectors.rows
 
 
-def user_title_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating matrix with one named column per title, for tools that expect a plain table."""
-    return wide_rows(read_matrix(spark, data_dir))
+def user_title_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rating matrix with one named column per title. With an `output_dir`, it is also written as Parquet."""
+    wide = wide_matrix(sparse_matrix(read_rating_tables(spark, data_dir)))
+    return write_table(wide, f"{output_dir}/user_title_matrix_wide").rows if output_dir else wide
 
 
 def title_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,13 +142,11 @@ def title_principal_components(spark: SparkSession, data_dir: str, *, k: int = T
 
 
 def _both_halves(tile: Tile) -> pa.Table:
-    entries = np.nan_to_num(tile.correlation)
-    halves = [(tile.block_a, tile.block_b, entries)]
+    halves = [(tile.block_a, tile.block_b, tile.correlation)]
     if tile.block_a == tile.block_b:
-        # A title without variance gets the eigenvalue -1 all to itself, below any that a correlation matrix has.
-        np.fill_diagonal(entries, np.where(np.isnan(tile.correlation.diagonal()), -1, 1))
+        np.fill_diagonal(tile.correlation, 1)
     else:
-        halves.append((tile.block_b, tile.block_a, entries.T))
+        halves.append((tile.block_b, tile.block_a, tile.correlation.T))
     return pa.Table.from_pylist(
         [{"block": a, "column_block": b, "height": len(half), "entries": half.tobytes()} for a, b, half in halves]
     )

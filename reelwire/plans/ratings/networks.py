@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwire.plans.ratings.facts import join_star
+from reelwire.plans.ratings.matrix import title_cells, title_key, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET
 from reelwire.scratch import materialize, materialize_counted
@@ -50,19 +50,17 @@ def rating_core(ratings: DataFrame, support: int = SUPPORT, films_per_user: int
 
 def walk_weights(tables: RatingTables, target: str, steps: int = WALK_STEPS, restart: float = WALK_RESTART) -> DataFrame:
     """Where a walk from `target` stands after `steps` moves from a title to a rater and on to one of their titles."""
-    # The smallest item_id of a title stands in for its text.
-    keys = tables.movies.dropna(subset=["title"]).groupBy("title").agg(F.min("item_id").alias("title_key"))
-    rated = join_star(tables._replace(movies=tables.movies.join(keys, "title"))).where("rating IS NOT NULL")
-    with _by_user(rated.select("user_id", "title_key").distinct()) as links:
-        titles = links.groupBy("title_key").agg(F.count("*").alias("n_users")).join(keys, "title_key")
-        start = (F.col("title") == target).cast("double")
+    with _by_user(title_cells(tables).drop("value")) as links:
+        titles = links.groupBy("title_key").agg(F.count("*").alias("n_users"))
+        start = (F.col("title_key") == title_key(F.lit(target))).cast("double")
         weights = materialize(titles.select("title_key", "n_users", start.alias("start"), start.alias("weight")))
         received = _user_sum(F.col("weight") / F.col("n_users")) / _user_sum(F.lit(1))
         weight = ((1 - restart) * F.sum("received") + restart * F.max("start")).alias("weight")
         for _ in range(steps):
             moved = links.join(weights, "title_key").withColumn("received", received).groupBy("title_key")
             weights = materialize(moved.agg(F.count("*").alias("n_users"), F.max("start").alias("start"), weight))
-    return weights.where(weights.agg(F.max("start")).scalar() > 0).join(keys, "title_key").select("title", "weight")
+    target_is_rated = weights.agg(F.max("start")).scalar() > 0
+    return with_titles(weights.where(target_is_rated).select("title_key", "weight"), tables.movies)
 
 
 def fit_film_biases(ratings: DataFrame, passes: int = BIAS_PASSES, damping: float = BIAS_DAMPING) -> FilmBiases:

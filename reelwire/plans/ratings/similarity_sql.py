@@ -9,7 +9,7 @@ TARGET = f"'{DEFAULT_TARGET}'"
 _STRONGEST_FIRST = "round(correlation, 9) DESC NULLS LAST"
 
 _COHORT_CORRELATIONS = f"""
-WITH cells AS (SELECT {{cohort}} AS cohort, user_id, title, value FROM ({CELLS}) JOIN users USING (user_id))
+WITH cells AS (SELECT * FROM ({CELLS}) JOIN (SELECT DISTINCT user_id, {{cohort}} AS cohort FROM users) USING (user_id))
 SELECT cohort, title, nullif(corr(coalesce(x.value, 0), coalesce(y.value, 0)), 'NaN'::DOUBLE) AS correlation,
        count(x.value) AS n_raters, count(x.value + y.value) AS n_shared
 FROM (SELECT DISTINCT cohort, user_id FROM cells) JOIN (SELECT DISTINCT cohort, title FROM cells) USING (cohort)

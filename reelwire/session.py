@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per film or company; the default of 128 groups would sort every input row instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The state of a stream grows with its input, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,11 +7,13 @@ checksum, it yields a single row with a `problem` and never stops the job.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,7 @@ from reelwire.session import run_together
 from reelwire.sources import filesystem
 from reelwire.sources.delimited import LAYOUTS
 from reelwire.sources.tables import quarantine, write_table
+from reelwire.sources.text_formats import safe_name
 
 # A large member is handed on in pieces of about this size, so that many tasks can share its lines.
 PIECE_BYTES = 1 << 18
@@ -34,13 +37,15 @@ _Reader = Callable[[zipfile.ZipFile], Iterator[tuple[dict, int]]]
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in `folder`: its path as `archive`, and its `zip_bytes`."""
+    """Every file in or below `folder`: its path as `archive`, and its `zip_bytes`."""
     filesystem.require(spark, folder)
-    files = spark.read.format("binaryFile").load(folder)
-    archives = files.select(F.col("path").alias("archive"), F.col("content").alias("zip_bytes"))
-    # Spark's scan passes over files without any bytes, but those are failed downloads and must be reported.
-    empty = pa.table({"archive": pa.array(filesystem.empty_files(spark, folder), pa.string())})
-    return archives.unionByName(spark.createDataFrame(empty), allowMissingColumns=True) if len(empty) else archives
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    without_scheme = partial(F.regexp_replace, pattern="^[^/]*/+", replacement="/")
+    archives = files.select(without_scheme("_metadata.file_path").alias("archive"), F.col("content").alias("zip_bytes"))
+    # The scan passes over files without any bytes, but those are failed downloads and must be reported.
+    listed = filesystem.listed_files(files).select(without_scheme("path").alias("archive"))
+    empty = materialize(listed.join(archives, "archive", "left_anti"))
+    return archives.unionByName(empty, allowMissingColumns=True)
 
 
 def unzip(archives: DataFrame, key: str, output_dir: str) -> DataFrame:
@@ -51,40 +56,64 @@ def unzip(archives: DataFrame, key: str, output_dir: str) -> DataFrame:
     """
     schema = "member_pos INT, member STRING, size_bytes BIGINT, member_bytes BINARY"
     expanded = materialize(_expand(archives.select(key, "zip_bytes"), _members, schema))
+    unreadable = expanded.where("problem IS NOT NULL").select(key, "problem")
     members, _ = run_together(
         archives.sparkSession,
         lambda: write_table(expanded.where("problem IS NULL").drop("problem"), f"{output_dir}/members"),
-        lambda: quarantine_unreadable(expanded, [key], f"{output_dir}/quarantine/archives"),
+        lambda: quarantine(unreadable, f"{output_dir}/quarantine/archives", "unreadable archives"),
     )
     return members.rows
 
 
-def distinct_archives(archives: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
-    """One archive for each distinct content that `known` lacks: `key`, `archive_sha256` and `zip_bytes`.
+def write_member_files(members: DataFrame, key: str, folder: str) -> None:
+    """Write the rows of `unzip` as plain files for other tools, with one folder per archive.
 
-    Only digests are grouped, so a download that was repeated very often makes no large group.
+    A member keeps its folders, apart from any that would lead out of its archive's. `folder` is an absolute path or a
+    URI that Arrow can open.
     """
-    digests = archives.groupBy(F.sha2("zip_bytes", 256).alias("archive_sha256")).agg(F.min(key).alias(key))
-    if known is not None:
-        digests = digests.join(known, "archive_sha256", "left_anti")
-    return archives.join(materialize(digests), key).select(key, "archive_sha256", "zip_bytes")
+    system, root = FileSystem.from_uri(folder)
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts = [part for part in re.split(r"[/\\\0]", row["member"]) if part.strip(".")]
+                path = "/".join([root, safe_name(str(row[key])), *(parts or [f"member-{row['member_pos']}"])])
+                system.create_dir(path.rpartition("/")[0])
+                with system.open_output_stream(path, compression=None) as file:
+                    file.write(row["member_bytes"])
+            yield batch.select(["member_pos"])
 
-def export_pieces(archives: DataFrame) -> DataFrame:
-    """The export files in the archives, wherever they lie inside them, as `file_name` and arrays of `lines`.
+    members.mapInArrow(write, "member_pos INT").write.format("noop").mode("append").save()
 
-    All columns but `zip_bytes` are kept. An empty member gives one empty array.
-    """
-    return _expand(archives, _pieces, "file_name STRING, lines ARRAY<BINARY>")
 
+class Deliveries(NamedTuple):
+    """Expanded archives. Those with the same bytes were expanded once, under the least of their keys."""
+
+    digests: DataFrame  # the key and archive_sha256 of every archive
+    pieces: DataFrame  # the key, archive_sha256, and either file_name and lines or a problem
+
+    def lines(self) -> DataFrame:
+        """One row with `file_name` and `line_bytes` for each line of the export files."""
+        return self.pieces.withColumn("line_bytes", F.explode("lines")).drop("lines", "problem")
 
-def piece_lines(pieces: DataFrame) -> DataFrame:
-    """One row of `line_bytes` for each line in `export_pieces`."""
-    return pieces.withColumn("line_bytes", F.explode("lines")).drop("lines", "problem")
+    def quarantine_unreadable(self, path: str) -> int:
+        """List every unreadable archive, including copies, since each of them has to be fetched again."""
+        problems = self.pieces.select("archive_sha256", "problem").dropna()
+        return quarantine(self.digests.join(problems, "archive_sha256"), path, "unreadable archives")
 
 
-def quarantine_unreadable(expanded: DataFrame, columns: list[str], path: str) -> int:
-    return quarantine(expanded.where("problem IS NOT NULL").select(*columns, "problem"), path, "unreadable archives")
+def open_deliveries(archives: DataFrame, key: str, known: DataFrame | None = None) -> Deliveries:
+    """Read the export files, wherever they lie in the archives whose `archive_sha256` is not `known`.
+
+    Only digests are grouped, so a download that was repeated very often makes no large group.
+    """
+    digest = F.sha2(F.coalesce("zip_bytes", F.lit(b"")), 256).alias("archive_sha256")
+    digests = materialize(archives.select(key, digest))
+    new = digests.groupBy("archive_sha256").agg(F.min(key).alias(key))
+    if known is not None:
+        new = new.join(known, "archive_sha256", "left_anti")
+    pieces = _expand(archives.select(key, "zip_bytes").join(new, key), _pieces, "file_name STRING, lines ARRAY<BINARY>")
+    return Deliveries(digests, materialize(pieces))
 
 
 def _expand(archives: DataFrame, read: _Reader, columns: str) -> DataFrame:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A glob for the names that are neither hidden nor start with `part-`.
+_FOREIGN_NAMES = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,11 +41,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files in a folder that have no bytes, apart from hidden ones such as `_SUCCESS`."""
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path cannot wipe other data."""
     system, location = _locate(spark, folder)
-    empty = (entry.getPath() for entry in system.listStatus(location) if not entry.getLen() and entry.isFile())
-    return [path.toString() for path in empty if not path.getName().startswith(("_", "."))]
+    if system.exists(location):
+        _, foreign = _locate(spark, f"{folder}/{_FOREIGN_NAMES}")
+        if system.getFileStatus(location).isFile() or len(system.globStatus(foreign)):
+            raise FileExistsError(f"{folder} is not the output of an earlier run and will not be replaced.")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, including those without any bytes."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
+def reads_at_most(rows: DataFrame, n_files: int, n_bytes: int) -> bool:
+    """Whether `rows` come from files, and from no more of them and no more bytes than given."""
+    paths = rows._jdf.inputFiles()
+    if not 0 < len(paths) <= n_files:
+        return False
+    files = (_locate(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(system.getFileStatus(location).getLen() for system, location in files) <= n_bytes
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

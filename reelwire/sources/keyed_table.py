@@ -24,7 +24,8 @@ from reelwire.sources.tables import write_table
 
 COMPACT_AFTER = 12
 
-_FULL, _CHANGES = "full", "changes"
+# Of two commits with one version, the full copy sorts last.
+_CHANGES, _FULL = "changes", "full"
 
 
 class _Commit(NamedTuple):
@@ -76,12 +77,9 @@ class KeyedTable:
         if not commits:
             self._commit(rows, version, _FULL)
             return
-        stored = self._read(commits)
-        changes = (self._newer(rows, stored) if self.newest_by else rows).select(*stored.columns)
-        if len(commits) > COMPACT_AFTER:
-            self._commit(self._overlay(stored, changes), version, _FULL)
-        else:
-            self._commit(changes, version, _CHANGES)
+        self._commit(self._newer(rows, self._read(commits)) if self.newest_by else rows, version, _CHANGES)
+        if len(commits) >= COMPACT_AFTER:
+            self._commit(self.read(), version, _FULL)
 
     def merge_with_outcomes(self, rows: DataFrame) -> DataFrame:
         """Merge stored `rows` and read the table back with an `outcome` for each key: inserted, updated or kept.
@@ -100,9 +98,6 @@ class KeyedTable:
         matched = rows.join(stored.select(*self.keys, age.alias("_stored")), list(self.keys), "left")
         return matched.where(F.col("_stored").isNull() | (age > F.col("_stored")))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.keys), "left_anti").select(*rows.columns).unionByName(changes)
-
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The last full copy and the changes since."""
         live: list[_Commit] = []
@@ -124,7 +119,9 @@ class KeyedTable:
         if len(changes) > 1:
             numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
             changes = [last_per_key(reduce(DataFrame.union, numbered), self.keys, ["_order"]).drop("_order")]
-        return self._overlay(full, changes[0]) if changes else full
+        if not changes:
+            return full
+        return full.join(changes[0], list(self.keys), "left_anti").select(*full.columns).union(changes[0])
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"

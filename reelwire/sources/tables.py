@@ -30,6 +30,8 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+_SMALL_BYTES_PER_CORE = 4 << 20
+
 
 class RatingTables(NamedTuple):
     """The three tables behind every rating report."""
@@ -64,16 +66,20 @@ def read_rating_tables(spark: SparkSession, data_dir: str) -> RatingTables:
     return RatingTables(*(read_table(spark, data_dir, name) for name in RatingTables._fields))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores before costly per-row work. Larger scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share a small input among all cores before costly per-row work; larger inputs stay as they are.
+
+    Spark sizes tasks by bytes, and would give a few megabytes of well-compressed pages to a single core. The size is
+    that of the files behind `rows`, or behind `like` for rows that come from a stream.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = filesystem.reads_at_most(rows if like is None else like, 4 * cores, cores * _SMALL_BYTES_PER_CORE)
+    return rows.repartition(cores) if is_small else rows
 
 
 def write_table(rows: DataFrame, path: str) -> Written:
     """Write a Parquet table in place of the previous one, counting its rows on the way."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     counter = Observation()
     rows.observe(counter, F.count("*").alias("n_rows")).write.mode("overwrite").parquet(path)
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), counter.get["n_rows"])

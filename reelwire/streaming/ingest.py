@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
-from reelwire.sources import archives
+from reelwire.sources.archives import open_deliveries
 from reelwire.sources.delimited import LAYOUTS, is_accepted, is_rejected, lines_of, load_lines
 from reelwire.sources.keyed_table import KeyedTable
 from reelwire.streaming.runner import FILES_PER_BATCH, for_each_batch, stream_table
@@ -40,13 +40,12 @@ def stream_archive_ingest(
     ledger = KeyedTable(spark, f"{folder}/ledger", schema, ["archive_sha256", "file_name"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        new = archives.distinct_archives(batch, "archive_id", known=ledger.read(before=batch_id))
-        pieces, partition = materialize(archives.export_pieces(new)), f"/batch={batch_id}"
-        lines = archives.piece_lines(pieces)
+        deliveries = open_deliveries(batch, "archive_id", known=ledger.read(before=batch_id))
+        lines, partition = deliveries.lines(), f"/batch={batch_id}"
         counts, *_ = run_together(
             spark,
-            partial(materialize, line_counts(pieces)),
-            partial(archives.quarantine_unreadable, pieces, ["archive_id"], f"{folder}/quarantine/archives{partition}"),
+            partial(materialize, line_counts(deliveries.pieces)),
+            partial(deliveries.quarantine_unreadable, f"{folder}/quarantine/archives{partition}"),
             *(partial(load_lines, lines_of(lines, layout), layout, folder, partition=partition) for layout in LAYOUTS),
         )
         ledger.merge(counts, batch_id)

@@ -11,11 +11,11 @@ from reelwire.functions.scoring import Scorer
 from reelwire.operators.pages import SITES, Profiles, with_article, with_body
 from reelwire.plans.news.coverage import daily_titles, with_stored_score
 from reelwire.plans.news.links import first_links
-from reelwire.plans.news.scores import UPDATE_ORDER, last_per_title, quarantine_untitled, starting_scores, with_score
+from reelwire.plans.news.scores import UPDATE_ORDER, last_per_title, quarantine_untitled, read_starting_scores, with_score
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, stream_table
+from reelwire.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, stream_pages, stream_table
 
 MATCH_SECONDS = 3600
 
@@ -38,8 +38,8 @@ def stream_sentiment_scores(
     folder = f"{output_folder(spark, output_dir)}/page_scores"
     schema = "title STRING, score DOUBLE, fetched_at TIMESTAMP_NTZ, page_id BIGINT, content_chars INT"
     table = KeyedTable(spark, f"{folder}/table", schema, ["title"], newest_by=_PAGE_ORDER)
-    pages = stream_table(spark, data_dir, "article_pages", files_per_batch)
-    table.create(starting_scores(spark, data_dir))
+    pages = stream_pages(spark, data_dir, "article_pages", files_per_batch)
+    table.create(read_starting_scores(spark, data_dir))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         articles = materialize(batch)
@@ -62,7 +62,7 @@ def stream_score_upserts(
     schema = "title STRING, score DOUBLE, scored_at TIMESTAMP_NTZ, update_id BIGINT"
     table = KeyedTable(spark, f"{folder}/table", schema, ["title"], newest_by=UPDATE_ORDER)
     updates = stream_table(spark, data_dir, "score_updates", files_per_batch)
-    table.create(starting_scores(spark, data_dir))
+    table.create(read_starting_scores(spark, data_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -79,7 +79,7 @@ def stream_link_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a register of the links that searches find for each company, with their first and last sighting."""
-    links = first_links(stream_table(spark, data_dir, "search_pages", files_per_batch))
+    links = first_links(stream_pages(spark, data_dir, "search_pages", files_per_batch))
     first = F.min(F.struct("searched_at", "search_id", "link_pos"))
     sightings = links.groupBy("ticker", "article_url").agg(
         first["search_id"].alias("first_search_id"),
@@ -96,7 +96,7 @@ def stream_ticker_sentiment(
 ) -> DataFrame:
     """Keep each company's daily number of titles and their stored scores current as articles arrive."""
     titles = daily_titles(stream_table(spark, data_dir, "articles", files_per_batch))
-    figures = with_stored_score(titles, starting_scores(spark, data_dir)).groupBy("ticker", "news_date").agg(
+    figures = with_stored_score(titles, read_starting_scores(spark, data_dir)).groupBy("ticker", "news_date").agg(
         F.count("*").alias("n_titles"),
         F.count("score").alias("n_scored"),
         F.avg("score").alias("avg_score"),
@@ -106,22 +106,28 @@ def stream_ticker_sentiment(
     return _keep_as_table(figures, ["ticker", "news_date"], f"{output_folder(spark, output_dir)}/ticker_sentiment")
 
 
-def match_fetches(links: DataFrame, pages: DataFrame, within_seconds: int = MATCH_SECONDS) -> DataFrame:
-    """Each link with every page that was fetched for its URL at most `within_seconds` later.
+def match_fetches(
+    links: DataFrame, pages: DataFrame, within_seconds: int = MATCH_SECONDS, max_lateness: str = ""
+) -> DataFrame:
+    """Each link with every distinct page that was fetched for its URL at most `within_seconds` later.
 
     Time is cut into slots of that length, and the slot is part of the join key. A URL that is linked and fetched all
     the time is thus spread over many keys, and a link is only compared with the fetches of two slots.
     """
-    window = within_seconds * 1_000_000
-    slot = F.expr(f"floor(micros / CAST({window} AS DECIMAL(20)))").cast("long")
-    links = links.withColumn("micros", _micros("searched_at")).withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    pages = pages.withColumn("micros", _micros("fetched_at")).select(
-        F.col("url").alias("article_url"), slot.alias("slot"), F.col("micros").alias("fetched"), "page_id", "title"
-    )
-    matches = links.join(pages, ["article_url", "slot"]).where((F.col("fetched") - F.col("micros")).between(0, window))
-    return matches.selectExpr(
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / within_seconds)
+
+    links = links.select("search_id", "link_pos", "ticker", "article_url", _instant("searched_at").alias("linked"))
+    pages = pages.select("url", "page_id", "title", _instant("fetched_at").alias("fetched"))
+    if max_lateness:
+        links, pages = links.withWatermark("linked", max_lateness), pages.withWatermark("fetched", max_lateness)
+    links = links.withColumn("link_slot", F.explode(F.array(slot("linked"), slot("linked") + 1)))
+    pages = pages.dropDuplicates(["page_id", "fetched"]).withColumn("page_slot", slot("fetched"))
+    soon_after = f"fetched >= linked AND fetched <= linked + INTERVAL {within_seconds:d} SECONDS"
+    return links.join(pages, F.expr(f"article_url = url AND link_slot = page_slot AND {soon_after}")).selectExpr(
         *("search_id", "link_pos", "page_id", "ticker", "article_url", "title"),
-        "(fetched - micros) DIV 1000000 AS delay_seconds",
+        "(unix_micros(fetched) - unix_micros(linked)) DIV 1000000 AS delay_seconds",
     )
 
 
@@ -131,22 +137,28 @@ def stream_link_page_matches(
     output_dir: str | None = None,
     *,
     within_seconds: int = MATCH_SECONDS,
+    max_lateness: str = "",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append each link with the pages fetched for it soon after the search, whichever of the two arrives first."""
+    """Append each link with the pages fetched for it soon after the search, whichever of the two arrives first.
+
+    Both sides are remembered for good, so no match is ever lost. Where rows are known to be late by at most
+    `max_lateness`, such as "30 days", older ones are forgotten and the state stops growing.
+    """
     folder = f"{output_folder(spark, output_dir)}/link_page_matches"
-    links = first_links(stream_table(spark, data_dir, "search_pages", files_per_batch))
-    fetched = stream_table(spark, data_dir, "article_pages", files_per_batch).where("html IS NOT NULL")
-    matches = match_fetches(links, with_body(fetched).drop("body").dropDuplicates(["page_id"]), within_seconds)
+    links = first_links(stream_pages(spark, data_dir, "search_pages", files_per_batch))
+    fetched = stream_pages(spark, data_dir, "article_pages", files_per_batch).where("html IS NOT NULL")
+    matches = match_fetches(links, with_body(fetched), within_seconds, max_lateness)
     catch_up(matches.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint")
     return spark.read.schema(matches.schema).parquet(f"{folder}/table")
 
 
 def _keep_as_table(aggregates: DataFrame, keys: list[str], folder: str) -> DataFrame:
     table = KeyedTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema.toNullable().toDDL(), keys)
-    for_each_batch(aggregates, f"{folder}/checkpoint", lambda changed, _: table.merge(materialize(changed)))
+    for_each_batch(aggregates, f"{folder}/checkpoint", lambda changed, _: table.merge(changed))
     return table.read()
 
 
-def _micros(time: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
+def _instant(time: str) -> Column:
+    """A zone-less UTC time as an instant, whatever the session's time zone."""
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"))

@@ -15,8 +15,9 @@ from reelwire.functions.times import epoch_to_date
 from reelwire.operators.correlation import correlate_sums, target_sums
 from reelwire.plans.ratings.audience import SEGMENT, genre_counts, most_rated_genre
 from reelwire.plans.ratings.facts import film_genres, join_star
+from reelwire.plans.ratings.matrix import title_key, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT, TOP_FILMS, rank_films
-from reelwire.plans.ratings.similarity import DEFAULT_TARGET, LIST_LENGTH, closest_to_target
+from reelwire.plans.ratings.similarity import DEFAULT_TARGET, LIST_LENGTH, closest_to_target, similarity_report_name
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable
@@ -46,7 +47,7 @@ def stream_top_rated_movies(
     films = events.groupBy("item_id").agg(F.avg("rating").alias("avg_rating"), F.count("user_id").alias("n_raters"))
 
     def publish(changed: DataFrame, _: int) -> None:
-        stats.merge(materialize(changed))
+        stats.merge(changed)
         report.replace(rank_films(stats.read(), movies, support, k))
 
     for_each_batch(films, f"{folder}/checkpoint", publish)
@@ -84,16 +85,18 @@ def stream_similar_movies(
     The sums behind a correlation add up over users. So a batch takes out what its users contributed before and puts
     in what they contribute now; all other users are left alone.
     """
-    folder, dimensions = f"{output_folder(spark, output_dir)}/similar_movies_live", _users_and_movies(spark, data_dir)
-    cell = ["user_id", "title"]
-    votes = KeyedTable(spark, f"{folder}/votes", "user_id BIGINT, title STRING, n BIGINT, stars BIGINT", cell)
-    schema = "title STRING, n_raters BIGINT, n_shared BIGINT, n_users BIGINT, total DOUBLE, squares DOUBLE, dot DOUBLE"
-    sums = KeyedTable(spark, f"{folder}/sums", schema, ["title"])
+    folder = f"{output_folder(spark, output_dir)}/{similarity_report_name(target)}_live"
+    users, movies = _users_and_movies(spark, data_dir)
+    dimensions = users, movies.select("item_id", title_key(F.col("title")).alias("title_key"))
+    cell, target_key = ["user_id", "title_key"], title_key(F.lit(target))
+    votes = KeyedTable(spark, f"{folder}/votes", "user_id BIGINT, title_key BIGINT, n BIGINT, stars BIGINT", cell)
+    measures = "n_raters BIGINT, n_shared BIGINT, n_users BIGINT, total DOUBLE, squares DOUBLE, dot DOUBLE"
+    sums = KeyedTable(spark, f"{folder}/sums", f"title_key BIGINT, {measures}", ["title_key"])
     report = KeyedTable(spark, f"{folder}/report", "title STRING, place INT, correlation DOUBLE", ["title"])
 
     def contribution(user_votes: DataFrame, sign: int) -> DataFrame:
-        part = target_sums(user_votes.withColumn("value", F.col("stars") / F.col("n")), target)
-        return part.select("title", *((sign * F.col(name)).alias(name) for name in part.columns[1:]))
+        part = target_sums(user_votes.withColumn("value", F.col("stars") / F.col("n")), target_key)
+        return part.select("title_key", *((sign * F.col(name)).alias(name) for name in part.columns[1:]))
 
     def publish(ratings: DataFrame, batch_id: int) -> None:
         arrived = join_star(RatingTables(ratings, *dimensions)).selectExpr(*cell, "1L AS n", "rating AS stars").dropna()
@@ -104,7 +107,7 @@ def stream_similar_movies(
         run_together(
             spark, partial(votes.merge, after, batch_id), lambda: add_to_totals(sums, materialize(change), batch_id)
         )
-        report.replace(closest_to_target(correlate_sums(sums.read(), target), target, k))
+        report.replace(closest_to_target(with_titles(correlate_sums(sums.read(), target_key), movies), target, k))
 
     for_each_batch(stream_table(spark, data_dir, "ratings", files_per_batch), f"{folder}/checkpoint", publish)
     return report.read()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelwire.sources import filesystem
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.sources.tables import SCHEMAS, table_path
+from reelwire.sources.tables import SCHEMAS, read_table, spread, table_path
 
 # A backlog is worked off in batches of this many files, each with its own commit.
 FILES_PER_BATCH = 10_000
@@ -26,6 +26,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path)
 
 
+def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table of pages as a stream that is ready for parsing."""
+    return spread(stream_table(spark, data_dir, name, files_per_batch), like=read_table(spark, data_dir, name))
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input that `checkpoint` has not seen, and return."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

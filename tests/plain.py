@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import re
 import zipfile
@@ -212,5 +213,15 @@ def pooled_lines(data_dir: str) -> dict[str, list[bytes]]:
     return {name: [line for files in distinct for line in files[name]] for name in FILES}
 
 
+def ledger(data_dir: str) -> list[tuple]:
+    return [
+        (hashlib.sha256(data).hexdigest(), name, *map(len, parse_file(name, lines)))
+        for data in {row["zip_bytes"] for row in records(data_dir, "export_archives")}
+        for name, lines in archived_lines(data).items()
+    ]
+
+
 def typed_tables(files: dict[str, list[bytes]]) -> dict[str, list[tuple]]:
-    return {table: parse_file(name, files[name])[0] for table, name in zip(("ratings", "users", "movies"), FILES)}
+    """The three tables that the reports read. They make no use of a rating's time."""
+    ratings, users, movies = (parse_file(name, files[name])[0] for name in FILES)
+    return {"ratings": [row[:3] for row in ratings], "users": users, "movies": movies}

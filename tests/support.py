@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -67,9 +68,17 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    expected = run_sql(data_dir, statement)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+    """The same columns, types and rows as the statement gives. Compared in Arrow, since results may be large."""
+    got, wanted = actual.toArrow(), run_sql(data_dir, statement)
+    assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
+    assert len(got) == len(wanted)
+    order = [(field.name, "ascending") for field in got.schema if field.type != pa.float64() and not field.type.num_fields]
+    for name, left, right in zip(got.column_names, got.sort_by(order).columns, wanted.sort_by(order).columns):
+        if left.type == pa.float64():
+            assert left.is_null().equals(right.is_null()), name
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            assert left.equals(right), name
 
 
 def _sort_key(row: tuple) -> tuple:
