@@ -137,7 +137,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "output_dir" in parameters:
         return query(spark, options.data_dir, options.output_dir, **given)
     rows = query(spark, options.data_dir, **given)
-    return write_table(rows, f"{options.output_dir}/{options.name}").rows if options.output_dir else rows
+    return write_table(rows, f"{options.output_dir}/{options.name}") if options.output_dir else rows
 
 
 def _is_query(member: object) -> bool:

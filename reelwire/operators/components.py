@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.operators.grouping import with_totals
-from reelwire.scratch import materialize, materialize_counted
+from reelwire.scratch import materialize
 
 # How many Arrow batches of edges a task holds at a time.
 _BATCHES_AT_ONCE = 50
@@ -26,13 +26,13 @@ _BATCHES_AT_ONCE = 50
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that the edges `(a, b)` link to another one: `component`, the least node it is connected to."""
     merges = []
-    remaining = materialize_counted(_distinct_edges(edges))
-    while remaining.n_rows:
-        leaders = materialize(_leaders(remaining.rows, seed=len(merges)))
+    remaining = materialize(_distinct_edges(edges))
+    while not remaining.isEmpty():
+        leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        remaining = materialize_counted(_distinct_edges(_follow(_follow(remaining.rows, "a", leaders), "b", leaders)))
+        remaining = materialize(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     if not merges:
-        return remaining.rows.toDF("node", "component")
+        return remaining.toDF("node", "component")
 
     # The passes are undone from the last, so every join but the final one is between contracted graphs.
     roots = merges.pop()

@@ -55,7 +55,7 @@ def map_tiles(matrix: RatingMatrix, use: Callable[[Tile], pa.Table], schema: str
     sums = pair_sums(matrix.users).selectExpr("*", f"a DIV {side} AS block_a", f"b DIV {side} AS block_b")
 
     def apply(key: tuple[pa.Scalar, ...], titles: pa.Table, shared: pa.Table) -> pa.Table:
-        return use(_fill_tile(key[0].as_py(), key[1].as_py(), titles, shared, n_users))
+        return use(_fill_tile(key[0].as_py(), key[1].as_py(), titles, shared, side, n_users))
 
     return members.groupBy("block_a", "block_b").cogroup(sums.groupBy("block_a", "block_b")).applyInArrow(apply, schema)
 
@@ -85,20 +85,23 @@ def nearest_titles(matrix: RatingMatrix, k: int) -> DataFrame:
     return ranked.select("title", "place", "similar_title", "correlation")
 
 
-def _fill_tile(block_a: int, block_b: int, titles: pa.Table, shared: pa.Table, n_users: int) -> Tile:
+def _fill_tile(block_a: int, block_b: int, titles: pa.Table, shared: pa.Table, side: int, n_users: int) -> Tile:
     titles = titles.sort_by("position")
     left, right = (titles.filter(titles["own"].to_numpy() == block) for block in (block_a, block_b))
-    dots, n_shared = np.zeros((len(left), len(right))), np.zeros((len(left), len(right)), np.int64)
-    at = np.searchsorted(left["position"], shared["a"]), np.searchsorted(right["position"], shared["b"])
-    dots[at], n_shared[at] = shared["dot"].to_numpy(), shared["n_shared"].to_numpy()
-    if block_a == block_b:
-        dots, n_shared = dots + dots.T, n_shared + n_shared.T
+
+    def dense(column: str) -> np.ndarray:
+        values = shared[column].to_numpy()
+        square = np.zeros((side, side), values.dtype)
+        square[shared["a"].to_numpy() % side, shared["b"].to_numpy() % side] = values
+        square = square + square.T if block_a == block_b else square
+        return square[np.ix_(left["position"].to_numpy() % side, right["position"].to_numpy() % side)]
 
     def outer(column: str) -> np.ndarray:
         return np.outer(left[column].to_numpy(), right[column].to_numpy())
 
-    correlation = np.clip((n_users * dots - outer("total")) / outer("deviation"), -1, 1)
-    return Tile(block_a, block_b, *(side["title"].combine_chunks() for side in (left, right)), correlation, n_shared)
+    correlation = np.clip((n_users * dense("dot") - outer("total")) / outer("deviation"), -1, 1)
+    names = left["title"].combine_chunks(), right["title"].combine_chunks()
+    return Tile(block_a, block_b, *names, correlation, dense("n_shared"))
 
 
 def _pairs(tile: Tile, wanted: np.ndarray) -> pa.Table:

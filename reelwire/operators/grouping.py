@@ -1,4 +1,8 @@
-"""Grouped reductions. All of them combine rows inside each task first, so a hot key costs one row per task."""
+"""Grouped reductions. All of them combine rows inside each task first, so a hot key costs one row per task.
+
+Aggregates that are joined back to their rows are stored first. Spark then knows their size, and if they are too large
+to broadcast, it can split the join's hot partitions, which it cannot do right after an aggregation.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwire.scratch import materialize
+
 
 def group_mean(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The mean of the non-null values per group. Rows with a null key belong to no group."""
@@ -21,7 +27,7 @@ def group_count_distinct(rows: DataFrame, keys: Sequence[str], value: str, name:
 def filter_groups(rows: DataFrame, keys: Sequence[str], value: str, more_than: int, name: str) -> DataFrame:
     """Every row of the groups with more than `more_than` distinct values, with that number added as `name`."""
     large = group_count_distinct(rows, keys, value, name).where(F.col(name) > more_than)
-    return rows.join(large, list(keys)).select(*rows.columns, name)
+    return rows.join(materialize(large), list(keys)).select(*rows.columns, name)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -42,6 +48,6 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     Unlike a window, this never brings a group into one task. It reads `rows` twice, so they should be stored.
     """
     if keys:
-        return rows.join(rows.groupBy(*keys).agg(*totals), list(keys))
+        return rows.join(materialize(rows.groupBy(*keys).agg(*totals)), list(keys))
     overall = rows.agg(F.struct(*totals)).scalar()
     return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")

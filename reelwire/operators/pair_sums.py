@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.scratch import materialize_counted
+from reelwire.scratch import materialize
 
 SEGMENT_CELLS = 2048
 # Up to this many columns, a task keeps one slot for every pair of them (64 MB in all).
@@ -31,10 +31,13 @@ _Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 class PackedRows(NamedTuple):
     segments: DataFrame  # row, n_segments, segment, positions, values
-    n_rows: int
     n_columns: int
     has_long_rows: bool
 
+    def count_rows(self) -> int:
+        n_long = self.segments.where("n_segments > 1").select("row").distinct().count() if self.has_long_rows else 0
+        return self.segments.where("n_segments = 1").count() + n_long
+
     def cells(self) -> DataFrame:
         return self.segments.selectExpr("row", "inline(arrays_zip(positions, values)) AS (position, value)")
 
@@ -49,21 +52,18 @@ class PackedRows(NamedTuple):
 def pack_rows(cells: DataFrame, n_columns: int, segment_cells: int = SEGMENT_CELLS) -> PackedRows:
     """Store `cells`: `row`, `position` (from 0 to `n_columns - 1`) and a non-null `value`, each cell once."""
     if n_columns <= segment_cells:
-        cells, n_long, n_extra = cells.withColumn("n_segments", F.lit(1)), 0, 0
+        cells, has_long_rows = cells.withColumn("n_segments", F.lit(1)), False
     else:
-        cells = materialize_counted(cells).rows
+        cells = materialize(cells)
         sizes = cells.groupBy("row").agg(F.ceil(F.count("*") / segment_cells).cast("int").alias("n_segments"))
-        long_rows, n_long = materialize_counted(sizes.where("n_segments > 1"))
-        n_extra = n_long and long_rows.agg(F.sum("n_segments")).first()[0] - n_long
-        cells = cells.join(long_rows, "row", "left").fillna(1, ["n_segments"])
+        long_rows = materialize(sizes.where("n_segments > 1"))
+        cells, has_long_rows = cells.join(long_rows, "row", "left").fillna(1, ["n_segments"]), not long_rows.isEmpty()
     segment = F.when(F.col("n_segments") > 1, F.pmod(F.hash("position"), F.col("n_segments"))).otherwise(0)
-    segments, n_stored = materialize_counted(
-        cells.groupBy("row", "n_segments", segment.alias("segment")).agg(
-            F.collect_list(F.col("position").cast("int")).alias("positions"),
-            F.collect_list(F.col("value").cast("double")).alias("values"),
-        )
+    segments = cells.groupBy("row", "n_segments", segment.alias("segment")).agg(
+        F.collect_list(F.col("position").cast("int")).alias("positions"),
+        F.collect_list(F.col("value").cast("double")).alias("values"),
     )
-    return PackedRows(segments, n_stored - n_extra, n_columns, n_long > 0)
+    return PackedRows(materialize(segments), n_columns, has_long_rows)
 
 
 def pair_sums(matrix: PackedRows) -> DataFrame:

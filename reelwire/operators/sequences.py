@@ -15,22 +15,21 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwire.scratch import materialize, materialize_counted
-from reelwire.sources.tables import Written
+from reelwire.scratch import materialize
 
 _SLICE = "_slice"
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> Written:
-    """Store the rows with their 32-bit position, from 0, in the whole table. Only the slices' sizes are collected."""
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
+    """The stored rows with their 32-bit position from 0, and their number. Only the slices' sizes are collected."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored, n_rows = materialize_counted(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     # Such an id holds the number of the slice above 33 bits that count the rows inside it.
     slice_no = F.shiftright("_id", 33).cast("int")
     sizes = dict(stored.groupBy(slice_no).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     position = F.expr(f"array({', '.join(map(str, starts))})")[slice_no] + F.col("_id") % 2**33
-    return Written(stored.select(*rows.columns, position.cast("int").alias(name)), n_rows)
+    return stored.select(*rows.columns, position.cast("int").alias(name)), sum(sizes.values())
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The split of the ratings into those that a model learns from and the later ones that judge it."""
+"""The split of the ratings into those that a model learns from and the later ones that it is tested on."""
 
 from __future__ import annotations
 

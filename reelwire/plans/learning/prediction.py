@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelwire.operators.sequences import with_positions
 from reelwire.plans.learning.holdout import HOLD_OUT_FROM, split_by_time
 from reelwire.plans.ratings.facts import HIGHEST_RATING, LOWEST_RATING
-from reelwire.scratch import materialize, materialize_counted, output_folder
+from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import read_table, write_table
 from reelwire.sources.text_formats import write_report
@@ -46,7 +46,7 @@ class RatingModel(NamedTuple):
     def save(self, path: str) -> RatingModel:
         """Write the model in place of the previous one, and return the saved copy."""
         writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in self._asdict().items())
-        return RatingModel(*(table.rows for table in run_together(self.films.sparkSession, *writes)))
+        return RatingModel(*run_together(self.films.sparkSession, *writes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
@@ -69,7 +69,8 @@ class RatingModel(NamedTuple):
 def train_rating_model(ratings: DataFrame, raters_per_copy: int = RATERS_PER_COPY, seed: int = 42) -> RatingModel:
     spark, n, total = ratings.sparkSession, F.col("n"), F.col("total")
     votes = ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    pairs, n_pairs = materialize_counted(votes)
+    pairs = materialize(votes)
+    n_pairs = pairs.count()
     mean = pairs.agg(F.sum(total) / F.sum(n)).first()[0] if n_pairs else (LOWEST_RATING + HIGHEST_RATING) / 2
 
     films = materialize(
@@ -84,10 +85,10 @@ def train_rating_model(ratings: DataFrame, raters_per_copy: int = RATERS_PER_COP
     copies = films.selectExpr("item_id", "explode(sequence(0, n_copies - 1)) AS copy")
 
     # The solver takes 32-bit ids only.
-    users, copies = run_together(
+    (users, _), (copies, _) = run_together(
         spark,
-        lambda: with_positions(users, ["user_id"], "user").rows,
-        lambda: with_positions(copies, ["item_id", "copy"], "item").rows,
+        lambda: with_positions(users, ["user_id"], "user"),
+        lambda: with_positions(copies, ["item_id", "copy"], "item"),
     )
     residuals = pairs.join(users, "user_id").join(copies, ["item_id", "copy"])
     tastes, traits = _factorize(residuals.selectExpr("user", "item", "excess - user_bias AS rating"), n_pairs, seed)

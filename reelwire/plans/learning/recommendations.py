@@ -36,7 +36,7 @@ class Recommender(NamedTuple):
     def save(self, path: str) -> Recommender:
         """Write the model in place of the previous one, and return the saved copy."""
         writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in self._asdict().items())
-        return Recommender(*(table.rows for table in run_together(self.films.sparkSession, *writes)))
+        return Recommender(*run_together(self.films.sparkSession, *writes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
@@ -88,4 +88,4 @@ def learned_recommendations(
     training, _ = split_by_time(read_table(spark, data_dir, "ratings"), hold_out_from)
     seen = materialize(training.select("user_id", "item_id").distinct())
     model = train_recommender(seen).save(f"{folder}/recommender")
-    return write_table(model.recommend(seen, k), f"{folder}/recommendations").rows
+    return write_table(model.recommend(seen, k), f"{folder}/recommendations")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.functions.genres import GENRE_FLAGS
-from reelwire.plans.ratings.facts import join_star
-from reelwire.scratch import materialize, materialize_counted, output_folder
+from reelwire.plans.ratings.facts import per_known_user
+from reelwire.scratch import materialize, output_folder
 from reelwire.sources.tables import RatingTables, read_rating_tables, write_table
 
 SEGMENTS = 8
@@ -18,15 +18,15 @@ SEGMENTS = 8
 def genre_profiles(tables: RatingTables) -> DataFrame:
     """Each user's `n_genre_votes`, one per rating and genre of its film, and each genre's share of them."""
     counts = (F.expr(f"count_if({flag} = 1) AS {flag}") for flag in GENRE_FLAGS)
-    votes = join_star(tables).groupBy("user_id").agg(*counts)
+    votes = per_known_user(tables, [], *counts)
     voters = votes.withColumn("n_genre_votes", F.expr(" + ".join(GENRE_FLAGS))).where("n_genre_votes > 0")
     return voters.selectExpr("user_id", "n_genre_votes", *(f"{flag} / n_genre_votes AS {flag}" for flag in GENRE_FLAGS))
 
 
 def assign_segments(profiles: DataFrame, k: int = SEGMENTS, seed: int = 42) -> DataFrame:
     """Add each profile's k-means `segment`, from 0 to `k - 1`."""
-    profiles, n_users = materialize_counted(profiles)
-    if not n_users:
+    profiles = materialize(profiles)
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*GENRE_FLAGS)))
     return KMeans(k=k, seed=seed, predictionCol="segment").fit(points).transform(points).drop("features")
@@ -39,6 +39,6 @@ def audience_taste_clusters(
     users = materialize(assign_segments(genre_profiles(read_rating_tables(spark, data_dir)), k))
     means = (F.expr(f"avg({flag}) AS mean_{flag}") for flag in GENRE_FLAGS)
     segments = users.groupBy("segment").agg(F.count("*").alias("n_users"), *means)
-    segments = write_table(segments, f"{output_folder(spark, output_dir)}/taste_segments").rows
+    segments = write_table(segments, f"{output_folder(spark, output_dir)}/taste_segments")
     distance = " + ".join(f"pow({flag} - mean_{flag}, 2)" for flag in GENRE_FLAGS)
     return users.join(segments, "segment").selectExpr("user_id", "n_genre_votes", "segment", f"{distance} AS distance")

@@ -44,7 +44,7 @@ def distinct_articles(articles: DataFrame) -> DataFrame:
 
 def latest_pages(article_pages: DataFrame) -> DataFrame:
     """The last successful fetch of each URL."""
-    return spread(last_per_key(article_pages.where("html IS NOT NULL"), ["url"], ["fetched_at", "page_id"]))
+    return last_per_key(article_pages.where("html IS NOT NULL"), ["url"], ["fetched_at", "page_id"])
 
 
 def follow_links(
@@ -57,7 +57,7 @@ def follow_links(
     """
     links = materialize(first_links(search_pages, profiles, n))
     linked = links.select(F.col("article_url").alias("url")).distinct()
-    pages = latest_pages(article_pages.join(linked, "url", "left_semi"))
+    pages = spread(latest_pages(article_pages).join(linked, "url", "left_semi"))
     articles = with_article(pages, profiles).selectExpr("url AS article_url", "page_id", "title", "content")
     return FollowedLinks(links, materialize(articles))
 
@@ -141,7 +141,7 @@ def collect_articles(
         partial(write_table, followed.collected(), f"{folder}/collected_articles"),
         partial(followed.quarantine_unfetched, folder),
     )
-    return collected.rows
+    return collected
 
 
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ QUANTILE_ACCURACY = 1000
 
 def daily_titles(articles: DataFrame) -> DataFrame:
     """The distinct `ticker`, `news_date` and `title` of the titled articles."""
-    return articles.where("title IS NOT NULL").selectExpr("ticker", "date(collected_at) AS news_date", "title").distinct()
+    titled = articles.where("title IS NOT NULL")
+    return titled.selectExpr("ticker", "date(collected_at) AS news_date", "title").distinct()
 
 
 def ticker_titles(articles: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from reelwire.plans.news.articles_sql import CLEANED_ARTICLES
 
 DAILY_ENTRIES = """(
-    SELECT DISTINCT ticker, collected_at::DATE AS news_date, title, CASE WHEN score BETWEEN 0 AND 1 THEN score END AS score
+    SELECT DISTINCT ticker, collected_at::DATE AS news_date, title,
+                    CASE WHEN score BETWEEN 0 AND 1 THEN score END AS score
     FROM articles LEFT JOIN sentiment_scores USING (title) WHERE title IS NOT NULL
 )"""
 

@@ -81,8 +81,8 @@ def score_titles(articles: DataFrame, scorer: Scorer | None = None) -> DataFrame
 def backfill(table: KeyedTable, articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Score the titles that lack a score, merge them, and return the table with each title's outcome."""
     unscored = articles.join(table.read().where("score IS NOT NULL"), "title", "left_anti")
-    merged = table.merge_with_outcomes(materialize(score_titles(unscored, scorer).select("title", "score", "article_id")))
-    return merged.replace("updated", "filled", ["outcome"])
+    scores = materialize(score_titles(unscored, scorer).select("title", "score", "article_id"))
+    return table.merge_with_outcomes(scores).replace("updated", "filled", ["outcome"])
 
 
 def score_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def backfill_missing_scores(
 def score_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every score that a title has had and from when to when, since the merge keeps only the last."""
     history = score_versions(read_starting_scores(spark, data_dir), read_table(spark, data_dir, "score_updates"))
-    return write_table(history, f"{output_folder(spark, output_dir)}/score_change_history").rows
+    return write_table(history, f"{output_folder(spark, output_dir)}/score_change_history")
 
 
 def _embedded_database(spark: SparkSession, folder: str) -> str:

@@ -9,14 +9,14 @@ from reelwire.operators.pages import LINKS_PER_SEARCH, SITES, Profiles, with_art
 from reelwire.operators.phrases import find_phrases
 from reelwire.operators.ranking import top_k_per_group
 from reelwire.plans.news.articles import latest_pages
-from reelwire.sources.tables import read_table
+from reelwire.sources.tables import read_table, spread
 
 _PAGE = ["url", "page_id", "site", "fetched_at"]
 
 
 def current_articles(article_pages: DataFrame, profiles: Profiles = SITES) -> DataFrame:
     """The article of each URL as it was last fetched."""
-    return with_article(latest_pages(article_pages), profiles)
+    return with_article(spread(latest_pages(article_pages)), profiles)
 
 
 def mentions(articles: DataFrame, watchlist: DataFrame) -> DataFrame:

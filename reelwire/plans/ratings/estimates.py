@@ -48,4 +48,4 @@ def approx_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each genre's monthly raters, and estimate months, years and totals from those alone."""
     sketches = monthly_sketches(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-    return reach_from_sketches(write_table(sketches, f"{output_folder(spark, output_dir)}/genre_month_sketches").rows)
+    return reach_from_sketches(write_table(sketches, f"{output_folder(spark, output_dir)}/genre_month_sketches"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.functions.bands import age_group
@@ -37,6 +38,20 @@ def join_star(tables: RatingTables) -> DataFrame:
     return join_users(tables.ratings, tables.users).join(tables.movies, "item_id")
 
 
+def per_known_user(tables: RatingTables, film_keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the ratings of known films per user and `film_keys`, and keep the known users.
+
+    The users are looked up last. A user with a large share of all votes has by then been reduced to a few rows.
+    """
+    rated = tables.ratings.join(tables.movies, "item_id").dropna(subset=["user_id", *film_keys])
+    return rated.groupBy("user_id", *film_keys).agg(*aggregates).join(tables.users, "user_id", "left_semi")
+
+
+def starred(tables: RatingTables) -> RatingTables:
+    """The tables without the votes that have no rating."""
+    return tables._replace(ratings=tables.ratings.where("rating IS NOT NULL"))
+
+
 def film_genres(movies: DataFrame, *keep: str) -> DataFrame:
     """One row of `item_id` and `genre` for each genre that a film has."""
     return movies.select("item_id", *keep, F.explode(genre_list()).alias("genre"))
@@ -52,8 +67,9 @@ def store_enriched(tables: RatingTables, path: str) -> tuple[DataFrame, int]:
         *("age", "age_group", "gender", "occupation", "zip_code", "title", "genres"),
     )
     stored, n_ratings = run_together(enriched.sparkSession, partial(write_table, enriched, path), tables.ratings.count)
-    log.info("Dropped %d ratings of an unknown user or film", n_ratings - stored.n_rows)
-    return stored.rows, n_ratings - stored.n_rows
+    n_dropped = n_ratings - stored.count()
+    log.info("Dropped %d ratings of an unknown user or film", n_dropped)
+    return stored, n_dropped
 
 
 def hand_off_as_json(tables: RatingTables, folder: str) -> RatingTables:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 from reelwire.operators.correlation import RatingMatrix, deviation, pack_matrix
 from reelwire.operators.correlation_tiles import Tile, map_tiles, pearson_matrix, tile_titles
 from reelwire.operators.eigen import leading_eigenvectors
-from reelwire.operators.grouping import group_mean
 from reelwire.operators.reshape import pivot_matrix
 from reelwire.operators.sequences import with_positions
-from reelwire.plans.ratings.facts import join_star
+from reelwire.plans.ratings.facts import per_known_user, starred
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import RatingTables, read_rating_tables, write_table
@@ -48,15 +46,18 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return named.select(*("title" if name == "title_key" else name for name in rows.columns))
 
 
-def mean_cells(tables: RatingTables, *keys: str) -> DataFrame:
-    """Each known user's mean rating (`value`) for each value of the `keys`, which are columns of users or films."""
-    return group_mean(join_star(tables).where("rating IS NOT NULL"), ["user_id", *keys], "rating", "value")
+def mean_cells(tables: RatingTables, film_key: str) -> DataFrame:
+    """Each known user's mean rating (`value`) of the films with the same `film_key`."""
+    return per_known_user(starred(tables), [film_key], F.avg("rating").alias("value"))
 
 
-def title_cells(tables: RatingTables, by: Sequence[str] = ()) -> DataFrame:
+def with_title_keys(tables: RatingTables) -> RatingTables:
+    return tables._replace(movies=tables.movies.select("item_id", title_key(F.col("title")).alias("title_key")))
+
+
+def title_cells(tables: RatingTables) -> DataFrame:
     """The cells by `title_key`. Films with exactly the same title are one column of the matrix."""
-    keyed = tables.movies.select("item_id", title_key(F.col("title")).alias("title_key"))
-    return mean_cells(tables._replace(movies=keyed), *by, "title_key")
+    return mean_cells(with_title_keys(tables), "title_key")
 
 
 def rating_matrix(tables: RatingTables) -> RatingMatrix:
@@ -121,19 +122,19 @@ def user_title_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
         partial(write_table, matrix.rows, f"{folder}/user_title_vectors"),
         partial(write_table, matrix.titles, f"{folder}/title_positions"),
     )
-    return vectors.rows
+    return vectors
 
 
 def user_title_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The rating matrix with one named column per title. With an `output_dir`, it is also written as Parquet."""
+    """Write the rating matrix with one named column per title, for tools that expect a plain table."""
     wide = wide_matrix(sparse_matrix(read_rating_tables(spark, data_dir)))
-    return write_table(wide, f"{output_dir}/user_title_matrix_wide").rows if output_dir else wide
+    return write_table(wide, f"{output_folder(spark, output_dir)}/user_title_matrix_wide")
 
 
 def title_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the correlation and the number of shared raters of every two titles."""
     path = f"{output_folder(spark, output_dir)}/title_correlation_matrix"
-    return write_table(pearson_matrix(read_matrix(spark, data_dir)), path).rows
+    return write_table(pearson_matrix(read_matrix(spark, data_dir)), path)
 
 
 def title_principal_components(spark: SparkSession, data_dir: str, *, k: int = TASTE_DIMENSIONS) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwire.plans.ratings.matrix import title_cells, title_key, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET
-from reelwire.scratch import materialize, materialize_counted
+from reelwire.scratch import materialize
 from reelwire.sources.tables import RatingTables, read_rating_tables, read_table
 
 CORE_FILMS_PER_USER = 3
@@ -37,18 +37,21 @@ def rating_core(ratings: DataFrame, support: int = SUPPORT, films_per_user: int
     """The films of the largest submatrix with over `support` users per film and at least `films_per_user` each."""
     with _by_user(ratings.select("user_id", "item_id").distinct()) as pairs:
         raters = pairs.groupBy("item_id").agg(F.count("*").alias("n_raters"))
-        films = materialize_counted(raters.where(F.col("n_raters") > support))
-        while True:
-            remaining = pairs.join(films.rows.select("item_id", "n_raters"), "item_id")
+        films = materialize(raters.where(F.col("n_raters") > support))
+        n_before, n_films = None, films.count()
+        # The films decide which users stay, so nothing changes any more once the films do not.
+        while n_films != n_before:
+            remaining = pairs.join(films.select("item_id", "n_raters"), "item_id")
             active = remaining.withColumn("n_films", _user_sum(F.lit(1))).where(F.col("n_films") >= films_per_user)
             core = active.groupBy("item_id", "n_raters").agg(F.count("*").alias("n_core_raters"))
-            previous, films = films, materialize_counted(core.where(F.col("n_core_raters") > support))
-            # The films decide which users stay, so nothing changes any more once the films do not.
-            if films.n_rows == previous.n_rows:
-                return films.rows.select("item_id", "n_core_raters", "n_raters")
+            films = materialize(core.where(F.col("n_core_raters") > support))
+            n_before, n_films = n_films, films.count()
+    return films.select("item_id", "n_core_raters", "n_raters")
 
 
-def walk_weights(tables: RatingTables, target: str, steps: int = WALK_STEPS, restart: float = WALK_RESTART) -> DataFrame:
+def walk_weights(
+    tables: RatingTables, target: str, steps: int = WALK_STEPS, restart: float = WALK_RESTART
+) -> DataFrame:
     """Where a walk from `target` stands after `steps` moves from a title to a rater and on to one of their titles."""
     with _by_user(title_cells(tables).drop("value")) as links:
         titles = links.groupBy("title_key").agg(F.count("*").alias("n_users"))

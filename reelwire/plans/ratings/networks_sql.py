@@ -19,7 +19,8 @@ WHERE settled GROUP BY ALL
 
 TITLE_WALK_RANK = f"""
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT user_id, title, count(*) OVER (PARTITION BY title) AS n_users, count(*) OVER (PARTITION BY user_id) AS n_titles
+    SELECT user_id, title, count(*) OVER (PARTITION BY title) AS n_users,
+           count(*) OVER (PARTITION BY user_id) AS n_titles
     FROM ({CELLS})
 ), walk (step, title, weight) AS (
     SELECT DISTINCT 0, title, (title = {TARGET})::DOUBLE FROM links WHERE {TARGET} IN (SELECT title FROM links)

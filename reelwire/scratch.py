@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwire.sources import filesystem
-from reelwire.sources.tables import Written, write_table
+from reelwire.sources.tables import write_table
 
 _folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -46,11 +46,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "output")
 
 
-def materialize_counted(rows: DataFrame) -> Written:
-    """Compute `rows` once; return the stored copy and its number of rows."""
-    return write_table(rows, scratch_path(rows.sparkSession))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the stored copy."""
-    return materialize_counted(rows).rows
+    """Compute `rows` once and return the stored copy. Counting that copy reads only Parquet footers."""
+    return write_table(rows, scratch_path(rows.sparkSession))

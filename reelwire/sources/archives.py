@@ -63,7 +63,7 @@ def unzip(archives: DataFrame, key: str, output_dir: str) -> DataFrame:
         lambda: write_table(expanded.where("problem IS NULL").drop("problem"), f"{output_dir}/members"),
         lambda: quarantine(unreadable, f"{output_dir}/quarantine/archives", "unreadable archives"),
     )
-    return members.rows
+    return members
 
 
 def write_member_files(members: DataFrame, key: str, folder: str) -> None:

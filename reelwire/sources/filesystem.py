@@ -42,7 +42,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path cannot wipe other data."""
+    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path wipes no other data."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         _, foreign = _locate(spark, f"{folder}/{_FOREIGN_NAMES}")

@@ -126,7 +126,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         written = write_table(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/{name}")
-        if written.n_rows or kind == _FULL:
+        if kind == _FULL or not written.isEmpty():
             filesystem.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 

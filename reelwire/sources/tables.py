@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwire.functions.genres import GENRE_FLAGS
 from reelwire.sources import filesystem
@@ -41,13 +40,6 @@ class RatingTables(NamedTuple):
     movies: DataFrame
 
 
-class Written(NamedTuple):
-    """A table as read back after writing it, and its number of rows."""
-
-    rows: DataFrame
-    n_rows: int
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -77,16 +69,15 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def write_table(rows: DataFrame, path: str) -> Written:
-    """Write a Parquet table in place of the previous one, counting its rows on the way."""
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of the previous one, and return it as read back."""
     filesystem.require_replaceable(rows.sparkSession, path)
-    counter = Observation()
-    rows.observe(counter, F.count("*").alias("n_rows")).write.mode("overwrite").parquet(path)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), counter.get["n_rows"])
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def quarantine(rows: DataFrame, path: str, what: str) -> int:
     """Set unusable rows aside where they can be inspected; log and return their number."""
-    n_rows = write_table(rows, path).n_rows
+    n_rows = write_table(rows, path).count()
     log.info("Set aside %d %s in %s", n_rows, what, path)
     return n_rows

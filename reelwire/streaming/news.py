@@ -11,7 +11,13 @@ from reelwire.functions.scoring import Scorer
 from reelwire.operators.pages import SITES, Profiles, with_article, with_body
 from reelwire.plans.news.coverage import daily_titles, with_stored_score
 from reelwire.plans.news.links import first_links
-from reelwire.plans.news.scores import UPDATE_ORDER, last_per_title, quarantine_untitled, read_starting_scores, with_score
+from reelwire.plans.news.scores import (
+    UPDATE_ORDER,
+    last_per_title,
+    quarantine_untitled,
+    read_starting_scores,
+    with_score,
+)
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from reelwire.functions.times import epoch_to_date
 from reelwire.operators.correlation import correlate_sums, target_sums
 from reelwire.plans.ratings.audience import SEGMENT, genre_counts, most_rated_genre
-from reelwire.plans.ratings.facts import film_genres, join_star
-from reelwire.plans.ratings.matrix import title_key, with_titles
+from reelwire.plans.ratings.facts import film_genres, per_known_user, starred
+from reelwire.plans.ratings.matrix import title_key, with_title_keys, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT, TOP_FILMS, rank_films
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET, LIST_LENGTH, closest_to_target, similarity_report_name
 from reelwire.scratch import materialize, output_folder
@@ -87,7 +87,6 @@ def stream_similar_movies(
     """
     folder = f"{output_folder(spark, output_dir)}/{similarity_report_name(target)}_live"
     users, movies = _users_and_movies(spark, data_dir)
-    dimensions = users, movies.select("item_id", title_key(F.col("title")).alias("title_key"))
     cell, target_key = ["user_id", "title_key"], title_key(F.lit(target))
     votes = KeyedTable(spark, f"{folder}/votes", "user_id BIGINT, title_key BIGINT, n BIGINT, stars BIGINT", cell)
     measures = "n_raters BIGINT, n_shared BIGINT, n_users BIGINT, total DOUBLE, squares DOUBLE, dot DOUBLE"
@@ -99,8 +98,10 @@ def stream_similar_movies(
         return part.select("title_key", *((sign * F.col(name)).alias(name) for name in part.columns[1:]))
 
     def publish(ratings: DataFrame, batch_id: int) -> None:
-        arrived = join_star(RatingTables(ratings, *dimensions)).selectExpr(*cell, "1L AS n", "rating AS stars").dropna()
-        before = materialize(votes.read(before=batch_id).join(ratings.select("user_id").distinct(), "user_id"))
+        tables = with_title_keys(starred(RatingTables(ratings, users, movies)))
+        arrived = per_known_user(tables, ["title_key"], F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        voters = materialize(ratings.select("user_id").distinct())
+        before = materialize(votes.read(before=batch_id).join(voters, "user_id", "left_semi"))
         totals = F.sum("n").alias("n"), F.sum("stars").alias("stars")
         after = materialize(before.unionByName(arrived).groupBy(*cell).agg(*totals))
         change = contribution(after, 1).union(contribution(before, -1))

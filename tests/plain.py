@@ -105,7 +105,8 @@ def searches(data_dir: str) -> list[dict]:
             "wire": [node for node in page.find("a") if node.attributes.get("data-sectiontype") == "default"],
             "digest": page.find(".c-search-result"),
         }
-        hrefs = [node.attributes["href"].strip() for node in marked.get(search["site"], []) if "href" in node.attributes]
+        nodes = marked.get(search["site"], [])
+        hrefs = [node.attributes["href"].strip() for node in nodes if "href" in node.attributes]
         urls = [urljoin(search["url"], href) for href in hrefs]
         found.append(search | {"hrefs": hrefs, "urls": urls, "first": list(dict.fromkeys(urls))[:5]})
     return found
@@ -137,7 +138,8 @@ def components(edges) -> dict:
 
 def dense_matrix(cells) -> tuple[list, list, np.ndarray]:
     """The sorted users, the sorted titles and the zero-filled matrix of (user, title, value) cells."""
-    users, titles = ({key: index for index, key in enumerate(sorted({cell[side] for cell in cells}))} for side in (0, 1))
+    users = {user: index for index, user in enumerate(sorted({cell[0] for cell in cells}))}
+    titles = {title: index for index, title in enumerate(sorted({cell[1] for cell in cells}))}
     matrix = np.zeros((len(users), len(titles)))
     for user, title, value in cells:
         matrix[users[user], titles[title]] = value

@@ -72,7 +72,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     got, wanted = actual.toArrow(), run_sql(data_dir, statement)
     assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert len(got) == len(wanted)
-    order = [(field.name, "ascending") for field in got.schema if field.type != pa.float64() and not field.type.num_fields]
+    exact = (field for field in got.schema if field.type != pa.float64() and not pa.types.is_nested(field.type))
+    order = [(field.name, "ascending") for field in exact]
     for name, left, right in zip(got.column_names, got.sort_by(order).columns, wanted.sort_by(order).columns):
         if left.type == pa.float64():
             assert left.is_null().equals(right.is_null()), name

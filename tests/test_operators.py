@@ -88,7 +88,7 @@ def test_pair_sums_equal_the_matrix_product(spark, n_columns, segment_cells):
     expected = [(int(a), int(b), float(dots[a, b]), int(shared[a, b])) for a, b in zip(*np.nonzero(np.triu(shared, 1)))]
     assert_same_rows(pair_sums(packed), expected)
     assert_same_rows(packed.whole_rows().selectExpr("row", "inline(arrays_zip(positions, values))"), cells)
-    assert packed.n_rows == packed.whole_rows().count() == filled.any(axis=1).sum()
+    assert packed.count_rows() == packed.whole_rows().count() == filled.any(axis=1).sum()
     assert packed.segments.agg(F.max(F.size("positions"))).first()[0] <= 1.5 * segment_cells
 
 

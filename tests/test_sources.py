@@ -9,14 +9,15 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelwire.scratch import materialize, shared_folder
-from reelwire.sources import archives, keyed_table, sql_table
+from reelwire.sources import archives, keyed_table
 from reelwire.sources.delimited import LAYOUTS, USER_FILE, RejectedLinesError, load_file
 from reelwire.sources.keyed_table import KeyedTable
 from reelwire.sources.sql_table import SqlScoreTable
-from reelwire.sources.tables import Written, write_table
+from reelwire.sources.tables import write_table
 from reelwire.sources.text_formats import read_json, safe_name, write_json, write_report
 from tests import plain
 from tests.awkward import TITLES, zipped
@@ -36,7 +37,7 @@ def test_files_parse_like_the_csv_module(spark, awkward_dir, tmp_path, layout):
     loaded = load_file(spark, f"{tmp_path}/file", layout, str(tmp_path))
     rows, rejected = plain.parse_file(layout.file_name, lines)
     assert_same_rows(loaded.rows, rows)
-    assert (loaded.n_loaded, loaded.n_rejected) == (len(rows), len(rejected))
+    assert loaded.n_rejected == len(rejected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/{layout.table}").drop("reason"), zip(rejected))
 
 
@@ -177,7 +178,8 @@ class TestSqlTable:
         assert_same_rows(table.read(), [("a", 0.1), ("a ", 0.2)])
 
     def test_rows_that_a_retried_task_staged_twice_count_once(self, spark, table, monkeypatch):
-        monkeypatch.setattr(sql_table, "materialize_counted", lambda rows: Written(rows.union(rows), rows.count()))
+        write = DataFrameWriter.jdbc
+        monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
         table.merge(spark.createDataFrame([("a ", None), ("it's", 1 / 3)], SCORES))
         assert set(tuples(table.read())) == {("a", 0.1), ("a ", None), ("it's", 1 / 3)}
 
