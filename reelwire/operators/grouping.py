@@ -24,6 +24,15 @@ def group_count_distinct(rows: DataFrame, keys: Sequence[str], value: str, name:
     return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count_distinct(value).alias(name))
 
 
+def more_distinct_than(value: str, n: int) -> Column:
+    """An aggregate that tells whether a group has more than `n` distinct non-null values, without shuffling them.
+
+    A theta sketch keeps the 64-bit hash of every value until it is full, and never reports fewer than it holds. With
+    room for more than `n`, it is thus exact on both sides of the threshold.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, max(n.bit_length(), 4))) > n
+
+
 def filter_groups(rows: DataFrame, keys: Sequence[str], value: str, more_than: int, name: str) -> DataFrame:
     """Every row of the groups with more than `more_than` distinct values, with that number added as `name`."""
     large = group_count_distinct(rows, keys, value, name).where(F.col(name) > more_than)

@@ -49,13 +49,13 @@ class PackedRows(NamedTuple):
         return short.union(long) if self.has_long_rows else short
 
 
-def pack_rows(cells: DataFrame, n_columns: int, segment_cells: int = SEGMENT_CELLS) -> PackedRows:
+def pack_rows(cells: DataFrame, n_columns: int) -> PackedRows:
     """Store `cells`: `row`, `position` (from 0 to `n_columns - 1`) and a non-null `value`, each cell once."""
-    if n_columns <= segment_cells:
+    if n_columns <= SEGMENT_CELLS:
         cells, has_long_rows = cells.withColumn("n_segments", F.lit(1)), False
     else:
         cells = materialize(cells)
-        sizes = cells.groupBy("row").agg(F.ceil(F.count("*") / segment_cells).cast("int").alias("n_segments"))
+        sizes = cells.groupBy("row").agg(F.ceil(F.count("*") / SEGMENT_CELLS).cast("int").alias("n_segments"))
         long_rows = materialize(sizes.where("n_segments > 1"))
         cells, has_long_rows = cells.join(long_rows, "row", "left").fillna(1, ["n_segments"]), not long_rows.isEmpty()
     segment = F.when(F.col("n_segments") > 1, F.pmod(F.hash("position"), F.col("n_segments"))).otherwise(0)
@@ -66,11 +66,13 @@ def pack_rows(cells: DataFrame, n_columns: int, segment_cells: int = SEGMENT_CEL
     return PackedRows(materialize(segments), n_columns, has_long_rows)
 
 
-def pair_sums(matrix: PackedRows) -> DataFrame:
-    """For every two columns `a < b` that share a row: `dot`, the sum of their products, and `n_shared`."""
-    partial_sums = _pieces(matrix).mapInArrow(
-        partial(_sum_pieces, n_columns=matrix.n_columns), "a INT, b INT, dot DOUBLE, n_shared BIGINT"
-    )
+def pair_sums(matrix: PackedRows, min_product: float | None = None) -> DataFrame:
+    """For every two columns `a < b` that share a row: `dot`, the sum of their products, and `n_shared`.
+
+    With `min_product`, smaller products are left out before they leave their task.
+    """
+    add_up = partial(_sum_pieces, n_columns=matrix.n_columns, min_product=min_product)
+    partial_sums = _pieces(matrix).mapInArrow(add_up, "a INT, b INT, dot DOUBLE, n_shared BIGINT")
     return partial_sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared"))
 
 
@@ -84,13 +86,18 @@ def _pieces(matrix: PackedRows) -> DataFrame:
     upper = copies.where("segment > other").selectExpr(
         "row", "other AS segment", "segment AS other", "positions AS more_positions", "values AS more_values"
     )
-    # The shuffle of this join is what spreads the pieces, so it must not become a broadcast.
-    paired = lower.join(upper.hint("merge"), ["row", "segment", "other"])
+    # A piece is much work for its few bytes, so Spark must not merge these partitions by size.
+    n_tasks = int(alone.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = lower.join(upper, ["row", "segment", "other"]).repartition(n_tasks)
     return alone.union(paired.selectExpr("positions || more_positions", "values || more_values", "size(positions)"))
 
 
-def _sum_pieces(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+def _sum_pieces(
+    batches: Iterator[pa.RecordBatch], n_columns: int, min_product: float | None
+) -> Iterator[pa.RecordBatch]:
     chunks = (chunk for batch in batches for chunk in _products(batch, n_columns))
+    if min_product is not None:
+        chunks = ((pairs[products >= min_product], products[products >= min_product]) for pairs, products in chunks)
     sums = _add_in_slots(chunks, n_columns) if n_columns <= DENSE_COLUMNS else _add_by_sorting(chunks)
     for pairs, dots, counts in sums:
         a, b = np.divmod(pairs, n_columns)

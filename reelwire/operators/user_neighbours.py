@@ -42,7 +42,10 @@ def nearest_users(matrix: RatingMatrix, k: int, sorts: int = SORTS, stretch_user
     schema = ", ".join([users.schema.toDDL(), *(f"{name} BIGINT" for name in ("sort_no", *hashes))])
     order = ["sort_no", *hashes, F.xxhash64("sort_no", "row")]
     signed = users.mapInArrow(partial(_sign, sorts=sorts), schema)
-    in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*hashes)
+    # A cut between partitions also cuts a stretch, so each partition gets at least several of them.
+    most_tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, matrix.n_users * sorts // (8 * stretch_users) + 1)
+    in_order = signed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop(*hashes)
     search = partial(_search, k=k, length=stretch_users)
     candidates = in_order.mapInArrow(search, "user_id BIGINT, neighbour_id BIGINT, correlation DOUBLE")
     # A user has at most `sorts * k` candidates, so one shuffle by user serves both steps.

@@ -10,6 +10,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ from reelwire.sources.tables import write_table
 
 _folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str] = ContextVar("scratch_scope", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +41,19 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _folders:
-            _folders[application] = filesystem.make_temporary_folder(spark, shared_folder(spark), "reelwire")
-    return f"{_folders[application]}/{label}-{uuid.uuid4().hex}"
+            _folders[application] = filesystem.make_application_folder(spark, shared_folder(spark), "reelwire")
+    return f"{_scope.get() or _folders[application]}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that those of a long stream do not pile up."""
+    with filesystem.temporary_folder(spark, shared_folder(spark), "reelwire") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwire.scratch import materialize
-from reelwire.session import run_together
 from reelwire.sources import filesystem
 from reelwire.sources.delimited import LAYOUTS
 from reelwire.sources.tables import quarantine, write_table
@@ -56,13 +55,12 @@ def unzip(archives: DataFrame, key: str, output_dir: str) -> DataFrame:
     names such as `../x` are harmless. Returns `key`, `member_pos`, `member`, `size_bytes` and `member_bytes`.
     """
     schema = "member_pos INT, member STRING, size_bytes BIGINT, member_bytes BINARY"
-    expanded = materialize(_expand(archives.select(key, "zip_bytes"), _members, schema))
-    unreadable = expanded.where("problem IS NOT NULL").select(key, "problem")
-    members, _ = run_together(
-        archives.sparkSession,
-        lambda: write_table(expanded.where("problem IS NULL").drop("problem"), f"{output_dir}/members"),
-        lambda: quarantine(unreadable, f"{output_dir}/quarantine/archives", "unreadable archives"),
-    )
+    archives = archives.select(key, "zip_bytes")
+    expanded = _expand(archives, _members, schema)
+    members = write_table(expanded.where("problem IS NULL").drop("problem"), f"{output_dir}/members")
+    # Opening the few archives without members again is cheaper than storing all members twice.
+    unreadable = _expand(archives.join(members, key, "left_anti"), _members, schema).select(key, "problem")
+    quarantine(unreadable, f"{output_dir}/quarantine/archives", "unreadable archives")
     return members
 
 
@@ -140,7 +138,7 @@ def _expand_one(zip_bytes: bytes | None, read: _Reader) -> Iterator[tuple[dict,
     # Checking first costs a second decompression, but no archive has to fit into memory in its expanded form.
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
-        for entry in _files(archive):
+        for entry in archive.infolist():
             with archive.open(entry) as member:
                 while member.read(PIECE_BYTES):
                     pass

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +75,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder inside `parent`. That folder alone is removed when the application exits."""
+    system, location = _new_folder(spark, parent, prefix)
+    system.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a new folder inside `parent`. That folder alone is removed when the block ends."""
+    system, location = _new_folder(spark, parent, prefix)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str, prefix: str):
     system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return system, system.makeQualified(location)

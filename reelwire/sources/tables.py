@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the schema of the table `name`. A missing path is an error."""
-    filesystem.require(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_as(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:
+    """Read one or more Parquet files or folders as the table `name`. A missing path is an error."""
+    paths = [paths] if isinstance(paths, str) else paths
+    filesystem.require(spark, *paths)
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

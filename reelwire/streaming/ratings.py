@@ -16,7 +16,7 @@ from reelwire.operators.correlation import correlate_sums, target_sums
 from reelwire.plans.ratings.audience import SEGMENT, genre_counts, most_rated_genre
 from reelwire.plans.ratings.facts import film_genres, per_known_user, starred
 from reelwire.plans.ratings.matrix import title_key, with_title_keys, with_titles
-from reelwire.plans.ratings.rankings import SUPPORT, TOP_FILMS, rank_films
+from reelwire.plans.ratings.rankings import SUPPORT, TOP_FILMS, rank_films, with_support
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET, LIST_LENGTH, closest_to_target, similarity_report_name
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
@@ -48,7 +48,7 @@ def stream_top_rated_movies(
 
     def publish(changed: DataFrame, _: int) -> None:
         stats.merge(changed)
-        report.replace(rank_films(stats.read(), movies, support, k))
+        report.replace(rank_films(with_support(stats.read(), support), movies, k))
 
     for_each_batch(films, f"{folder}/checkpoint", publish)
     return report.read()

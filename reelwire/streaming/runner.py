@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelwire.scratch import scratch_scope
 from reelwire.sources import filesystem
 from reelwire.sources.keyed_table import KeyedTable
 from reelwire.sources.tables import SCHEMAS, read_table, spread, table_path
@@ -42,7 +43,12 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def for_each_batch(rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each new batch and its id to `handle`. Of an aggregation, a batch holds the groups that changed."""
-    catch_up(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(batch, batch_id)
+
+    catch_up(rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), checkpoint)
 
 
 def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwire.operators.components import connected_components
+from reelwire.operators.correlation import pack_matrix
+from reelwire.operators.correlation_tiles import nearest_titles, pearson_matrix
 from reelwire.operators.eigen import leading_eigenvectors
-from reelwire.operators.grouping import last_per_key
+from reelwire.operators.grouping import last_per_key, more_distinct_than
 from reelwire.operators.pair_sums import DENSE_COLUMNS, pack_rows, pair_sums
 from reelwire.operators.phrases import find_phrases
 from reelwire.operators.ranking import top_k
 from reelwire.operators.sequences import collapse_runs, number_rows, with_positions, with_previous
+from reelwire.operators.threshold_pairs import co_rated_pairs
 from tests import plain
 from tests.support import assert_same_rows, tuples
 
@@ -77,12 +80,13 @@ def test_top_k_can_skip_the_leaders(spark):
 
 
 @pytest.mark.parametrize(("n_columns", "segment_cells"), [(200, 200), (200, 30), (DENSE_COLUMNS + 1, 30)])
-def test_pair_sums_equal_the_matrix_product(spark, n_columns, segment_cells):
+def test_pair_sums_equal_the_matrix_product(spark, monkeypatch, n_columns, segment_cells):
+    monkeypatch.setattr("reelwire.operators.pair_sums.SEGMENT_CELLS", segment_cells)
     rng = np.random.default_rng(3)
     filled = rng.random((40, 200)) < np.array([1, 0.5, *[0.05] * 38])[:, None]
     values = rng.integers(-1, 6, filled.shape) * filled
     cells = [(int(row), int(column), float(values[row, column])) for row, column in zip(*np.nonzero(filled))]
-    packed = pack_rows(spark.createDataFrame(cells, "row INT, position INT, value DOUBLE"), n_columns, segment_cells)
+    packed = pack_rows(spark.createDataFrame(cells, "row INT, position INT, value DOUBLE"), n_columns)
 
     dots, shared = values.T @ values, filled.T.astype(int) @ filled
     expected = [(int(a), int(b), float(dots[a, b]), int(shared[a, b])) for a, b in zip(*np.nonzero(np.triu(shared, 1)))]
@@ -92,6 +96,51 @@ def test_pair_sums_equal_the_matrix_product(spark, n_columns, segment_cells):
     assert packed.segments.agg(F.max(F.size("positions"))).first()[0] <= 1.5 * segment_cells
 
 
+def packed(spark, values: np.ndarray):
+    cells = [(int(user), int(title), float(values[user, title])) for user, title in zip(*np.nonzero(values))]
+    catalog = spark.range(values.shape[1]).selectExpr("int(id) AS position", "format_string('%04d', id) AS title")
+    rows = spark.createDataFrame(cells, "user_id INT, position INT, value DOUBLE")
+    return pack_matrix(rows, catalog, values.shape[1])
+
+
+def dense_pairs(values: np.ndarray) -> list[tuple]:
+    titles, correlation = plain.column_correlations(range(values.shape[1]), values[values.any(axis=1)])
+    shared = (values != 0).T.astype(int) @ (values != 0)
+    return [
+        (f"{titles[a]:04d}", f"{titles[b]:04d}", float(correlation[a, b]), int(shared[titles[a], titles[b]]))
+        for a, b in zip(*np.triu_indices(len(titles), 1))
+    ]
+
+
+@pytest.mark.parametrize("lowest_rating", [1, -5])
+def test_pruning_heavy_users_loses_no_strong_pair(spark, monkeypatch, lowest_rating):
+    monkeypatch.setattr("reelwire.operators.pair_sums.SEGMENT_CELLS", 30)
+    rng = np.random.default_rng(6)
+    filled = rng.random((300, 150)) < np.array([1, 0.5, 0.4, *[0.02] * 297])[:, None]
+    values = rng.integers(lowest_rating, 6, filled.shape) * filled
+    expected = [(a, b, r) for a, b, r, n_shared in dense_pairs(values) if n_shared and r >= 0.2]
+    assert_same_rows(co_rated_pairs(packed(spark, values), 0.2), expected)
+
+
+def test_tiles_cope_with_whole_blocks_of_unrated_titles(spark):
+    rng, values = np.random.default_rng(7), np.zeros((30, 1100))
+    values[:, [*range(300, 310), *range(1020, 1030)]] = rng.integers(1, 6, (30, 20)) * (rng.random((30, 20)) < 0.2)
+    matrix, pairs = packed(spark, values), dense_pairs(values)
+    assert_same_rows(pearson_matrix(matrix), pairs)
+
+    ranked = sorted((x, -round(r, 9), y, r) for a, b, r, _ in pairs for x, y in ((a, b), (b, a)))
+    expected = [(x, place, y, r) for rows in by_key(ranked) for place, (x, _, y, r) in enumerate(rows[:12], 1)]
+    assert_same_rows(nearest_titles(matrix, 12), expected)
+
+
+@pytest.mark.parametrize("threshold", [0, 35, 63, 64])
+def test_support_test_is_exact_around_the_threshold(spark, threshold):
+    sizes = spark.range(200, numPartitions=2).selectExpr("id AS size", "explode_outer(sequence(0, id)) AS user")
+    votes = sizes.selectExpr("size", "explode(array_repeat(nullif(user, 0), 3)) AS user").repartition(5)
+    verdicts = votes.groupBy("size").agg(more_distinct_than("user", threshold))
+    assert_same_rows(verdicts, [(size, size > threshold) for size in range(200)])
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     rng = random.Random(4)
     chain = rng.sample(range(1500), 1500)
