@@ -18,8 +18,8 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int,
 
 def top_k(rows: DataFrame, order: Order, k: int, skip: int = 0) -> DataFrame:
     """The `k` rows that follow the first `skip`, in order, with their `place` in the whole ranking."""
-    head = rows.orderBy(*order).limit(skip + k)
-    # The limit leaves a single partition, which is numbered where it is.
+    head = rows.orderBy(*order).limit(skip + k).coalesce(1)
+    # These few rows are a single partition, which is numbered where it is.
     place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
     return head.withColumn("place", place).where(F.col("place") > skip)
 

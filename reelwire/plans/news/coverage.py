@@ -19,9 +19,8 @@ QUANTILE_ACCURACY = 1000
 
 
 def daily_titles(articles: DataFrame) -> DataFrame:
-    """The distinct `ticker`, `news_date` and `title` of the titled articles."""
-    titled = articles.where("title IS NOT NULL")
-    return titled.selectExpr("ticker", "date(collected_at) AS news_date", "title").distinct()
+    """The `ticker`, `news_date` and `title` of each titled article."""
+    return articles.where("title IS NOT NULL").selectExpr("ticker", "date(collected_at) AS news_date", "title")
 
 
 def ticker_titles(articles: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def with_stored_score(titles: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def sentiment_trend(articles: DataFrame, scores: DataFrame, days: int = TREND_DAYS) -> DataFrame:
-    daily = with_stored_score(daily_titles(articles), scores).groupBy("ticker", "news_date").agg(
+    daily = with_stored_score(daily_titles(articles).distinct(), scores).groupBy("ticker", "news_date").agg(
         F.count("*").alias("n_titles"), F.count("score").alias("n_scored"), F.sum("score").alias("total")
     )
     # The window runs over one row per day, however much is written about a company.

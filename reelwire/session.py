@@ -24,6 +24,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same stages again and again; this keeps their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

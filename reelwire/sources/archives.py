@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,10 +40,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in or below `folder`: its path as `archive`, and its `zip_bytes`."""
     filesystem.require(spark, folder)
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    without_scheme = partial(F.regexp_replace, pattern="^[^/]*/+", replacement="/")
-    archives = files.select(without_scheme("_metadata.file_path").alias("archive"), F.col("content").alias("zip_bytes"))
+    archives = files.select(_readable_path("_metadata.file_path").alias("archive"), F.col("content").alias("zip_bytes"))
     # The scan passes over files without any bytes, but those are failed downloads and must be reported.
-    listed = filesystem.listed_files(files).select(without_scheme("path").alias("archive"))
+    listed = filesystem.listed_files(files).select(_readable_path("path").alias("archive"))
     empty = materialize(listed.join(archives, "archive", "left_anti"))
     return archives.unionByName(empty, allowMissingColumns=True)
 
@@ -115,6 +114,10 @@ def open_deliveries(archives: DataFrame, key: str, known: DataFrame | None = Non
     return Deliveries(digests, materialize(pieces))
 
 
+def _readable_path(uri: str) -> Column:
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*/+", "/"), F.lit("+"), F.lit("%2B")))
+
+
 def _expand(archives: DataFrame, read: _Reader, columns: str) -> DataFrame:
     kept = archives.drop("zip_bytes").schema
     schema = StructType([*kept, *StructType.fromDDL(f"{columns}, problem STRING")])

@@ -21,7 +21,14 @@ from reelwire.plans.news.scores import (
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, stream_pages, stream_table
+from reelwire.streaming.runner import (
+    FILES_PER_BATCH,
+    catch_up,
+    first_arrivals,
+    for_each_batch,
+    stream_pages,
+    stream_table,
+)
 
 MATCH_SECONDS = 3600
 
@@ -101,7 +108,7 @@ def stream_ticker_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each company's daily number of titles and their stored scores current as articles arrive."""
-    titles = daily_titles(stream_table(spark, data_dir, "articles", files_per_batch))
+    titles = first_arrivals(daily_titles(stream_table(spark, data_dir, "articles", files_per_batch)))
     figures = with_stored_score(titles, read_starting_scores(spark, data_dir)).groupBy("ticker", "news_date").agg(
         F.count("*").alias("n_titles"),
         F.count("score").alias("n_scored"),

@@ -22,7 +22,7 @@ from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable
 from reelwire.sources.tables import RatingTables, quarantine, read_table
-from reelwire.streaming.runner import FILES_PER_BATCH, add_to_totals, for_each_batch, stream_table
+from reelwire.streaming.runner import FILES_PER_BATCH, add_to_totals, first_arrivals, for_each_batch, stream_table
 
 
 def stream_top_rated_movies(
@@ -42,7 +42,7 @@ def stream_top_rated_movies(
 
     # Who rated what is state with one key per user and film, so a hot film's raters lie in all partitions.
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch)
-    new_raters = ratings.select("item_id", "user_id").distinct()
+    new_raters = first_arrivals(ratings.select("item_id", "user_id"))
     events = ratings.select("item_id", "rating").unionByName(new_raters, allowMissingColumns=True)
     films = events.groupBy("item_id").agg(F.avg("rating").alias("avg_rating"), F.count("user_id").alias("n_raters"))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,6 +33,19 @@ def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spread(stream_table(spark, data_dir, name, files_per_batch), like=read_table(spark, data_dir, name))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
+
+    A stream's own `distinct` sends every copy of a row to the same task, so copies are thinned out before it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input that `checkpoint` has not seen, and return."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -75,6 +75,11 @@ def test_last_row_wins_even_with_null_values(spark):
     assert_same_rows(last_per_key(rows, ["key"], ["time"]), [("a", 2, None), ("b", None, 3)])
 
 
+def test_top_k_of_fewer_rows_than_k(spark):
+    few = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count().select("key")
+    assert tuples(top_k(few, ["key"], k=200)) == [(key, key + 1) for key in range(5)]
+
+
 def test_top_k_can_skip_the_leaders(spark):
     assert tuples(top_k(spark.range(100), [F.desc("id")], k=2, skip=1)) == [(98, 2), (97, 3)]
 
