@@ -126,9 +126,12 @@ def user_title_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def user_title_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the rating matrix with one named column per title, for tools that expect a plain table."""
+    """The rating matrix with one named column per title, for tools that expect a plain table.
+
+    It is nearly all zeros and slow to write, so it is only written if there is an `output_dir` to keep it in.
+    """
     wide = wide_matrix(sparse_matrix(read_rating_tables(spark, data_dir)))
-    return write_table(wide, f"{output_folder(spark, output_dir)}/user_title_matrix_wide")
+    return write_table(wide, f"{output_dir}/user_title_matrix_wide") if output_dir else wide
 
 
 def title_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
