@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwire.functions.scoring import Scorer, placeholder_score, word_list_scorer
 from reelwire.functions.text import body_text
-from reelwire.operators.grouping import last_per_key
+from reelwire.operators.grouping import group_count_distinct, last_per_key
 from reelwire.operators.sequences import collapse_runs
 from reelwire.plans.news.articles import distinct_articles
 from reelwire.scratch import materialize, output_folder
@@ -69,19 +69,22 @@ def open_score_table(spark: SparkSession, data_dir: str, output_dir: str) -> Key
     return table
 
 
+def last_articles(articles: DataFrame) -> DataFrame:
+    """The collected article that wins each title."""
+    return last_per_title(articles.select("title", *ARTICLE_ORDER, "body"), ARTICLE_ORDER)
+
+
 def score_titles(articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Score the last collected article of each title. Articles that would be overwritten are never scored."""
-    titled = articles.where("title IS NOT NULL")
-    winners = last_per_title(titled.select("title", *ARTICLE_ORDER, "body"), ARTICLE_ORDER)
-    counts = titled.groupBy("title").agg(F.count_distinct("article_id").alias("n_articles"))
-    scored = with_score(with_content(winners), scorer).join(counts, "title", "left")
+    counts = group_count_distinct(articles, ["title"], "article_id", "n_articles")
+    scored = with_score(with_content(last_articles(articles)), scorer).join(counts, "title")
     return scored.select("title", "article_id", "n_articles", "content", "score")
 
 
 def backfill(table: KeyedTable, articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Score the titles that lack a score, merge them, and return the table with each title's outcome."""
-    unscored = articles.join(table.read().where("score IS NOT NULL"), "title", "left_anti")
-    scores = materialize(score_titles(unscored, scorer).select("title", "score", "article_id"))
+    unscored = last_articles(articles).join(table.read().where("score IS NOT NULL"), "title", "left_anti")
+    scores = materialize(with_score(with_content(unscored), scorer).select("title", "score", "article_id"))
     return table.merge_with_outcomes(scores).replace("updated", "filled", ["outcome"])
 
 

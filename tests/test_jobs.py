@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwire.cli import main, named_queries
 from reelwire.plans import daily
@@ -142,9 +143,9 @@ def test_news_job_creates_its_table_and_can_be_repeated(spark, awkward_dir, empt
         assert_same_rows(again, [(row.title, row.score, outcome) for row in first.scores.collect()])
 
 
-def test_a_second_backfill_finds_nothing(spark, awkward_dir, tmp_path):
+def test_a_second_backfill_scores_nothing(spark, awkward_dir, tmp_path):
     first = tuples(scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path)))
-    second = scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path))
+    second = scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path), scorer=F.raise_error)
     assert_same_rows(second, [(title, score, "kept", None) for title, score, *_ in first])
 
 
