@@ -1,47 +1,10 @@
-"""The result links, or the title and paragraphs, of one stored page.
-
-No tree is built. One pass keeps the stack of open elements and ends them where HTML5 does, which is what decides
-where an unclosed paragraph or container stops. Unlike a browser, it neither copies misnested inline elements nor moves
-stray content out of tables.
-"""
+"""The result links, or the title and paragraphs, of one stored page. One pass finds them; no tree is built."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection
-
+from reelwire.functions.html_stack import OpenElements
 from reelwire.functions.html_tokens import Selector, attribute, decode_text, tokens
 
-# Element categories of the HTML standard.
-_VOID = frozenset("area base basefont bgsound br col embed frame hr image img input keygen link meta param source "
-                  "track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset "
-                                "figcaption figure footer form header hgroup hr li listing main menu nav ol p "
-                                "plaintext pre search section summary table ul xmp".split())
-_SCOPE = frozenset("applet caption marquee object table td th".split())
-_TABLE_PARTS = frozenset("caption colgroup tbody td tfoot th thead tr".split())
-_SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "noscript", "select"}
-
-_CELLS, _TERMS, _TABLE = frozenset({"td", "th", "caption", "colgroup"}), frozenset({"dd", "dt"}), frozenset({"table"})
-_PARAGRAPH_SCOPE, _ITEM_SCOPE = _SCOPE | {"button"}, _SPECIAL - {"address", "div", "p"}
-
-# Tag -> the open elements that it ends, and those that it cannot reach past.
-_START_ENDS = {
-    "li": ({"li"}, _ITEM_SCOPE),
-    "button": ({"button"}, _SCOPE),
-    "a": ({"a"}, _SPECIAL),
-    **dict.fromkeys(_TERMS, (_TERMS, _ITEM_SCOPE)),
-    **dict.fromkeys(_TABLE_PARTS, (_CELLS, _TABLE)),
-}
-_END_ENDS = {
-    **{name: ({name}, _SCOPE) for name in _SPECIAL},
-    **{name: ({name}, _TABLE) for name in _TABLE_PARTS | _TABLE},
-    **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPE)),
-    "p": ({"p"}, _PARAGRAPH_SCOPE),
-    "li": ({"li"}, _SCOPE | {"ol", "ul"}),
-}
-
 
 def result_hrefs(html: str, selector: Selector) -> list[str]:
     """The trimmed `href` of each matching element that has one, in document order."""
@@ -56,23 +19,16 @@ def result_hrefs(html: str, selector: Selector) -> list[str]:
 
 def article_parts(html: str, title: Selector, container: Selector) -> tuple[str | None, list[list[str]]]:
     """The text of the first `title` element, and for each `container` the texts of all paragraphs inside it."""
-    page, heading, containers = _Page(), None, []
-    title_hint, container_hint = title.hint, container.hint
+    page = _Page(title, container)
     for text, end, start, _, _, attributes, content in tokens(html):
         if text:
             page.texts.append(text)
         if end:
             page.end(end.lower())
-        elif start and page.start(name := start.lower()):
-            encoded = "&" in attributes
-            if not heading and (title_hint in attributes or encoded) and title.matches(name, attributes):
-                heading = page.track()
-            if (container_hint in attributes or encoded) and container.matches(name, attributes):
-                containers.append(page.track())
-            if content or name in _VOID or attributes[-1:] == "/":
-                page.fill(name, content)
-    body = [[page.text(p) for p in page.paragraphs[box.first_paragraph : box.end_paragraph]] for box in containers]
-    return heading and page.text(heading), body
+        elif start:
+            page.start(start.lower(), attributes, content)
+    paragraphs = (page.paragraphs[box.first_paragraph : box.end_paragraph] for box in page.containers)
+    return page.heading and page.text(page.heading), [list(map(page.text, spans)) for spans in paragraphs]
 
 
 class _Span:
@@ -83,12 +39,15 @@ class _Span:
         self.end_text = self.end_paragraph = None
 
 
-class _Page:
-    def __init__(self):
+class _Page(OpenElements):
+    def __init__(self, title: Selector, container: Selector):
+        super().__init__()
         self.texts: list[str] = []
+        self.heading: _Span | None = None
+        self.containers: list[_Span] = []
         self.paragraphs: list[_Span] = []
-        self._open: list[str] = [""]
-        self._n_open: dict[str, int] = defaultdict(int)
+        self._title, self._title_hint = title, title.hint
+        self._container, self._container_hint = container, container.hint
         self._spans_by_depth: dict[int, _Span] = {}
 
     def text(self, span: _Span) -> str:
@@ -96,60 +55,24 @@ class _Page:
         text = "".join(pieces)
         return ("".join(map(decode_text, pieces)) if "&" in text else text).replace("\0", "")
 
-    def start(self, name: str) -> bool:
-        """Open an element, after ending those that it cannot be inside. False if the tag is out of place."""
-        if name in _START_ENDS:
-            if name in _TABLE_PARTS and not self._n_open["table"]:
-                return False
-            self._close(*_START_ENDS[name])
-        if self._n_open["p"] and name in _BLOCKS:
-            self._close(*_END_ENDS["p"])
-        if name in _HEADINGS and self._open[-1] in _HEADINGS:
-            self._pop()
-        self._open.append(name)
-        self._n_open[name] += 1
+    def opened(self, name: str, attributes: str, content: str) -> None:
         if name == "p":
             self.paragraphs.append(_Span(len(self.texts), len(self.paragraphs) + 1))
-            self._spans_by_depth[len(self._open)] = self.paragraphs[-1]
-        return True
-
-    def track(self) -> _Span:
-        """The span of the element that was just opened."""
-        return self._spans_by_depth.setdefault(len(self._open), _Span(len(self.texts), len(self.paragraphs)))
-
-    def fill(self, name: str, content: str) -> None:
-        """Finish a void, self-closing or raw element that was just opened."""
+            self._spans_by_depth[len(self.names)] = self.paragraphs[-1]
+        encoded = "&" in attributes
+        if not self.heading and (self._title_hint in attributes or encoded) and self._title.matches(name, attributes):
+            self.heading = self._track()
+        if (self._container_hint in attributes or encoded) and self._container.matches(name, attributes):
+            self.containers.append(self._track())
         if name == "br":
             self.texts.append(" ")
-        elif name not in ("script", "style"):
+        elif content and name not in ("script", "style"):
             self.texts.append(content if name in ("title", "textarea") else content.replace("&", "&amp;"))
-        if name in _VOID or (not content and (self._n_open["svg"] or self._n_open["math"])):
-            self._pop()
-
-    def end(self, name: str) -> None:
-        if name in ("body", "html"):
-            return
-        if self._open[-1] == name:
-            self._pop()
-        elif name == "br":
-            self.texts.append(" ")
-        elif not self._close(*_END_ENDS.get(name, ((name,), _SPECIAL))) and name == "p":
-            self.start("p")
-            self._pop()
 
-    def _close(self, names: Collection[str], barriers: Collection[str]) -> bool:
-        """End the innermost open element of `names` and everything inside it, unless a barrier comes first."""
-        if any(map(self._n_open.get, names)):
-            for depth, name in enumerate(reversed(self._open), 1):
-                if name in names:
-                    for _ in range(depth):
-                        self._pop()
-                    return True
-                if name in barriers:
-                    break
-        return False
-
-    def _pop(self) -> None:
-        if span := self._spans_by_depth.pop(len(self._open), None):
+    def closed(self, name: str) -> None:
+        if span := self._spans_by_depth.pop(len(self.names), None):
             span.end_text, span.end_paragraph = len(self.texts), len(self.paragraphs)
-        self._n_open[self._open.pop()] -= 1
+
+    def _track(self) -> _Span:
+        """The span of the element that was just opened."""
+        return self._spans_by_depth.setdefault(len(self.names), _Span(len(self.texts), len(self.paragraphs)))
