@@ -59,11 +59,12 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.zeros(len(nodes), np.int64)
         ranks[index] = np.concatenate([batch[side] for side in ("rank_a", "rank_b") for batch in held])
         by_rank = np.argsort(ranks)
-        leaders = by_rank[_least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))]
+        leaders = by_rank[least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1 of a graph that one task holds, the least node that each is connected to."""
     least = np.arange(n_nodes)
     while np.any(least[a] != least[b]):
         np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))

@@ -7,10 +7,11 @@ Each application works in a folder of its own, which is removed when the applica
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,15 +26,14 @@ _scope: ContextVar[str] = ContextVar("scratch_scope", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. Only a session that is a single process may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwire-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
@@ -64,3 +64,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return the stored copy. Counting that copy reads only Parquet footers."""
     return write_table(rows, scratch_path(rows.sparkSession))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `compute` returns, and remove the intermediate tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_table(compute(), path)

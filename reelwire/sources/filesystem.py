@@ -75,6 +75,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to `folder` the suffix of their real format."""
+    system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for entry in system.globStatus(pattern):
+        source = entry.getPath()
+        _, target = _locate(spark, source.toString().removesuffix(old) + new)
+        if not system.rename(source, target):
+            raise OSError(f"Could not create {target.toString()}")
+
+
 def make_application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder inside `parent`. That folder alone is removed when the application exits."""
     system, location = _new_folder(spark, parent, prefix)

@@ -27,6 +27,7 @@ SCHEMAS = {
     "body ARRAY<ARRAY<STRING>>, tone_label INT",
     "sentiment_scores": "title STRING, score DOUBLE",
     "score_updates": "update_id BIGINT, batch_id BIGINT, scored_at TIMESTAMP_NTZ, title STRING, score DOUBLE",
+    "page_verdicts": "verdict_id BIGINT, page_id BIGINT, tone_label INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
