@@ -22,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.llm.blocks import count_between, in_blocks, offsets_of, sum_between, text_of, with_block_columns
+from reelwire.llm.blocks import (
+    count_between,
+    in_blocks,
+    offsets_of,
+    sum_between,
+    text_of,
+    unused_name,
+    with_block_columns,
+)
 from reelwire.llm.tokens import joined_bytes, sliding_integers, translated
 
 UNDETERMINED = "und"
@@ -70,6 +78,21 @@ class LanguageModel:
         if_set, if_unset = np.logaddexp(0, -2 * margins), np.logaddexp(0, 2 * margins)
         return if_set @ (self.trust * (self.code > 0)).T + if_unset @ (self.trust * (self.code < 0)).T
 
+    def predict(self, texts: pa.Array, min_lead: float) -> dict:
+        """The columns of `identify_language` for a block. The longer a text, the more a lower loss counts."""
+        # Two spare columns of zeros stand for `und`, and for the runner-up of a model with a single language.
+        shares = np.zeros((len(texts), len(self.languages) + 2))
+        is_judged = _has_letter(texts) & bool(self.languages)
+        if self.languages:
+            margins, n_positions = self.classifiers.margins(texts)
+            losses = self.losses(margins)
+            odds = np.exp((losses.min(axis=1, keepdims=True) - losses) * np.sqrt(n_positions)[:, None])
+            shares[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * is_judged[:, None]
+        second, first = np.sort(shares, axis=1)[:, -2:].T
+        winners = np.where(is_judged, shares.argmax(axis=1), len(self.languages))
+        names = pa.array([*self.languages, UNDETERMINED]).take(winners)
+        return {"lang_pred": names, "score": first, "ambiguous": is_judged & (first - second < min_lead)}
+
 
 def fit_languages(
     docs: DataFrame, hash_bits: int = HASH_BITS, label_column: str = "lang", text_column: str = "text"
@@ -88,25 +111,24 @@ def identify_language(
 ) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and `ambiguous`: whether the runner-up is within `min_lead` of it.
 
-    Only the text is looked at. One that is null or has no letter is `und`, with score 0, and not ambiguous. A model
-    that saw no labels calls every other text `und` and ambiguous. A tie goes to the language that sorts first.
-    Repeated rows get the same answer. Input columns with the names of the new ones are replaced.
+    Only the text is looked at. One that is null or has no letter is `und`, with score 0, and not ambiguous; so is
+    every text if the model saw no labels. A tie goes to the language that sorts first. Repeated rows get the same
+    answer. Input columns with the names of the new ones are replaced.
     """
-    names = pa.array([*model.languages, UNDETERMINED])
+    schema = "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"
+    return with_block_columns(docs, lambda texts: model.predict(texts, min_lead), schema, text_of(text_column))
 
-    def predict(texts: pa.Array) -> dict:
-        # Two spare columns of zeros stand for `und`, and for the runner-up of a model with a single language.
-        shares, has_letter = np.zeros((len(texts), len(names) + 1)), _has_letter(texts)
-        if model.languages:
-            margins, n_positions = model.classifiers.margins(texts)
-            losses = model.losses(margins)
-            odds = np.exp((losses.min(axis=1, keepdims=True) - losses) * np.sqrt(n_positions)[:, None])
-            shares[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * has_letter[:, None]
-        second, first = np.sort(shares, axis=1)[:, -2:].T
-        winners = np.where(has_letter, shares.argmax(axis=1), len(model.languages))
-        return {"lang_pred": names.take(winners), "score": first, "ambiguous": has_letter & (first - second < min_lead)}
 
-    return with_block_columns(docs, predict, "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN", text_of(text_column))
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD, text_column: str = "text"
+) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text has a letter and is not ambiguous."""
+    flag = unused_name(docs, "identified")
+
+    def judge(texts: pa.Array) -> dict:
+        return {flag: _has_letter(texts) & ~model.predict(texts, min_lead)["ambiguous"]}
+
+    return with_block_columns(docs, judge, f"{flag} BOOLEAN", text_of(text_column)).where(flag).drop(flag)
 
 
 def codewords(n_languages: int) -> np.ndarray:

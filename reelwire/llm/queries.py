@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from reelwire.llm import merge_dropout, quality_ledger
 from reelwire.llm.decontamination import find_contamination
+from reelwire.llm.jaccard_join import similarity_classes
 from reelwire.llm.language_id import fit_languages, identify_language
+from reelwire.llm.licence_scan import build_index, scan_licences
+from reelwire.llm.licence_texts import FAMILY_PHRASES
+from reelwire.llm.pseudo_likelihood import fit_masked_model, score_documents
 from reelwire.llm.secret_scan import SHAPES, find_secrets
+from reelwire.llm.site_templates import extract_text, learn_templates
+from reelwire.llm.warc import read_warc, write_warc
+from reelwire.scratch import output_folder
 from reelwire.sources.tables import table_path
 
 
@@ -21,6 +28,33 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extract_text(pages, learn_templates(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_chars")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels and its best match. The `base` columns cover the phrases that name a family."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("licences", lambda match: match.label.isin([family.label for family in FAMILY_PHRASES]))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches.label)), ",")
+
+    return scan_licences(docs, build_index(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.word).alias("first_word"),
+        F.array_max(base.word).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("licences")).alias("labels"),
+        F.nvl(F.array_max("licences.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids under merge dropout, and whether they decode to its text."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -41,6 +75,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model trained on all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, fit_masked_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, whether it fails the minimal policy, and whether the standard one keeps it."""
     ledger = quality_ledger.write_ledger(read_corpus_table(spark, data_dir, "documents"))
@@ -65,6 +105,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, and list what the archives hold when they are read back."""
+    folder = f"{output_folder(spark, output_dir)}/warc"
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "status"
+    return read_warc(spark, folder).select(*columns)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets: counts and a digest of those with a known shape, and the list of all spans."""
 
@@ -81,3 +129,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents that it is similar to."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
