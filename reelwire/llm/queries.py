@@ -109,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the pages as WARC archives, and list what the archives hold when they are read back."""
     folder = f"{output_folder(spark, output_dir)}/warc"
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
-    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "status"
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
     return read_warc(spark, folder).select(*columns)
 
 

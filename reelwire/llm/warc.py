@@ -195,11 +195,11 @@ def _segments(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
 
 
 def _reassembled(segments: Iterator[tuple]) -> Iterator[tuple]:
-    for _, own in groupby(segments, itemgetter(0)):
+    for origin, own in groupby(segments, itemgetter(0)):
         blocks, first, problem, total, n_copies = {}, None, None, None, 0
         for _, place, file, pairs, own_problem, block in own:
             fields = dict(pairs)
-            first, problem = first or (file, fields), problem or own_problem
+            first, problem = first or (file, fields | {"warc-record-id": origin}), problem or own_problem
             if blocks.setdefault(place, block) != block:
                 problem = problem or "conflicting_segments"
             total = number(fields, "warc-segment-total-length")
