@@ -22,6 +22,7 @@ from reelwire.plans.ratings.similarity import DEFAULT_TARGET, LIST_LENGTH
 from reelwire.session import build_session
 from reelwire.sources import archives
 from reelwire.sources.delimited import LAYOUTS, RejectedLinesError, load_file
+from reelwire.sources.sql_table import SqlScoreTable
 from reelwire.sources.tables import write_table
 
 log = logging.getLogger("reelwire")
@@ -75,11 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ratings = command("ratings", _ratings, "load the export files and write the reports", "input_dir", "output_dir")
     ratings.add_argument("--zipped", action="store_true", help="the input folder holds zip archives")
-    ratings.add_argument("--title", default=DEFAULT_TARGET, help="the title to find similar ones for")
-    ratings.add_argument("--length", type=int, default=LIST_LENGTH, help="number of similar titles")
 
     daily = command("daily", _daily, "run the news job, then the ratings job", "data_dir", "export_dir", "output_dir")
-    daily.add_argument("--title", default=DEFAULT_TARGET, help="the title to find similar ones for")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
 
     load = command("load", _load, "load one export file into a typed table", "path", "output_dir")
@@ -92,8 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command("run", _query, "run one query over a folder of tables", "name", "data_dir")
     query.add_argument("output_dir", nargs="?", help="where outputs and state are kept; by default they are discarded")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
-    query.add_argument("--profiles", type=Path, help="a JSON list of site profiles to use instead of the built-in ones")
-    query.add_argument("--model", help="a saved sentiment model to score with instead of the placeholder")
+
+    for sub in (ratings, daily):
+        sub.add_argument("--title", default=DEFAULT_TARGET, help="the title to find similar ones for")
+        sub.add_argument("--length", type=int, default=LIST_LENGTH, help="number of similar titles")
+    for sub in (daily, query):
+        sub.add_argument("--profiles", type=Path, help="a JSON list of site profiles to replace the built-in ones")
+        sub.add_argument("--model", help="a saved sentiment model to score with instead of the placeholder")
+        sub.add_argument("--database", type=Path, help="a JSON file with the url, name and properties of a score table")
     return parser
 
 
@@ -104,7 +108,19 @@ def _ratings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folders = options.data_dir, options.export_dir, options.output_dir
-    return run_daily(spark, *folders, target=options.title, retry_delay=options.retry_delay)
+    settings = {"target": options.title, "k": options.length, "retry_delay": options.retry_delay}
+    return run_daily(spark, *folders, **settings, **_news_settings(spark, options)).row_counts()
+
+
+def _news_settings(spark: SparkSession, options: argparse.Namespace) -> dict:
+    given = {}
+    if options.profiles:
+        given["profiles"] = [SiteProfile(**profile) for profile in json.loads(options.profiles.read_text())]
+    if options.model:
+        given["scorer"] = load_scorer(spark, options.model)
+    if options.database:
+        given["table"] = SqlScoreTable(spark, **json.loads(options.database.read_text()))
+    return given
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -123,14 +139,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries().get(options.name)
     if query is None:
         raise UsageError(f"There is no query called {options.name}; see `reelwire list`.")
-    parameters, given = inspect.signature(query).parameters, {}
+    parameters, given = inspect.signature(query).parameters, _news_settings(spark, options)
     for name, _, text in (setting.partition("=") for setting in options.set):
         is_number_or_flag = name in parameters and isinstance(parameters[name].default, int | float)
         given[name] = json.loads(text) if is_number_or_flag else text
-    if options.profiles:
-        given["profiles"] = [SiteProfile(**profile) for profile in json.loads(options.profiles.read_text())]
-    if options.model:
-        given["scorer"] = load_scorer(spark, options.model)
     if unknown := given.keys() - parameters.keys():
         raise UsageError(f"{options.name} does not take: {', '.join(sorted(unknown))}")
 

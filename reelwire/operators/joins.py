@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 BROADCAST_BYTES = 64 << 20
+# The filter of `likely_matches` has at most this many rows, of 64 bits each.
+_FILTER_WORDS = 1 << 21
 
 
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -18,3 +20,16 @@ def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     if not all(isinstance(field.dataType, NumericType | BooleanType) for field in stored.schema):
         raise TypeError(f"A row count does not bound the size of {stored.schema.simpleString()}.")
     return F.broadcast(stored) if stored.count() * 8 * (len(stored.columns) + 1) <= limit else stored
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`, and a few others, found without shuffling `rows`.
+
+    The wanted keys are hashed into a bitmap of fixed size, of which only the words with a set bit are broadcast. Ten
+    million keys let one in fourteen of the other rows pass. Shrink the rows next, and then join exactly.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_filter_word")).agg(F.bit_or(bit).alias("_filter_bits"))
+    is_set = (word == F.col("_filter_word")) & (bit.bitwiseAND(F.col("_filter_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -1,24 +1,25 @@
 """Which of many phrases occur in which texts, as literal substrings and without regard to case.
 
-A phrase list of checked size is broadcast as an Aho-Corasick automaton, which reads each text once however many
-phrases there are. A longer list is matched by an equi-join on the phrases' first characters instead. Neither way pairs
-every phrase with every text.
+The phrases are broadcast as an Aho-Corasick automaton, which reads each text once however many phrases there are. A
+list that is too long for one automaton is cut into shards, with one scan of the texts each. Both sides are always
+lower-cased by Spark, since Python may follow another version of Unicode.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.scratch import materialize
 
 # The automaton takes about 40 bytes per character.
-MAX_BROADCAST_CHARS = 1_000_000
-ANCHOR_CHARS = 12
+MAX_BROADCAST_CHARS = 4_000_000
 
 
 def find_phrases(
@@ -26,37 +27,37 @@ def find_phrases(
 ) -> DataFrame:
     """The `keys` of each row of `texts`, once with every `phrase` that its `text` contains.
 
-    The keys must tell the rows apart and must not be null. Empty phrases and null texts match nothing.
+    Empty phrases and null texts match nothing.
     """
-    phrases = phrases.select("phrase").where("phrase <> ''")
-    if (phrases.agg(F.sum(F.length("phrase"))).first()[0] or 0) <= max_broadcast_chars:
-        return _scan(texts, keys, set(phrases.toArrow()["phrase"].to_pylist()))
-    return _join(materialize(texts.select(*keys, F.lower("text").alias("text"))), keys, phrases.distinct())
+    texts = texts.select(*keys, F.lower("text").alias("text"))
+    phrases = phrases.select("phrase", F.lower("phrase").alias("needle")).where("phrase <> ''")
+    n_shards = (phrases.agg(F.sum(F.length("phrase"))).first()[0] or 0) // max_broadcast_chars + 1
+    if n_shards == 1:
+        return _scan(texts, _automaton(phrases))
 
+    texts, found = materialize(texts), []
+    for shard in range(n_shards):
+        automaton = _automaton(phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n_shards)) == shard))
+        found.append(materialize(_scan(texts, automaton)))
+        automaton.destroy()
+    return reduce(DataFrame.union, found)
 
-def _scan(texts: DataFrame, keys: Sequence[str], phrases: set[str]) -> DataFrame:
+
+def _automaton(phrases: DataFrame) -> Broadcast:
     automaton = ahocorasick.Automaton()
-    for phrase in phrases:
-        automaton.add_word(phrase.lower(), (*automaton.get(phrase.lower(), ()), phrase))
+    for phrase, needle in set(zip(*phrases.toArrow().to_pydict().values())):
+        automaton.add_word(needle, (*automaton.get(needle, ()), phrase))
     automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
+    return phrases.sparkSession.sparkContext.broadcast(automaton)
+
 
+def _scan(texts: DataFrame, automaton: Broadcast) -> DataFrame:
     def found_in(text: str | None) -> list[str]:
-        hits = shared.value.iter(text.lower()) if text and len(shared.value) else ()
+        hits = automaton.value.iter(text) if text and len(automaton.value) else ()
         return sorted({phrase for _, spellings in hits for phrase in spellings})
 
     @F.arrow_udf("array<string>")
     def found(batch: pa.Array) -> pa.Array:
         return pa.array([found_in(text) for text in batch.to_pylist()], pa.list_(pa.string()))
 
-    return texts.select(*keys, F.explode(found("text")).alias("phrase"))
-
-
-def _join(texts: DataFrame, keys: Sequence[str], phrases: DataFrame) -> DataFrame:
-    """Texts are cut into all their substrings of the anchors' lengths; a hit is then checked for the whole phrase."""
-    needles = phrases.selectExpr("phrase", "lower(phrase) AS needle", f"left(lower(phrase), {ANCHOR_CHARS}) AS anchor")
-    lengths = needles.agg(F.collect_set(F.length("anchor"))).first()[0]
-    pieces = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}})).")) for length in lengths)
-    anchors = texts.select(*keys, F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
-    candidates = anchors.join(needles, "anchor").join(texts, list(keys))
-    return candidates.where(F.contains("text", "needle")).select(*keys, "phrase")
+    return texts.withColumn("phrase", F.explode(found("text"))).drop("text")

@@ -5,17 +5,17 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.functions.text import body_text, normalize_whitespace, paragraphs, strip_tags
-from reelwire.operators.grouping import last_per_key
+from reelwire.operators.joins import likely_matches
 from reelwire.operators.pages import LINKS_PER_SEARCH, SITES, Profiles, SiteProfile, with_article, with_body
 from reelwire.operators.sequences import collapse_runs
 from reelwire.plans.news.links import first_links
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
-from reelwire.sources.tables import quarantine, read_table, spread, write_table
+from reelwire.sources.tables import quarantine, read_table, write_table
 
 
 class FollowedLinks(NamedTuple):
@@ -39,12 +39,19 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def distinct_articles(articles: DataFrame) -> DataFrame:
-    return spread(articles.dropDuplicates(["article_id"]))
+    return articles.dropDuplicates(["article_id"])
 
 
-def latest_pages(article_pages: DataFrame) -> DataFrame:
-    """The last successful fetch of each URL."""
-    return last_per_key(article_pages.where("html IS NOT NULL"), ["url"], ["fetched_at", "page_id"])
+def last_fetches(article_pages: DataFrame, *periods: Column) -> DataFrame:
+    """The `page_id` of the last successful fetch of each `url`, or of each URL and period."""
+    last = F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
+    return article_pages.where("html IS NOT NULL").groupBy("url", *periods).agg(last)
+
+
+def articles_of(article_pages: DataFrame, wanted: DataFrame, profiles: Profiles = SITES) -> DataFrame:
+    """The article of each `page_id` in `wanted`. Pages are parsed where they are read, and only their text moves."""
+    parsed = with_article(likely_matches(article_pages, wanted, "page_id"), profiles)
+    return distinct_pages(parsed).join(wanted, "page_id", "left_semi")
 
 
 def follow_links(
@@ -55,11 +62,13 @@ def follow_links(
     Parsing is the costly step, so it comes last: only the latest fetch of a linked URL is parsed, and only once
     however many searches list it.
     """
-    links = materialize(first_links(search_pages, profiles, n))
-    linked = links.select(F.col("article_url").alias("url")).distinct()
-    pages = spread(latest_pages(article_pages).join(linked, "url", "left_semi"))
-    articles = with_article(pages, profiles).selectExpr("url AS article_url", "page_id", "title", "content")
-    return FollowedLinks(links, materialize(articles))
+    links, latest = run_together(
+        search_pages.sparkSession,
+        partial(materialize, first_links(search_pages, profiles, n)),
+        partial(materialize, last_fetches(article_pages).withColumnRenamed("url", "article_url")),
+    )
+    articles = articles_of(article_pages, latest.join(links.select("article_url").distinct(), "article_url"), profiles)
+    return FollowedLinks(links, materialize(articles.selectExpr("url AS article_url", "page_id", "title", "content")))
 
 
 def page_paragraphs(article_pages: DataFrame, profiles: Profiles = SITES) -> DataFrame:
@@ -108,7 +117,7 @@ def daily_health(article_pages: DataFrame, profiles: Profiles = SITES) -> DataFr
 
 
 def read_article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "article_pages"))
+    return read_table(spark, data_dir, "article_pages")
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +130,7 @@ def extract_articles_custom_profile(
 ) -> DataFrame:
     """Extract the articles of a further site's `pages`, given nothing but its two selectors."""
     profile = SiteProfile("custom", title, container)
-    pages = spread(read_table(spark, data_dir, "pages")).withColumn("site", F.lit(profile.site))
+    pages = read_table(spark, data_dir, "pages").withColumn("site", F.lit(profile.site))
     return with_article(pages, [profile]).drop("site")
 
 
@@ -134,7 +143,7 @@ def collect_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LINKS_PER_SEARCH
 ) -> DataFrame:
     """Write the articles behind every search's first links, from all sites, as one table."""
-    folder, searches = output_folder(spark, output_dir), spread(read_table(spark, data_dir, "search_pages"))
+    folder, searches = output_folder(spark, output_dir), read_table(spark, data_dir, "search_pages")
     followed = follow_links(searches, read_table(spark, data_dir, "article_pages"), n=n)
     collected, _ = run_together(
         spark,
@@ -163,7 +172,7 @@ def clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of whole `pages` without parsing them, for sites that have no selectors."""
-    stripped = spread(read_table(spark, data_dir, "pages")).select("page_id", strip_tags("html").alias("text"))
+    stripped = read_table(spark, data_dir, "pages").select("page_id", strip_tags("html").alias("text"))
     return stripped.select(
         "page_id", F.length("text").alias("stripped_chars"), normalize_whitespace("text").alias("content")
     )

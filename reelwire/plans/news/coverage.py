@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwire.functions.text import body_text
 from reelwire.operators.pair_sums import pack_rows, pair_sums
 from reelwire.operators.sequences import with_positions
-from reelwire.plans.news.scores import ARTICLE_ORDER
+from reelwire.plans.news.scores import ARTICLE_ORDER, ScoreTable, read_scores
 from reelwire.scratch import materialize
 from reelwire.sources.tables import read_table
 
@@ -18,9 +18,9 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
 
-def daily_titles(articles: DataFrame) -> DataFrame:
+def daily_titles(articles: DataFrame, time: str = "collected_at") -> DataFrame:
     """The `ticker`, `news_date` and `title` of each titled article."""
-    return articles.where("title IS NOT NULL").selectExpr("ticker", "date(collected_at) AS news_date", "title")
+    return articles.where("title IS NOT NULL").select("ticker", F.to_date(time).alias("news_date"), "title")
 
 
 def ticker_titles(articles: DataFrame) -> DataFrame:
@@ -32,8 +32,9 @@ def with_stored_score(titles: DataFrame, scores: DataFrame) -> DataFrame:
     return titles.join(scores.where(F.col("score").between(0, 1)), "title", "left")
 
 
-def sentiment_trend(articles: DataFrame, scores: DataFrame, days: int = TREND_DAYS) -> DataFrame:
-    daily = with_stored_score(daily_titles(articles).distinct(), scores).groupBy("ticker", "news_date").agg(
+def sentiment_trend(entries: DataFrame, scores: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """The mean scores of distinct `daily_titles`, per day and over the last `days`."""
+    daily = with_stored_score(entries, scores).groupBy("ticker", "news_date").agg(
         F.count("*").alias("n_titles"), F.count("score").alias("n_scored"), F.sum("score").alias("total")
     )
     # The window runs over one row per day, however much is written about a company.
@@ -84,9 +85,10 @@ def score_spread(articles: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def ticker_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_sentiment_daily(spark: SparkSession, data_dir: str, *, table: ScoreTable | str | None = None) -> DataFrame:
     """Each company's mean stored score per day, and over that day and the six before."""
-    return sentiment_trend(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "sentiment_scores"))
+    entries = daily_titles(read_table(spark, data_dir, "articles")).distinct()
+    return sentiment_trend(entries, read_scores(spark, data_dir, table))
 
 
 def ticker_co_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,6 @@ def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return colliding_titles(read_table(spark, data_dir, "articles"))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str, *, table: ScoreTable | str | None = None) -> DataFrame:
     """The 10th, 50th and 90th percentile of each company's stored scores, from summaries of bounded size."""
-    return score_spread(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "sentiment_scores"))
+    return score_spread(read_table(spark, data_dir, "articles"), read_scores(spark, data_dir, table))

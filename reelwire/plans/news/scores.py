@@ -6,7 +6,7 @@ The title is the key exactly as it is written. It is never cleaned, and the empt
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -22,7 +22,7 @@ from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources import filesystem
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.sources.sql_table import SqlScoreTable
+from reelwire.sources.sql_table import TITLE_TYPE, SqlScoreTable
 from reelwire.sources.tables import SCHEMAS, quarantine, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 ARTICLE_ORDER = ["collected_at", "article_id"]
 UPDATE_ORDER = ["scored_at", "update_id"]
 
+ScoreTable = KeyedTable | SqlScoreTable
+
 
 def with_score(articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Add the `score` that `scorer` gives to each `content`. Without a scorer, it is a placeholder."""
@@ -62,13 +64,44 @@ def read_starting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS["sentiment_scores"])
 
 
-def open_score_table(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
-    """The score table under `output_dir`. On first use it is created from the starting scores."""
-    table = score_table(spark, f"{output_dir}/sentiment_scores")
+def open_score_table(
+    spark: SparkSession, data_dir: str, output_dir: str, table: ScoreTable | str | None = None
+) -> ScoreTable:
+    """The caller's `table`, given as such or by its path, or else the one under `output_dir`.
+
+    On first use it is created from the starting scores.
+    """
+    if not isinstance(table, ScoreTable):
+        table = score_table(spark, table or f"{output_dir}/sentiment_scores")
     table.create(read_starting_scores(spark, data_dir))
     return table
 
 
+def read_scores(spark: SparkSession, data_dir: str, table: ScoreTable | str | None = None) -> DataFrame:
+    """What the jobs have committed to `table`, given as such or by its path; without one, the starting scores."""
+    if table is None:
+        return read_starting_scores(spark, data_dir)
+    if isinstance(table, str):
+        filesystem.require(spark, f"{table}/_commits")
+        table = score_table(spark, table)
+    return table.read()
+
+
+def merge_with_outcomes(table: ScoreTable, scores: DataFrame) -> DataFrame:
+    """Merge stored `scores` and read the table back with an `outcome` for each title: inserted, updated or kept.
+
+    Further columns of `scores` follow the outcome; they are null for kept titles.
+    """
+    known = (table.read() if table.exists() else scores.limit(0)).select("title", F.lit("updated").alias("outcome"))
+    if isinstance(table, SqlScoreTable):
+        # A database is read only when the rows are needed, and would by then show the merge.
+        known = materialize(known)
+    table.merge(scores)
+    details = [name for name in scores.columns if name not in ("title", "score")]
+    merged = scores.join(known, "title", "left").select("title", "outcome", *details).fillna("inserted", ["outcome"])
+    return table.read().join(merged, "title", "left").fillna("kept", ["outcome"])
+
+
 def last_articles(articles: DataFrame) -> DataFrame:
     """The collected article that wins each title."""
     return last_per_title(articles.select("title", *ARTICLE_ORDER, "body"), ARTICLE_ORDER)
@@ -81,11 +114,11 @@ def score_titles(articles: DataFrame, scorer: Scorer | None = None) -> DataFrame
     return scored.select("title", "article_id", "n_articles", "content", "score")
 
 
-def backfill(table: KeyedTable, articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+def backfill(table: ScoreTable, articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """Score the titles that lack a score, merge them, and return the table with each title's outcome."""
     unscored = last_articles(articles).join(table.read().where("score IS NOT NULL"), "title", "left_anti")
     scores = materialize(with_score(with_content(unscored), scorer).select("title", "score", "article_id"))
-    return table.merge_with_outcomes(scores).replace("updated", "filled", ["outcome"])
+    return merge_with_outcomes(table, scores).replace("updated", "filled", ["outcome"])
 
 
 def score_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -115,16 +148,18 @@ def score_with_own_scorer(spark: SparkSession, data_dir: str, *, scorer: Scorer
     return with_score(articles, scorer or word_list_scorer()).select("article_id", "ticker", "title", "score")
 
 
-def upsert_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: ScoreTable | str | None = None
+) -> DataFrame:
     """Merge the waiting score updates into the score table, and return it with each title's outcome."""
     folder, updates = output_folder(spark, output_dir), read_table(spark, data_dir, "score_updates")
     table, latest, _ = run_together(
         spark,
-        partial(open_score_table, spark, data_dir, folder),
+        partial(open_score_table, spark, data_dir, folder, table),
         partial(materialize, last_per_title(updates, UPDATE_ORDER).select("title", "score")),
         partial(quarantine_untitled, updates, f"{folder}/quarantine/updates_without_title"),
     )
-    return table.merge_with_outcomes(latest)
+    return merge_with_outcomes(table, latest)
 
 
 def upsert_scores_sql_table(
@@ -134,26 +169,32 @@ def upsert_scores_sql_table(
     *,
     url: str = "",
     table_name: str = "sentiment_scores",
+    properties: Mapping[str, str] | None = None,
+    title_type: str = TITLE_TYPE,
 ) -> DataFrame:
     """Merge the waiting score updates into a table of the database at the JDBC `url`, and read it back.
 
     A local session may leave out the URL, and then gets an embedded Derby database in the output folder.
     """
     folder, updates = output_folder(spark, output_dir), read_table(spark, data_dir, "score_updates")
-    table = SqlScoreTable(spark, url or _embedded_database(spark, folder), table_name)
-    if not table.exists():
-        table.merge(read_starting_scores(spark, data_dir))
+    table = SqlScoreTable(spark, url or embedded_database(spark, folder), table_name, properties or {}, title_type)
+    table.create(read_starting_scores(spark, data_dir))
     quarantine_untitled(updates, f"{folder}/quarantine/updates_without_title")
     table.merge(last_per_title(updates, UPDATE_ORDER))
     return table.read()
 
 
 def backfill_missing_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scorer: Scorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: ScoreTable | str | None = None,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Score only the collected titles that have no score yet, leaving every existing score untouched."""
     articles = read_table(spark, data_dir, "articles")
-    return backfill(open_score_table(spark, data_dir, output_folder(spark, output_dir)), articles, scorer)
+    return backfill(open_score_table(spark, data_dir, output_folder(spark, output_dir), table), articles, scorer)
 
 
 def score_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,7 +203,8 @@ def score_change_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(history, f"{output_folder(spark, output_dir)}/score_change_history")
 
 
-def _embedded_database(spark: SparkSession, folder: str) -> str:
+def embedded_database(spark: SparkSession, folder: str) -> str:
+    """The JDBC URL of a Derby database in `folder`, for trying the jobs out in a local session."""
     location = urlsplit(folder)
     if spark.sparkContext.master.split("[")[0] != "local" or location.scheme not in ("", "file"):
         raise ValueError("An embedded database is visible to one process only; pass the JDBC url of a shared one.")

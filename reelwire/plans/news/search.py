@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.operators.pages import LINKS_PER_SEARCH, SITES, Profiles, with_article
+from reelwire.operators.pages import LINKS_PER_SEARCH, SITES, Profiles
 from reelwire.operators.phrases import find_phrases
 from reelwire.operators.ranking import top_k_per_group
-from reelwire.plans.news.articles import latest_pages
-from reelwire.sources.tables import read_table, spread
+from reelwire.plans.news.articles import articles_of, last_fetches
+from reelwire.scratch import materialize
+from reelwire.sources.tables import read_table
 
 _PAGE = ["url", "page_id", "site", "fetched_at"]
 
 
 def current_articles(article_pages: DataFrame, profiles: Profiles = SITES) -> DataFrame:
     """The article of each URL as it was last fetched."""
-    return with_article(spread(latest_pages(article_pages)), profiles)
+    return articles_of(article_pages, materialize(last_fetches(article_pages).select("page_id")), profiles)
 
 
 def mentions(articles: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwire.sources import filesystem
+from reelwire.sources.filesystem import OwnFolder
 from reelwire.sources.tables import write_table
 
 _folders: dict[str, str] = {}
@@ -38,22 +38,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path that nothing has used yet, inside this application's scratch folder."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _folders:
-            _folders[application] = filesystem.make_application_folder(spark, shared_folder(spark), "reelwire")
-    return f"{_scope.get() or _folders[application]}/{label}-{uuid.uuid4().hex}"
+            folder = OwnFolder(spark, shared_folder(spark), "reelwire")
+            folder.remove_at_exit()
+            _folders[application] = folder.path
+    return _scope.get() or _folders[application]
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block when it ends, so that those of a long stream do not pile up."""
-    with filesystem.temporary_folder(spark, shared_folder(spark), "reelwire") as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    folder = OwnFolder(spark, shared_folder(spark), "reelwire")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -71,3 +78,17 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
     path = scratch_path(spark)
     with scratch_scope(spark):
         return write_table(compute(), path)
+
+
+def pass_store() -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for a loop that needs only its latest pass: storing one pass removes the one before."""
+    folders: list[OwnFolder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(OwnFolder(rows.sparkSession, _scratch_folder(rows.sparkSession), "pass"))
+        stored = write_table(rows, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return store

@@ -1,81 +1,86 @@
-"""Zip archives, expanded in memory on the executors.
+"""Zip archives, expanded on the executors.
 
-An archive is all or nothing. If it is missing, empty, not a zip or cut off, or if any member is encrypted or fails its
-checksum, it yields a single row with a `problem` and never stops the job.
+An archive is a row with either its `zip_bytes` or the `location` of its file. A file is opened in the task that expands
+it and read as a stream, so it may have any size. The bytes of an archive are never shuffled.
+
+An archive is all or nothing. If it is empty, not a zip or cut off, or if any member is encrypted, fails its checksum or
+would make a value above `MAX_VALUE_BYTES`, it yields a single row with a `problem` and never stops the job. An error
+of the storage, on the other hand, fails the task, so that Spark tries again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwire.operators.joins import likely_matches
 from reelwire.scratch import materialize
 from reelwire.sources import filesystem
 from reelwire.sources.delimited import LAYOUTS
 from reelwire.sources.tables import quarantine, write_table
+from reelwire.sources.task_files import StorageError, list_files, locate, open_file
 from reelwire.sources.text_formats import safe_name
 
-# A large member is handed on in pieces of about this size, so that many tasks can share its lines.
+# A large export file is handed on in pieces of about this size, so that many tasks can share its lines.
 PIECE_BYTES = 1 << 18
+# A member of `unzip`, or a single line of an export file, is one value. Spark cannot hold one of 2 GiB, and keeps
+# several copies of it while it writes.
+MAX_VALUE_BYTES = 256 << 20
 _BATCH_BYTES = 16 << 20
+# The rows of an archive are held back until all of it has proved sound. One with more than this is read twice instead.
+_HELD_BYTES = 64 << 20
+_ROW_BYTES = 256
 
 _EXPORT_FILES = frozenset(layout.file_name for layout in LAYOUTS)
 
-# Yields the rows of a sound archive, each with its size in bytes.
+# Yields the rows of an archive, each with its size in bytes, and reads every member to its checksum.
 _Reader = Callable[[zipfile.ZipFile], Iterator[tuple[dict, int]]]
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in or below `folder`: its path as `archive`, and its `zip_bytes`."""
-    filesystem.require(spark, folder)
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    archives = files.select(_readable_path("_metadata.file_path").alias("archive"), F.col("content").alias("zip_bytes"))
-    # The scan passes over files without any bytes, but those are failed downloads and must be reported.
-    listed = filesystem.listed_files(files).select(_readable_path("path").alias("archive"))
-    empty = materialize(listed.join(archives, "archive", "left_anti"))
-    return archives.unionByName(empty, allowMissingColumns=True)
+    """Every file in or below `folder`, whatever its name: its path as `archive`, and its `location`."""
+    return list_files(spark, folder).withColumnRenamed("path", "archive")
 
 
-def unzip(archives: DataFrame, key: str, output_dir: str) -> DataFrame:
+def unzip(archives: DataFrame, key: str, output_dir: str, max_member_bytes: int = MAX_VALUE_BYTES) -> DataFrame:
     """Store every file member under `members/`, one row each, and unreadable archives under `quarantine/`.
 
     The column `key` tells archives apart. A member's name is only ever a value and never becomes part of a path, so
     names such as `../x` are harmless. Returns `key`, `member_pos`, `member`, `size_bytes` and `member_bytes`.
     """
     schema = "member_pos INT, member STRING, size_bytes BIGINT, member_bytes BINARY"
-    archives = archives.select(key, "zip_bytes")
-    expanded = _expand(archives, _members, schema)
-    members = write_table(expanded.where("problem IS NULL").drop("problem"), f"{output_dir}/members")
+    expand = partial(_expand, key=key, read=partial(_members, max_bytes=max_member_bytes), columns=schema)
+    members = write_table(expand(archives).where("problem IS NULL").drop("problem"), f"{output_dir}/members")
     # Opening the few archives without members again is cheaper than storing all members twice.
-    unreadable = _expand(archives.join(members, key, "left_anti"), _members, schema).select(key, "problem")
+    suspects = archives.select(key).join(members.where("member_pos = 1"), key, "left_anti")
+    unreadable = expand(likely_matches(archives, suspects, key)).select(key, "problem").where("problem IS NOT NULL")
     quarantine(unreadable, f"{output_dir}/quarantine/archives", "unreadable archives")
     return members
 
 
 def write_member_files(members: DataFrame, key: str, folder: str) -> None:
-    """Write the rows of `unzip` as plain files for other tools, with one folder per archive.
+    """Write the rows of `unzip` as plain files for other tools, as `<archive>/<member_pos>/<member>`.
 
-    A member keeps its folders, apart from any that would lead out of its archive's. `folder` is an absolute path or a
-    URI that Arrow can open.
+    A member keeps its folders, apart from any that would lead out of its own.
     """
-    system, root = FileSystem.from_uri(folder)
+    system, root = locate(filesystem.qualified(members.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 parts = [part for part in re.split(r"[/\\\0]", row["member"]) if part.strip(".")]
-                path = "/".join([root, safe_name(str(row[key])), *(parts or [f"member-{row['member_pos']}"])])
+                path = "/".join([root, safe_name(str(row[key])), str(row["member_pos"]), *(parts or ["member"])])
                 system.create_dir(path.rpartition("/")[0])
                 with system.open_output_stream(path, compression=None) as file:
                     file.write(row["member_bytes"])
@@ -100,78 +105,108 @@ class Deliveries(NamedTuple):
         return quarantine(self.digests.join(problems, "archive_sha256"), path, "unreadable archives")
 
 
-def open_deliveries(archives: DataFrame, key: str, known: DataFrame | None = None) -> Deliveries:
-    """Read the export files, wherever they lie in the archives whose `archive_sha256` is not `known`.
+def open_deliveries(
+    archives: DataFrame, key: str, known: Callable[[DataFrame], DataFrame] | None = None
+) -> Deliveries:
+    """Read the export files, wherever they lie in the archives, except in those whose `archive_sha256` is known.
 
-    Only digests are grouped, so a download that was repeated very often makes no large group.
+    `known` gets the stored digests and returns the ones to leave out. Only digests are grouped, so a download that was
+    repeated very often makes no large group.
     """
-    digest = F.sha2(F.coalesce("zip_bytes", F.lit(b"")), 256).alias("archive_sha256")
-    digests = materialize(archives.select(key, digest))
+    digests = materialize(archives.select(key, _digest(archives).alias("archive_sha256")))
     new = digests.groupBy("archive_sha256").agg(F.min(key).alias(key))
-    if known is not None:
-        new = new.join(known, "archive_sha256", "left_anti")
-    pieces = _expand(archives.select(key, "zip_bytes").join(new, key), _pieces, "file_name STRING, lines ARRAY<BINARY>")
-    return Deliveries(digests, materialize(pieces))
+    new = materialize(new.join(known(digests), "archive_sha256", "left_anti") if known else new)
+    columns = "archive_sha256 STRING, file_name STRING, lines ARRAY<BINARY>"
+    pieces = materialize(_expand(likely_matches(archives, new, key), key, _pieces, columns))
+    # The filter lets a few other archives through. Joining with those few, and not with all new ones, moves no lines.
+    strays = materialize(pieces.select(key).distinct().join(new, key, "left_anti"))
+    return Deliveries(digests, pieces if strays.isEmpty() else pieces.join(strays, key, "left_anti"))
+
+
+def _open(source: str | bytes | None) -> BinaryIO:
+    return open_file(source) if isinstance(source, str) else io.BytesIO(source or b"")
+
+
+def _sha256(source: str | bytes | None) -> str:
+    with _open(source) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
 
 
-def _readable_path(uri: str) -> Column:
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*/+", "/"), F.lit("+"), F.lit("%2B")))
+def _digest(archives: DataFrame) -> Column:
+    if "zip_bytes" in archives.columns:
+        return F.sha2(F.coalesce("zip_bytes", F.lit(b"")), 256)
+    return F.arrow_udf(lambda files: pa.array(map(_sha256, files.to_pylist()), pa.string()), "string")("location")
 
 
-def _expand(archives: DataFrame, read: _Reader, columns: str) -> DataFrame:
-    kept = archives.drop("zip_bytes").schema
-    schema = StructType([*kept, *StructType.fromDDL(f"{columns}, problem STRING")])
-    return archives.mapInArrow(partial(_expand_batches, read=read, schema=to_arrow_schema(schema)), schema)
+def _expand(archives: DataFrame, key: str, read: _Reader, columns: str) -> DataFrame:
+    sources = archives.select(key, "zip_bytes" if "zip_bytes" in archives.columns else "location")
+    schema = StructType([archives.schema[key], *StructType.fromDDL(f"{columns}, problem STRING")])
+    return sources.mapInArrow(partial(_expand_batches, read=read, schema=to_arrow_schema(schema)), schema)
 
 
 def _expand_batches(batches: Iterator[pa.RecordBatch], read: _Reader, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
     for batch in batches:
-        for archive in batch.to_pylist():
-            for row, size in _expand_one(archive.pop("zip_bytes"), read):
-                pending.append(archive | row)
-                pending_bytes += size + 256
+        for key, source in zip(*batch.to_pydict().values()):
+            labels = {schema.names[0]: key}
+            if "archive_sha256" in schema.names:
+                labels["archive_sha256"] = _sha256(source)
+            for row, size in _expand_one(source, read):
+                pending.append(labels | row)
+                pending_bytes += size + _ROW_BYTES
                 if pending_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, schema)
                     pending, pending_bytes = [], 0
     yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _expand_one(zip_bytes: bytes | None, read: _Reader) -> Iterator[tuple[dict, int]]:
-    # Checking first costs a second decompression, but no archive has to fit into memory in its expanded form.
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
-        for entry in archive.infolist():
-            with archive.open(entry) as member:
-                while member.read(PIECE_BYTES):
-                    pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Each compression method reports damage with exceptions of its own.
-        yield {"problem": f"{type(error).__name__}: {error}"}, 0
-    else:
-        yield from read(archive)
-
-
-def _files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
-
-
-def _members(archive: zipfile.ZipFile) -> Iterator[tuple[dict, int]]:
-    for position, entry in enumerate(_files(archive), 1):
-        data = archive.read(entry)
-        row = {"member_pos": position, "member": entry.orig_filename, "size_bytes": len(data), "member_bytes": data}
-        yield row, len(data)
+def _expand_one(source: str | bytes | None, read: _Reader) -> Iterator[tuple[dict, int]]:
+    with _open(source) as file:
+        held, n_bytes = [], 0
+        try:
+            archive = zipfile.ZipFile(file)
+            for row, size in read(archive):
+                n_bytes += size + _ROW_BYTES
+                if n_bytes <= _HELD_BYTES:
+                    held.append((row, size))
+        except (MemoryError, StorageError):
+            raise
+        except Exception as error:
+            # Each compression method reports damage with exceptions of its own.
+            yield {"problem": f"{type(error).__name__}: {error}"}, 0
+        else:
+            yield from held if n_bytes <= _HELD_BYTES else read(archive)
+
+
+def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    with archive.open(entry) as member:
+        while member.read(PIECE_BYTES):
+            pass
+
+
+def _members(archive: zipfile.ZipFile, max_bytes: int) -> Iterator[tuple[dict, int]]:
+    position = 0
+    for entry in archive.infolist():
+        name = entry.orig_filename
+        if name.endswith("/"):
+            _verify(archive, entry)
+            continue
+        if entry.file_size > max_bytes:
+            raise ValueError(f"{name} has {entry.file_size} bytes, more than the {max_bytes} that one row may hold")
+        position, data = position + 1, archive.read(entry)
+        yield {"member_pos": position, "member": name, "size_bytes": len(data), "member_bytes": data}, len(data)
 
 
 def _pieces(archive: zipfile.ZipFile) -> Iterator[tuple[dict, int]]:
-    for entry in _files(archive):
+    for entry in archive.infolist():
         file_name = entry.orig_filename.rpartition("/")[2]
         if file_name not in _EXPORT_FILES:
+            _verify(archive, entry)
             continue
         if not entry.file_size:
             yield {"file_name": file_name, "lines": []}, 0
         with archive.open(entry) as member:
-            while data := member.read(PIECE_BYTES) + member.readline():
+            while data := member.read(PIECE_BYTES) + member.readline(MAX_VALUE_BYTES):
+                if len(data) == PIECE_BYTES + MAX_VALUE_BYTES:
+                    raise ValueError(f"{entry.orig_filename} has a line of more than {MAX_VALUE_BYTES} bytes")
                 yield {"file_name": file_name, "lines": data.removesuffix(b"\n").split(b"\n")}, len(data)

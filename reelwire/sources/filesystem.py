@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # A glob for the names that are neither hidden nor start with `part-`.
 _FOREIGN_NAMES = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
@@ -18,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """The sorted entries of a folder that match a pattern. Signs in the folder's own name mean themselves."""
+    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -30,43 +35,31 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark takes it to have."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order; none if it is absent. Only those asked for are fetched."""
+    return (entry.getPath().getName() for entry in reversed(_glob(spark, folder, "*")))
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path wipes no other data."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        _, foreign = _locate(spark, f"{folder}/{_FOREIGN_NAMES}")
-        if system.getFileStatus(location).isFile() or len(system.globStatus(foreign)):
-            raise FileExistsError(f"{folder} is not the output of an earlier run and will not be replaced.")
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `path` of every file that Spark has listed for a scan, including those without any bytes."""
-    spark = scan.sparkSession
-    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
-def reads_at_most(rows: DataFrame, n_files: int, n_bytes: int) -> bool:
-    """Whether `rows` come from files, and from no more of them and no more bytes than given."""
-    paths = rows._jdf.inputFiles()
-    if not 0 < len(paths) <= n_files:
-        return False
-    files = (_locate(rows.sparkSession, unquote(path)) for path in paths)
-    return sum(system.getFileStatus(location).getLen() for system, location in files) <= n_bytes
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path wipes no other data."""
+    if exists(spark, folder) and (is_file(spark, folder) or _glob(spark, folder, _FOREIGN_NAMES)):
+        raise FileExistsError(f"{folder} is not the output of an earlier run and will not be replaced.")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -77,32 +70,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to `folder` the suffix of their real format."""
-    system, pattern = _locate(spark, f"{folder}/part-*{old}")
-    for entry in system.globStatus(pattern):
+    for entry in _glob(spark, folder, f"part-*{old}"):
         source = entry.getPath()
-        _, target = _locate(spark, source.toString().removesuffix(old) + new)
+        system, target = _locate(spark, source.toString().removesuffix(old) + new)
         if not system.rename(source, target):
             raise OSError(f"Could not create {target.toString()}")
 
 
-def make_application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new folder inside `parent`. That folder alone is removed when the application exits."""
-    system, location = _new_folder(spark, parent, prefix)
-    system.deleteOnExit(location)
-    return location.toString()
-
+class OwnFolder:
+    """A new folder with a unique name inside `parent`. It alone can be removed again, never the parent."""
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Create a new folder inside `parent`. That folder alone is removed when the block ends."""
-    system, location = _new_folder(spark, parent, prefix)
-    try:
-        yield location.toString()
-    finally:
-        system.delete(location, True)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._location = self._system.makeQualified(location)
+        self._system.mkdirs(self._location)
+        self.path: str = self._location.toString()
 
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
-def _new_folder(spark: SparkSession, parent: str, prefix: str):
-    system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    system.mkdirs(location)
-    return system, system.makeQualified(location)
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

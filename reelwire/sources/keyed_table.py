@@ -2,8 +2,11 @@
 
 Plain Parquet has no `MERGE`, and rewriting a large table for every small batch is wasteful. So each merge writes
 only the changed rows to a new folder, and then creates an empty marker of the same name under `_commits`. Readers
-follow the markers and so never see half a merge. Every `COMPACT_AFTER` merges a full copy is written, which keeps
-reads short. Nothing is ever overwritten or removed. One writer at a time is assumed.
+follow the markers and so never see half a merge. One writer at a time is assumed, and nothing is ever removed.
+
+The cost of a batch follows its size. Rows are stored in the order of a hash bucket, so a lookup skips the Parquet
+pages of all other buckets. And when there are too many folders, the newest are folded into one, which takes in an older
+folder only once they have grown to a fair part of its size.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,29 +27,29 @@ from reelwire.sources.tables import write_table
 
 COMPACT_AFTER = 12
 
-# Of two commits with one version, the full copy sorts last.
-_CHANGES, _FULL = "changes", "full"
+# A folder is folded with the newer ones unless it is this many times as large as all of them.
+_FOLD_RATIO = 4
+# Stored tables depend on this number.
+_N_BUCKETS = 1024
 
 
 class _Commit(NamedTuple):
+    """A folder with the changes of the `span` versions up to `version`. Of two with one version, the wider counts."""
+
     version: int
-    kind: str
-    folder: str
+    span: int
+    name: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at `path`. Key columns must not be null.
-
-    With `newest_by`, a merged row replaces the stored one only if it is greater in those columns, null being least.
-    Late and repeated deliveries are then harmless.
-    """
+    """The table at `path`. Key columns must not be null. `matching` goes by `lookup_by`, or else by the whole key."""
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    newest_by: Sequence[str] = ()
+    lookup_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -55,14 +58,24 @@ class KeyedTable:
         """The committed rows, or those from before version `before`. Later merges do not change the result."""
         return self._read(self._commits(before))
 
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the rows whose lookup columns occur in the stored rows `wanted`."""
+        commits = self._commits(before)
+        if not commits:
+            return self._read(commits)
+        buckets = wanted.select(self._bucket()).distinct().toArrow()[0].to_pylist()
+        condition = f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        return self._read(commits, condition).join(wanted, list(self.lookup_by or self.keys), "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Start the table from `rows`, unless it exists."""
         if not self.exists():
-            self._commit(rows, 0, _FULL)
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, in one step."""
-        self._commit(rows, _next_version(self._commits()), _FULL)
+        version = _next_version(self._commits())
+        self._commit(rows, version, span=version + 1)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert new keys, overwrite matching ones and keep the rest. `rows` must hold each key once.
@@ -74,59 +87,66 @@ class KeyedTable:
             version = _next_version(commits)
         elif version < _next_version(commits):
             return
-        if not commits:
-            self._commit(rows, version, _FULL)
-            return
-        self._commit(self._newer(rows, self._read(commits)) if self.newest_by else rows, version, _CHANGES)
-        if len(commits) >= COMPACT_AFTER:
-            self._commit(self.read(), version, _FULL)
+        self._commit(rows, version, span=1 if commits else version + 1)
+        if len(commits := self._commits()) > COMPACT_AFTER:
+            self._fold(commits)
 
-    def merge_with_outcomes(self, rows: DataFrame) -> DataFrame:
-        """Merge stored `rows` and read the table back with an `outcome` for each key: inserted, updated or kept.
+    def replaced_paths(self) -> list[str]:
+        """The markers, and after them the folders, that may be deleted once no running reader uses them.
 
-        Columns of `rows` that the table does not store follow the outcome; they are null for kept keys.
+        Neither the current rows nor a stream that repeats its last batch need them.
         """
-        keys, before = list(self.keys), self.read()
-        self.merge(rows)
-        extra = [name for name in rows.columns if name not in before.columns]
-        matched = rows.join(before.select(*keys, F.lit("updated").alias("outcome")), keys, "left")
-        merged = matched.select(*keys, "outcome", *extra).fillna("inserted", ["outcome"])
-        return self.read().join(merged, keys, "left").fillna("kept", ["outcome"])
-
-    def _newer(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        age = F.struct(*self.newest_by)
-        matched = rows.join(stored.select(*self.keys, age.alias("_stored")), list(self.keys), "left")
-        return matched.where(F.col("_stored").isNull() | (age > F.col("_stored")))
+        commits = self._commits()
+        needed = {commit.name for commit in commits + self._commits(before=_next_version(commits) - 1)}
+        newest = commits[-1].name if commits else ""
+        names = [name for name in self._markers() if name not in needed and name < newest]
+        return [f"{self.path}/{folder}{name}" for folder in ("_commits/", "") for name in names]
+
+    def _bucket(self) -> Column:
+        types = StructType.fromDDL(self.schema)
+        columns = (F.col(name).cast(types[name].dataType) for name in self.lookup_by or self.keys)
+        return F.pmod(F.hash(*columns), F.lit(_N_BUCKETS))
+
+    def _markers(self):
+        return filesystem.names_from_last(self.spark, f"{self.path}/_commits")
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The last full copy and the changes since."""
+        """The folders that make up the table, oldest first."""
         live: list[_Commit] = []
-        for name in filesystem.list_names(self.spark, f"{self.path}/_commits"):
-            version, kind, _ = name.split("-")
-            if before is not None and int(version) >= before:
-                break
-            if kind == _FULL:
-                live.clear()
-            live.append(_Commit(int(version), kind, f"{self.path}/{name}"))
+        for name in self._markers():
+            version, span = map(int, name.split("-")[:2])
+            if before is None or version < before:
+                live.insert(0, _Commit(version, span, name))
+                before = version - span + 1
+                if not before:
+                    break
         return live
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if not commits:
-            return reader.parquet()
-        full = reader.parquet(commits[0].folder)
-        changes = [reader.parquet(commit.folder) for commit in commits[1:]]
+    def _read(self, commits: list[_Commit], condition: str = "true") -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _bucket INT")
+        scans = [reader.parquet(f"{self.path}/{commit.name}") for commit in commits] or [reader.parquet()]
+        oldest, *changes = (scan.where(condition).drop("_bucket") for scan in scans)
         if len(changes) > 1:
             numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
             changes = [last_per_key(reduce(DataFrame.union, numbered), self.keys, ["_order"]).drop("_order")]
         if not changes:
-            return full
-        return full.join(changes[0], list(self.keys), "left_anti").select(*full.columns).union(changes[0])
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        written = write_table(rows.to(StructType.fromDDL(self.schema)), f"{self.path}/{name}")
-        if kind == _FULL or not written.isEmpty():
+            return oldest
+        return oldest.join(changes[0], list(self.keys), "left_anti").select(*oldest.columns).unionByName(changes[0])
+
+    def _fold(self, commits: list[_Commit]) -> None:
+        sizes = [filesystem.total_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] < _FOLD_RATIO * sum(sizes[first:]):
+            first -= 1
+        version, oldest = commits[-1].version, commits[first]
+        rows = self._read(commits[first:]).repartition(self._bucket())
+        self._commit(rows, version, span=version - oldest.version + oldest.span)
+
+    def _commit(self, rows: DataFrame, version: int, span: int) -> None:
+        name = f"{version:010d}-{span:010d}-{uuid.uuid4().hex}"
+        rows = rows.to(StructType.fromDDL(self.schema)).withColumn("_bucket", self._bucket())
+        written = write_table(rows.sortWithinPartitions("_bucket"), f"{self.path}/{name}")
+        if span > version or not written.isEmpty():
             filesystem.create_marker(self.spark, f"{self.path}/_commits/{name}")
 
 

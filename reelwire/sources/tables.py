@@ -27,7 +27,6 @@ SCHEMAS = {
     "body ARRAY<ARRAY<STRING>>, tone_label INT",
     "sentiment_scores": "title STRING, score DOUBLE",
     "score_updates": "update_id BIGINT, batch_id BIGINT, scored_at TIMESTAMP_NTZ, title STRING, score DOUBLE",
-    "page_verdicts": "verdict_id BIGINT, page_id BIGINT, tone_label INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
@@ -61,17 +60,6 @@ def read_rating_tables(spark: SparkSession, data_dir: str) -> RatingTables:
     return RatingTables(*(read_table(spark, data_dir, name) for name in RatingTables._fields))
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Share a small input among all cores before costly per-row work; larger inputs stay as they are.
-
-    Spark sizes tasks by bytes, and would give a few megabytes of well-compressed pages to a single core. The size is
-    that of the files behind `rows`, or behind `like` for rows that come from a stream.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = filesystem.reads_at_most(rows if like is None else like, 4 * cores, cores * _SMALL_BYTES_PER_CORE)
-    return rows.repartition(cores) if is_small else rows
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the previous one, and return it as read back."""
     filesystem.require_replaceable(rows.sparkSession, path)

@@ -37,10 +37,10 @@ def stream_archive_ingest(
     """
     folder = f"{output_folder(spark, output_dir)}/archive_ingest"
     schema = "archive_sha256 STRING, file_name STRING, n_loaded BIGINT, n_rejected BIGINT"
-    ledger = KeyedTable(spark, f"{folder}/ledger", schema, ["archive_sha256", "file_name"])
+    ledger = KeyedTable(spark, f"{folder}/ledger", schema, ["archive_sha256", "file_name"], ["archive_sha256"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        deliveries = open_deliveries(batch, "archive_id", known=ledger.read(before=batch_id))
+        deliveries = open_deliveries(batch, "archive_id", known=partial(ledger.matching, before=batch_id))
         lines, partition = deliveries.lines(), f"/batch={batch_id}"
         counts, *_ = run_together(
             spark,

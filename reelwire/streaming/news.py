@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,24 +14,21 @@ from reelwire.plans.news.coverage import daily_titles, with_stored_score
 from reelwire.plans.news.links import first_links
 from reelwire.plans.news.scores import (
     UPDATE_ORDER,
+    ScoreTable,
     last_per_title,
+    open_score_table,
     quarantine_untitled,
-    read_starting_scores,
+    read_scores,
     with_score,
 )
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.streaming.runner import (
-    FILES_PER_BATCH,
-    catch_up,
-    first_arrivals,
-    for_each_batch,
-    stream_pages,
-    stream_table,
-)
+from reelwire.streaming.runner import FILES_PER_BATCH, catch_up, first_arrivals, for_each_batch, stream_table
 
 MATCH_SECONDS = 3600
+# The links to one URL are dealt over this many join keys. The state of a running stream depends on the number.
+LINK_SHARDS = 16
 
 _PAGE_ORDER = ["fetched_at", "page_id"]
 
@@ -40,59 +38,62 @@ def stream_sentiment_scores(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    table: ScoreTable | str | None = None,
     profiles: Profiles = SITES,
     scorer: Scorer | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score article pages as they arrive and merge the scores by title.
+    """Score article pages as they arrive and merge the scores by title into the score table.
 
-    The table remembers which fetch gave each score, so a page that arrives late never replaces a newer one.
+    The stream remembers which fetch won each title, so a page that arrives late never replaces a newer one.
     """
-    folder = f"{output_folder(spark, output_dir)}/page_scores"
-    schema = "title STRING, score DOUBLE, fetched_at TIMESTAMP_NTZ, page_id BIGINT, content_chars INT"
-    table = KeyedTable(spark, f"{folder}/table", schema, ["title"], newest_by=_PAGE_ORDER)
-    pages = stream_pages(spark, data_dir, "article_pages", files_per_batch)
-    table.create(read_starting_scores(spark, data_dir))
+    pages, root = stream_table(spark, data_dir, "article_pages", files_per_batch), output_folder(spark, output_dir)
+    scores, folder = open_score_table(spark, data_dir, root, table), f"{root}/page_scores"
+    schema = "title STRING, fetched_at TIMESTAMP_NTZ, page_id BIGINT, content_chars INT"
+    winners = KeyedTable(spark, f"{folder}/winners", schema, ["title"])
+
+    def merge(articles: DataFrame) -> None:
+        scored = with_score(_new_winners(articles, winners, _PAGE_ORDER), scorer)
+        _commit(scored.withColumn("content_chars", F.length("content")).drop("content"), scores, winners)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        articles = materialize(batch)
-        winners = with_score(last_per_title(articles, _PAGE_ORDER), scorer)
-        run_together(
-            spark,
-            partial(table.merge, winners.withColumn("content_chars", F.length("content"))),
-            partial(quarantine_untitled, articles, f"{folder}/quarantine/batch={batch_id}"),
-        )
+        articles, untitled = materialize(batch), f"{folder}/quarantine/batch={batch_id}"
+        run_together(spark, partial(merge, articles), partial(quarantine_untitled, articles, untitled))
 
     for_each_batch(with_article(pages, profiles), f"{folder}/checkpoint", score)
-    return table.read().drop("fetched_at")
+    return scores.read().join(winners.read().drop("fetched_at"), "title", "left")
 
 
 def stream_score_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: ScoreTable | str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Merge score updates by title as they arrive. Late and redelivered updates never replace newer ones."""
-    folder = f"{output_folder(spark, output_dir)}/updated_scores"
-    schema = "title STRING, score DOUBLE, scored_at TIMESTAMP_NTZ, update_id BIGINT"
-    table = KeyedTable(spark, f"{folder}/table", schema, ["title"], newest_by=UPDATE_ORDER)
-    updates = stream_table(spark, data_dir, "score_updates", files_per_batch)
-    table.create(read_starting_scores(spark, data_dir))
+    """Merge score updates into the score table as they arrive. Late and redelivered ones never replace newer ones."""
+    updates, root = stream_table(spark, data_dir, "score_updates", files_per_batch), output_folder(spark, output_dir)
+    scores, folder = open_score_table(spark, data_dir, root, table), f"{root}/updated_scores"
+    schema = "title STRING, scored_at TIMESTAMP_NTZ, update_id BIGINT"
+    winners = KeyedTable(spark, f"{folder}/winners", schema, ["title"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_together(
             spark,
-            partial(table.merge, last_per_title(batch, UPDATE_ORDER)),
+            lambda: _commit(_new_winners(batch, winners, UPDATE_ORDER), scores, winners),
             partial(quarantine_untitled, batch, f"{folder}/quarantine/batch={batch_id}"),
         )
 
     for_each_batch(updates, f"{folder}/checkpoint", merge)
-    return table.read().drop("scored_at")
+    return scores.read().join(winners.read().drop("scored_at"), "title", "left")
 
 
 def stream_link_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a register of the links that searches find for each company, with their first and last sighting."""
-    links = first_links(stream_pages(spark, data_dir, "search_pages", files_per_batch))
+    links = first_links(stream_table(spark, data_dir, "search_pages", files_per_batch))
     first = F.min(F.struct("searched_at", "search_id", "link_pos"))
     sightings = links.groupBy("ticker", "article_url").agg(
         first["search_id"].alias("first_search_id"),
@@ -105,11 +106,19 @@ def stream_link_registry(
 
 
 def stream_ticker_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: ScoreTable | str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each company's daily number of titles and their stored scores current as articles arrive."""
+    """Keep each company's daily number of titles and their stored scores current as articles arrive.
+
+    A title counts with the score that the table has for it in the run in which it first arrives.
+    """
     titles = first_arrivals(daily_titles(stream_table(spark, data_dir, "articles", files_per_batch)))
-    figures = with_stored_score(titles, read_starting_scores(spark, data_dir)).groupBy("ticker", "news_date").agg(
+    figures = with_stored_score(titles, read_scores(spark, data_dir, table)).groupBy("ticker", "news_date").agg(
         F.count("*").alias("n_titles"),
         F.count("score").alias("n_scored"),
         F.avg("score").alias("avg_score"),
@@ -119,13 +128,12 @@ def stream_ticker_sentiment(
     return _keep_as_table(figures, ["ticker", "news_date"], f"{output_folder(spark, output_dir)}/ticker_sentiment")
 
 
-def match_fetches(
-    links: DataFrame, pages: DataFrame, within_seconds: int = MATCH_SECONDS, max_lateness: str = ""
-) -> DataFrame:
+def match_fetches(links: DataFrame, pages: DataFrame, within_seconds: int = MATCH_SECONDS) -> DataFrame:
     """Each link with every distinct page that was fetched for its URL at most `within_seconds` later.
 
-    Time is cut into slots of that length, and the slot is part of the join key. A URL that is linked and fetched all
-    the time is thus spread over many keys, and a link is only compared with the fetches of two slots.
+    Time is cut into slots of that length, and the slot is part of the join key, so a link is only compared with the
+    fetches of two slots. Spark does not split the hot keys of a stream, so the key also has a shard: each link goes to
+    one, by its search, and each page to all.
     """
 
     def slot(time: str) -> Column:
@@ -133,12 +141,13 @@ def match_fetches(
 
     links = links.select("search_id", "link_pos", "ticker", "article_url", _instant("searched_at").alias("linked"))
     pages = pages.select("url", "page_id", "title", _instant("fetched_at").alias("fetched"))
-    if max_lateness:
-        links, pages = links.withWatermark("linked", max_lateness), pages.withWatermark("fetched", max_lateness)
     links = links.withColumn("link_slot", F.explode(F.array(slot("linked"), slot("linked") + 1)))
-    pages = pages.dropDuplicates(["page_id", "fetched"]).withColumn("page_slot", slot("fetched"))
+    links = links.withColumn("link_shard", F.pmod(F.hash("search_id"), F.lit(LINK_SHARDS)))
+    pages = pages.dropDuplicates(["page_id"]).withColumn("page_slot", slot("fetched"))
+    pages = pages.withColumn("page_shard", F.explode(F.lit(list(range(LINK_SHARDS)))))
+    same_key = "article_url = url AND link_slot = page_slot AND link_shard = page_shard"
     soon_after = f"fetched >= linked AND fetched <= linked + INTERVAL {within_seconds:d} SECONDS"
-    return links.join(pages, F.expr(f"article_url = url AND link_slot = page_slot AND {soon_after}")).selectExpr(
+    return links.join(pages, F.expr(f"{same_key} AND {soon_after}")).selectExpr(
         *("search_id", "link_pos", "page_id", "ticker", "article_url", "title"),
         "(unix_micros(fetched) - unix_micros(linked)) DIV 1000000 AS delay_seconds",
     )
@@ -150,22 +159,34 @@ def stream_link_page_matches(
     output_dir: str | None = None,
     *,
     within_seconds: int = MATCH_SECONDS,
-    max_lateness: str = "",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each link with the pages fetched for it soon after the search, whichever of the two arrives first.
 
-    Both sides are remembered for good, so no match is ever lost. Where rows are known to be late by at most
-    `max_lateness`, such as "30 days", older ones are forgotten and the state stops growing.
+    Both sides are remembered for good, so no match is ever lost.
     """
     folder = f"{output_folder(spark, output_dir)}/link_page_matches"
-    links = first_links(stream_pages(spark, data_dir, "search_pages", files_per_batch))
-    fetched = stream_pages(spark, data_dir, "article_pages", files_per_batch).where("html IS NOT NULL")
-    matches = match_fetches(links, with_body(fetched), within_seconds, max_lateness)
+    links = first_links(stream_table(spark, data_dir, "search_pages", files_per_batch))
+    fetched = stream_table(spark, data_dir, "article_pages", files_per_batch).where("html IS NOT NULL")
+    matches = match_fetches(links, with_body(fetched), within_seconds)
     catch_up(matches.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint")
     return spark.read.schema(matches.schema).parquet(f"{folder}/table")
 
 
+def _new_winners(batch: DataFrame, winners: KeyedTable, order: Sequence[str]) -> DataFrame:
+    """The rows of a stored batch that win their title, also against the `winners` of earlier batches."""
+    earlier = winners.matching(batch.select("title").distinct()).select("title", F.struct(*order).alias("_earlier"))
+    compared = last_per_title(batch, order).join(earlier, "title", "left")
+    return compared.where(F.isnull("_earlier") | (F.struct(*order) > F.col("_earlier"))).drop("_earlier")
+
+
+def _commit(new_winners: DataFrame, scores: ScoreTable, winners: KeyedTable) -> None:
+    # The winners are noted last, so a batch that is stopped in between merges the same scores again.
+    stored = materialize(new_winners)
+    scores.merge(stored)
+    winners.merge(stored)
+
+
 def _keep_as_table(aggregates: DataFrame, keys: list[str], folder: str) -> DataFrame:
     table = KeyedTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema.toNullable().toDDL(), keys)
     for_each_batch(aggregates, f"{folder}/checkpoint", lambda changed, _: table.merge(changed))

@@ -88,7 +88,8 @@ def stream_similar_movies(
     folder = f"{output_folder(spark, output_dir)}/{similarity_report_name(target)}_live"
     users, movies = _users_and_movies(spark, data_dir)
     cell, target_key = ["user_id", "title_key"], title_key(F.lit(target))
-    votes = KeyedTable(spark, f"{folder}/votes", "user_id BIGINT, title_key BIGINT, n BIGINT, stars BIGINT", cell)
+    schema = "user_id BIGINT, title_key BIGINT, n BIGINT, stars BIGINT"
+    votes = KeyedTable(spark, f"{folder}/votes", schema, cell, lookup_by=["user_id"])
     measures = "n_raters BIGINT, n_shared BIGINT, n_users BIGINT, total DOUBLE, squares DOUBLE, dot DOUBLE"
     sums = KeyedTable(spark, f"{folder}/sums", f"title_key BIGINT, {measures}", ["title_key"])
     report = KeyedTable(spark, f"{folder}/report", "title STRING, place INT, correlation DOUBLE", ["title"])
@@ -101,7 +102,7 @@ def stream_similar_movies(
         tables = with_title_keys(starred(RatingTables(ratings, users, movies)))
         arrived = per_known_user(tables, ["title_key"], F.count("*").alias("n"), F.sum("rating").alias("stars"))
         voters = materialize(ratings.select("user_id").distinct())
-        before = materialize(votes.read(before=batch_id).join(voters, "user_id", "left_semi"))
+        before = materialize(votes.matching(voters, before=batch_id))
         totals = F.sum("n").alias("n"), F.sum("stars").alias("stars")
         after = materialize(before.unionByName(arrived).groupBy(*cell).agg(*totals))
         change = contribution(after, 1).union(contribution(before, -1))

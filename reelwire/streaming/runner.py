@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwire.scratch import scratch_scope
 from reelwire.sources import filesystem
 from reelwire.sources.keyed_table import KeyedTable
-from reelwire.sources.tables import SCHEMAS, read_table, spread, table_path
+from reelwire.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in batches of this many files, each with its own commit.
 FILES_PER_BATCH = 10_000
@@ -28,11 +28,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path)
 
 
-def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A table of pages as a stream that is ready for parsing."""
-    return spread(stream_table(spark, data_dir, name, files_per_batch), like=read_table(spark, data_dir, name))
-
-
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first arrives.
 
@@ -68,6 +63,6 @@ def for_each_batch(rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame
 def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's stored `increments` to the running sums in `table`. A batch that comes again is ignored."""
     keys = list(table.keys)
-    touched = table.read().join(increments, keys, "left_semi")
+    touched = table.matching(increments)
     sums = (F.sum(name).alias(name) for name in touched.columns if name not in keys)
     table.merge(touched.unionByName(increments).groupBy(*keys).agg(*sums), batch_id)

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             # Results must not depend on the zone, so the tests run in one with an odd offset and daylight saving.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # Checksum files and separate class loaders only slow the tests down.
@@ -54,6 +55,8 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables. TEST_DATA_SET picks another size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and the other sample sizes.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 

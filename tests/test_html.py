@@ -118,9 +118,10 @@ def test_no_markup_makes_the_reader_fail(parts):
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<b>", "<div></i>", "<script><!--", "&", "<b></p>"])
-def test_hostile_pages_take_linear_time(piece):
+@pytest.mark.parametrize("opening", ["<p>", "<p><button>", "<li><i><table>"])
+def test_hostile_pages_take_linear_time(opening, piece):
     start = time.process_time()
-    article_parts("<div class=box><p>" + piece * 50_000, TITLE, BOX)
+    article_parts(f"<div class=box>{opening}" + piece * 50_000, TITLE, BOX)
     assert time.process_time() - start < 5
 
 

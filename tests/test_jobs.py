@@ -5,18 +5,22 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelwire.cli import main, named_queries
+from reelwire.operators.pages import SITES
 from reelwire.plans import daily
 from reelwire.plans.news import job as news_job
 from reelwire.plans.news import scores
 from reelwire.plans.ratings import audience_sql, deliveries, rankings_sql, similarity_sql
 from reelwire.plans.ratings.audience import favourite_genres, mean_ages
 from reelwire.plans.ratings.job import run_from_archives, run_from_files
+from reelwire.plans.ratings.matrix import user_title_matrix_wide
 from reelwire.plans.ratings.rankings import top_rated
 from reelwire.plans.ratings.similarity import UnknownTitleWarning, similar_titles
+from reelwire.sources.sql_table import SqlScoreTable
 from reelwire.sources.tables import read_rating_tables
 from tests import plain
 from tests.awkward import PARAGRAPHS
@@ -136,13 +140,50 @@ def test_news_job_creates_its_table_and_can_be_repeated(spark, awkward_dir, empt
     assert first.n_links_without_page == pages.count(None)
     assert first.n_articles_without_title == sum(page["title"] is None for page in pages if page)
     assert {row.outcome for row in first.scores.collect()} == {"inserted"}
-    assert spark.read.parquet(*table.read().inputFiles()).columns == ["title", "score"]
+    assert spark.read.parquet(*table.read().inputFiles()).columns == ["title", "score", "_bucket"]
 
     for folder, outcome in ((awkward_dir, "updated"), (empty_dir, "kept")):
         again = run(folder).scores.select("title", "score", "outcome")
         assert_same_rows(again, [(row.title, row.score, outcome) for row in first.scores.collect()])
 
 
+def test_news_job_reads_one_folder_per_site(spark, awkward_dir, tmp_path):
+    paths = []
+    for name in ("search_pages", "article_pages"):
+        for index, is_wire in enumerate((True, False)):
+            rows = [row for row in records(awkward_dir, name) if (row["site"] == "wire") == is_wire]
+            paths.append(f"{write_tables(tmp_path / str(index), {name: rows})}/{name}.parquet")
+    table = scores.open_score_table(spark, awkward_dir, str(tmp_path))
+    run = news_job.run_from_searches(spark, paths[:2], paths[2:], table, str(tmp_path))
+    assert_same_rows(run.scores, news_job.news_sentiment_run(spark, awkward_dir))
+
+
+def test_daily_run_takes_the_callers_settings_into_a_database(spark, awkward_dir, export_dir, tmp_path):
+    table = SqlScoreTable(spark, f"jdbc:derby:{tmp_path}/db;create=true", "scores", {"user": "reports"})
+    settings = {"scorer": F.length, "profiles": SITES[:1]}
+    expected = news_job.news_sentiment_run(spark, awkward_dir, **settings)
+    assert_same_rows(news_job.news_sentiment_run(spark, awkward_dir, table=table, **settings), expected)
+
+    run = daily.run_daily(spark, awkward_dir, str(export_dir), f"{tmp_path}/out", table=table, k=3, **settings)
+    overview = run.overview()
+    assert_same_rows(overview.where("report = 'sentiment_scores'")["title", "metric"], expected["title", "score"])
+    assert overview.where("report = 'similar_movies'").count() == 3
+
+
+def test_a_catalog_too_wide_for_one_table_is_exported_in_blocks(spark, tmp_path):
+    films = range(12_000)
+    rows = {
+        "users": [(0,), (1,)],
+        "movies": [(film, f"Film {film:05}") for film in films],
+        "ratings": [(film % 2, film, film % 5 + 1) for film in films],
+    }
+    user_title_matrix_wide(spark, write_tables(tmp_path, rows), f"{tmp_path}/out")
+    blocks = [pq.read_table(path) for path in tmp_path.glob("out/user_title_matrix_wide/block-*")]
+    columns = {name: values for block in blocks for name, values in block.sort_by("user_id").to_pydict().items()}
+    expected = {f"Film {film:05}": [(film % 5 + 1) * (film % 2 == user) for user in (0, 1)] for film in films}
+    assert len(blocks) == 3 and columns == {"user_id": [0, 1]} | expected
+
+
 def test_a_second_backfill_scores_nothing(spark, awkward_dir, tmp_path):
     first = tuples(scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path)))
     second = scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path), scorer=F.raise_error)
@@ -159,7 +200,7 @@ def test_daily_run_retries_a_failed_step(spark, awkward_dir, export_dir, tmp_pat
         return run_from_files(*arguments, **options)
 
     monkeypatch.setattr(daily, "run_from_files", fail_once)
-    rows = tuples(daily.run_daily(spark, awkward_dir, str(export_dir), f"{tmp_path}/out", retry_delay=0))
+    rows = tuples(daily.run_daily(spark, awkward_dir, str(export_dir), f"{tmp_path}/out", retry_delay=0).row_counts())
     assert len(attempts) == 2
     assert [stage for _, stage, n_rows in rows if n_rows] == [1, 2, 2, 2, 2]
 

@@ -8,15 +8,26 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from reelwire.cli import named_queries
+from reelwire.sources.archives import unzip
+from reelwire.sources.tables import read_table
 
 QUERIES = named_queries()
 
 # Queries that list their findings even if every count is 0.
 ROWS_WITHOUT_INPUT = {"ratings_integrity_audit": 9, "export_field_audit": 33}
 
+# The only broadcast that may be forced is the bitmap of `likely_matches`, whose size is fixed.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BroadcastHashJoin (?!.*_filter_word)|BatchEvalPython"
+    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The plan as a tree, followed by the columns that enter each of its exchanges."""
+    execution = rows._jdf.queryExecution()
+    detailed = rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return "\n".join([execution.executedPlan().toString(), *re.findall(r"\) Exchange\nInput .*", detailed)])
 
 
 @pytest.fixture
@@ -40,11 +51,38 @@ def plans(spark, monkeypatch) -> list[str]:
 def test_empty_tables_give_no_rows_and_no_plan_needs_a_small_table(spark, empty_dir, plans, name):
     result = QUERIES[name](spark, empty_dir)
     for plan in (*plans, physical_plan(result)):
-        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan), plan
-        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+        assert not UNSCALABLE.search(plan), plan
     assert result.count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", ["title_correlation_matrix", "approx_similar_title_pairs", "approx_similar_users"])
+def test_plans_for_wide_catalogs_need_no_small_table(spark, awkward_dir, plans, monkeypatch, name):
+    monkeypatch.setattr("reelwire.operators.pair_sums.SEGMENT_CELLS", 4)
+    monkeypatch.setattr("reelwire.operators.pair_sums.DENSE_COLUMNS", 4)
+    result = QUERIES[name](spark, awkward_dir)
+    for plan in (*plans, physical_plan(result)):
+        assert not UNSCALABLE.search(plan), plan
+
+
+@pytest.mark.parametrize(
+    "name", ["news_sentiment_run", "keyword_sentiment_run", "replay_daily_news_runs", "archive_audit"]
+)
+def test_pages_and_archives_are_never_shuffled(spark, awkward_dir, plans, name):
+    QUERIES[name](spark, awkward_dir)
+    assert_nothing_raw_is_shuffled(plans)
+
+
+def test_unzipping_shuffles_no_bytes(spark, awkward_dir, tmp_path, plans):
+    unzip(read_table(spark, awkward_dir, "export_archives"), "archive_id", str(tmp_path))
+    assert_nothing_raw_is_shuffled(plans)
+
+
+def assert_nothing_raw_is_shuffled(plans: list[str]) -> None:
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", "\n".join(plans))
+    assert shuffled and not re.search("html|zip_bytes|member_bytes|lines#", "".join(shuffled)), shuffled
+    assert not re.search(r"partial_\w+\(.*\b(html|zip_bytes)#", "\n".join(plans))
+
+
 @pytest.mark.parametrize("name", ["top_rated_movies", "top_genres", "similar_movies"])
 def test_reports_scan_the_ratings_once_and_stay_in_the_jvm(spark, awkward_dir, plans, name):
     QUERIES[name](spark, awkward_dir)

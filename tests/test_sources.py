@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelwire.scratch import materialize, shared_folder
+from reelwire.scratch import keep_only_result, materialize, pass_store, shared_folder
 from reelwire.sources import archives, keyed_table
 from reelwire.sources.delimited import LAYOUTS, USER_FILE, RejectedLinesError, load_file
 from reelwire.sources.keyed_table import KeyedTable
@@ -72,14 +72,42 @@ def test_archives_expand_whole_or_not_at_all(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/archives").select("number"), zip(unreadable))
 
 
+@pytest.mark.parametrize("held_bytes", [0, 1 << 20])
+def test_no_archive_is_skipped_for_its_name_or_stops_the_job_by_its_size(spark, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr(archives, "_HELD_BYTES", held_bytes)
+    folder = tmp_path / "100% [new]"
+    (folder / "_inner").mkdir(parents=True)
+    for name in ("_b.zip", ".c.zip", "_inner/d #1.zip"):
+        (folder / name).write_bytes(zipped({"x": name.encode()}))
+    (folder / "bomb.zip").write_bytes(zipped({"small": b"a", "large": bytes(2000)}))
+    # A zip may follow any other bytes. These 3 GiB are a hole that takes no disk space.
+    with open(folder / "huge.zip", "wb") as file:
+        file.seek(3 << 30)
+        file.write(zipped({"x": b"huge.zip"}))
+
+    members = archives.unzip(archives.read_archives(spark, str(folder)), "archive", f"{tmp_path}/out", 1000)
+    expected = [(f"{folder}/{name}", name.encode()) for name in ("_b.zip", ".c.zip", "_inner/d #1.zip", "huge.zip")]
+    assert_same_rows(members.select("archive", "member_bytes"), expected)
+    [(archive, problem)] = tuples(spark.read.parquet(f"{tmp_path}/out/quarantine/archives"))
+    assert archive == f"{folder}/bomb.zip" and "large has 2000 bytes" in problem
+
+
+def test_repeats_that_pass_the_key_filter_are_still_left_out(spark, monkeypatch):
+    monkeypatch.setattr("reelwire.operators.joins._FILTER_WORDS", 1)
+    contents = [zipped({"u.data": b"%d" % number}) for number in range(50)]
+    downloads = spark.createDataFrame(enumerate(3 * contents), "id INT, zip_bytes BINARY")
+    lines = archives.open_deliveries(downloads, "id").lines()
+    assert_same_rows(lines.select("id", "line_bytes"), [(number, b"%d" % number) for number in range(50)])
+
+
 def test_member_files_stay_inside_their_archives_folder(spark, tmp_path):
-    names = ["a/b.gz", "../../up", "/root", "..\\back", ".."]
+    names = ["a/b.gz", "../../up", "/root", "..\\back", "..", "up"]
     rows = [("../x", position, name, b"data") for position, name in enumerate(names, 1)]
     members = spark.createDataFrame(rows, "archive STRING, member_pos INT, member STRING, member_bytes BINARY")
     archives.write_member_files(members, "archive", f"{tmp_path}/deep/files")
     home = tmp_path / "deep/files" / safe_name("../x")
     written = {str(path.relative_to(home)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
-    assert written == dict.fromkeys(["a/b.gz", "up", "root", "back", "member-5"], b"data")
+    assert written == dict.fromkeys(["1/a/b.gz", "2/up", "3/root", "4/back", "5/member", "6/up"], b"data")
 
 
 def test_a_large_member_is_cut_between_lines(spark):
@@ -133,6 +161,32 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_loops_and_finished_jobs_free_their_intermediate_tables(spark):
+    def exists(rows) -> bool:
+        return all(Path(path.removeprefix("file:")).exists() for path in rows.inputFiles())
+
+    store = pass_store()
+    first = store(spark.range(3))
+    second = store(first.selectExpr("id + 1 AS id"))
+    assert not exists(first) and exists(second)
+
+    steps = []
+    result = keep_only_result(spark, lambda: steps.append(materialize(second)) or steps[0])
+    assert not exists(steps[0]) and exists(second)
+    assert_same_rows(result, [(1,), (2,), (3,)])
+
+
+def rows_scanned(plan) -> int:
+    """How many rows the file scans of an executed plan have read."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_scanned(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_scanned(plan.plan())
+    if plan.nodeName().startswith("Scan parquet"):
+        return plan.metrics().apply("numOutputRows").value()
+    return sum(rows_scanned(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -164,6 +218,23 @@ class TestKeyedTable:
             assert_same_rows(table.read(before=version + 1), [("A", float(version)), ("B", 0.2)])
         assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
+        needed = {Path(path).parent.name for before in (4, None) for path in table.read(before).inputFiles()}
+        replaced = {Path(path).name for path in table.replaced_paths()}
+        assert len(replaced) == 4 and not replaced & needed
+
+    def test_small_batches_neither_read_nor_rewrite_a_large_table(self, spark, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+        table.replace(spark.range(1_000_000, numPartitions=1).selectExpr("string(id) AS title", "0D AS score"))
+        large = set(table.read().inputFiles())
+        found = table.matching(spark.createDataFrame([("7", 1.0)], SCORES))
+        assert found.collect() == [("7", 0.0)]
+        assert 0 < rows_scanned(found._jdf.queryExecution().executedPlan()) <= 50_000
+
+        for title in "123":
+            table.merge(spark.createDataFrame([(title, 1.0)], SCORES))
+        assert large < set(table.read().inputFiles())
+        assert tuples(table.read().agg(F.count("*"), F.sum("score"))) == [(1_000_000, 3.0)]
+
 
 class TestSqlTable:
     @pytest.fixture
@@ -183,6 +254,12 @@ class TestSqlTable:
         table.merge(spark.createDataFrame([("a ", None), ("it's", 1 / 3)], SCORES))
         assert set(tuples(table.read())) == {("a", 0.1), ("a ", None), ("it's", 1 / 3)}
 
+    def test_titles_of_any_length_are_told_apart(self, spark, table):
+        for score in (0.3, 0.4):
+            long = [("\xe9" * 100_000 + end, score) for end in ("", " ", "a", "A")]
+            table.merge(spark.createDataFrame(long, SCORES))
+        assert_same_rows(table.read(), [("a", 0.1), ("a ", 0.2), *long])
+
     def test_table_names_cannot_carry_sql(self, spark):
         with pytest.raises(ValueError, match="plain table name"):
             SqlScoreTable(spark, "jdbc:derby:unused", "scores; DROP TABLE users")

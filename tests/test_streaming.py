@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -19,8 +20,8 @@ from tests.support import assert_same_rows, deliver, records, tuples
 # Each stream with the tables that arrive, and the table whose commit a stop prevents.
 STREAMS = {
     ingest.stream_archive_ingest: (["export_archives"], "ledger"),
-    news.stream_sentiment_scores: (["article_pages"], "table"),
-    news.stream_score_upserts: (["score_updates"], "table"),
+    news.stream_sentiment_scores: (["article_pages"], "winners"),
+    news.stream_score_upserts: (["score_updates"], "sentiment_scores"),
     news.stream_link_registry: (["search_pages"], "table"),
     news.stream_link_page_matches: (["search_pages", "article_pages"], None),
     news.stream_ticker_sentiment: (["articles"], "table"),
@@ -71,9 +72,14 @@ def test_deliveries_in_any_order_with_a_stop_between(spark, awkward_dir, tmp_pat
     assert data_files(tmp_path / "out") == written
 
 
-def test_a_bound_on_lateness_loses_no_match_within_it(spark, awkward_dir):
-    bounded = news.stream_link_page_matches(spark, awkward_dir, max_lateness="30 days")
-    assert_same_rows(bounded, news.stream_link_page_matches(spark, awkward_dir))
+def test_a_pinned_url_is_matched_in_several_tasks_and_each_link_once(spark, tmp_path):
+    noon, url = datetime(2024, 10, 1, 12), "https://wire.example/pinned"
+    result = f'<a data-sectiontype="default" href="{url}"></a>'
+    deliver(tmp_path, "search_pages", [(n, "wire", "Acme", noon, url, result) for n in range(400)])
+    deliver(tmp_path, "article_pages", 2 * [(7, "wire", url, noon, "<h1>Pinned</h1>")])
+    matches = news.stream_link_page_matches(spark, str(tmp_path))
+    assert_same_rows(matches.select("search_id", "page_id"), [(n, 7) for n in range(400)])
+    assert max(spark.read.parquet(path).count() for path in matches.inputFiles()) < 200
 
 
 def test_archives_are_loaded_into_typed_tables(spark, data_dir, tmp_path):
