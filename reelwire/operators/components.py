@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.operators.grouping import with_totals
-from reelwire.scratch import materialize
+from reelwire.scratch import materialize, pass_store
 
 # How many Arrow batches of edges a task holds at a time.
 _BATCHES_AT_ONCE = 50
@@ -25,12 +25,12 @@ _BATCHES_AT_ONCE = 50
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that the edges `(a, b)` link to another one: `component`, the least node it is connected to."""
-    merges = []
-    remaining = materialize(_distinct_edges(edges))
+    merges, store = [], pass_store()
+    remaining = store(_distinct_edges(edges))
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        remaining = materialize(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        remaining = store(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     if not merges:
         return remaining.toDF("node", "component")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ SEGMENT_CELLS = 2048
 DENSE_COLUMNS = 2048
 # How many products a task holds at a time.
 CHUNK_PRODUCTS = 250_000
+# With more columns, this many chunks are combined before their sums leave the task (about 200 MB while sorting).
+_CHUNKS_PER_SUM = 16
 
 _Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -136,7 +139,8 @@ def _add_in_slots(chunks: Iterator[tuple[np.ndarray, np.ndarray]], n_columns: in
 
 
 def _add_by_sorting(chunks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[_Sums]:
-    for pairs, products in chunks:
+    while held := list(islice(chunks, _CHUNKS_PER_SUM)):
+        pairs, products = map(np.concatenate, zip(*held))
         if len(pairs):
             seen, slot, counts = np.unique(pairs, return_inverse=True, return_counts=True)
             yield seen, np.bincount(slot, products), counts

@@ -18,8 +18,10 @@ def unpivot_flags(rows: DataFrame, ids: Sequence[str], labels: Mapping[str, str]
     return rows.unpivot(list(ids), [F.col(column).alias(name) for column, name in labels.items()], label, value)
 
 
-def pivot_matrix(sparse: DataFrame, row: str, positions: str, values: str, names: Sequence[str]) -> DataFrame:
-    """Widen sparse rows: the value at position i goes to a column called `names[i]`, and missing cells become 0.
+def pivot_matrix(
+    sparse: DataFrame, row: str, positions: str, values: str, names: Sequence[str], first: int = 0
+) -> DataFrame:
+    """Widen sparse rows: the value at position `first` + i goes to the column `names[i]`, and missing cells become 0.
 
     `GroupedData.pivot` would carry every zero through its shuffle, and takes long to plan for thousands of columns.
     """
@@ -30,7 +32,9 @@ def pivot_matrix(sparse: DataFrame, row: str, positions: str, values: str, names
         for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
             dense = np.zeros((len(plain_names), len(rows)))
             owner = np.repeat(np.arange(len(rows)), rows[positions].value_lengths())
-            dense[rows[positions].flatten(), owner] = rows[values].flatten()
+            column = rows[positions].flatten().to_numpy() - first
+            is_named = (column >= 0) & (column < len(plain_names))
+            dense[column[is_named], owner[is_named]] = rows[values].flatten().to_numpy()[is_named]
             yield pa.record_batch([rows[row], *dense], [row, *plain_names])
 
     schema = StructType([sparse.schema[row], *(StructField(name, DoubleType()) for name in plain_names)])

@@ -20,8 +20,11 @@ from reelwire.scratch import materialize
 _SLICE = "_slice"
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
-    """The stored rows with their 32-bit position from 0, and their number. Only the slices' sizes are collected."""
+def with_positions(rows: DataFrame, order: Sequence[Column | str], kind: str = "int") -> tuple[DataFrame, int]:
+    """The stored rows with their `position` from 0, and their number. Only the slices' sizes are collected.
+
+    A position that indexes an array must be an `int`; number anything that grows with the data as `bigint`.
+    """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     # Such an id holds the number of the slice above 33 bits that count the rows inside it.
@@ -29,7 +32,7 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str = "
     sizes = dict(stored.groupBy(slice_no).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     position = F.expr(f"array({', '.join(map(str, starts))})")[slice_no] + F.col("_id") % 2**33
-    return stored.select(*rows.columns, position.cast("int").alias(name)), sum(sizes.values())
+    return stored.select(*rows.columns, position.cast(kind).alias("position")), sum(sizes.values())
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

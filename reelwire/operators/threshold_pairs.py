@@ -1,9 +1,12 @@
 """The strongly correlated titles of a catalog that is too large for the full matrix.
 
-Only titles that share a rater are paired. Even that would be quadratic for a user who rated much of the catalog, so
-such heavy users are kept apart. By the Cauchy-Schwarz inequality, all of them together add at most the product of two
-titles' `reach` to their correlation, where reach is the length of a title's scaled ratings by heavy users. Pairs that
-cannot meet the threshold even then are never formed, and the others get their exact value.
+Two titles without a shared rater correlate at minus the product of their `offset`s, which is positive only if one
+title's ratings sum to less than 0. Apart from those few, only titles that share a rater are paired.
+
+Even that would be quadratic for a user who rated much of the catalog, so such heavy users are kept apart. By the
+Cauchy-Schwarz inequality, all of them together add at most the product of two titles' `reach` to their correlation,
+where reach is the length of a title's scaled ratings by heavy users. Pairs that cannot meet the threshold even then
+are never formed, and the others get their exact value.
 """
 
 from __future__ import annotations
@@ -19,14 +22,32 @@ from reelwire.scratch import materialize
 _SLACK = 1e-9
 
 
-def co_rated_pairs(matrix: RatingMatrix, at_least: float) -> DataFrame:
-    """`title_a`, `title_b` and the exact `correlation` of the titles that share a rater and reach `at_least`."""
-    sums = _promising_sums(matrix, at_least - _SLACK) if matrix.users.has_long_rows else pair_sums(matrix.users)
+def strong_pairs(matrix: RatingMatrix, at_least: float) -> DataFrame:
+    """`title_a`, `title_b` and the exact `correlation` of all titles that reach the positive threshold `at_least`."""
+    if at_least <= _SLACK:
+        raise ValueError("The threshold must be positive; for all pairs, use the correlation matrix.")
+    opposed = _opposed_pairs(matrix, at_least - _SLACK)
+    if matrix.users.has_long_rows:
+        sums = _promising_sums(matrix, opposed, at_least - _SLACK)
+    else:
+        sums = _add_up(pair_sums(matrix.users).drop("n_shared").union(opposed))
     pairs = _correlate(sums, matrix.titles, matrix.n_users)
     return pairs.where(F.col("correlation") >= at_least).select("title_a", "title_b", "correlation")
 
 
-def _promising_sums(matrix: RatingMatrix, at_least: float) -> DataFrame:
+def _opposed_pairs(matrix: RatingMatrix, at_least: float) -> DataFrame:
+    """`a`, `b` and a `dot` of 0 for the titles whose offsets alone reach the threshold, joined on their magnitude."""
+    offset = F.col("total") / deviation(matrix.n_users, F.col("total"), F.col("squares"))
+    titles = matrix.titles.select("position", offset.alias("offset"))
+    positive = titles.where("offset > 0").selectExpr("position AS x", "offset AS up", "floor(log2(offset)) AS band")
+    bands = F.lit([band for (band,) in positive.select("band").distinct().collect()]).cast("array<bigint>")
+    negative = titles.where("offset < 0").withColumn("band", F.explode(bands))
+    in_reach = negative.where(-F.col("offset") * F.pow(2, F.col("band") + 1) >= at_least)
+    pairs = in_reach.join(positive, "band").where(-F.col("offset") * F.col("up") >= at_least)
+    return pairs.selectExpr("least(position, x) AS a", "greatest(position, x) AS b", "0D AS dot")
+
+
+def _promising_sums(matrix: RatingMatrix, opposed: DataFrame, at_least: float) -> DataFrame:
     n, segments = matrix.n_users, matrix.users.segments
     light = matrix.users._replace(segments=segments.where("n_segments = 1"), has_long_rows=False)
     heavy = materialize(matrix.users._replace(segments=segments.where("n_segments > 1")).cells())
@@ -40,7 +61,7 @@ def _promising_sums(matrix: RatingMatrix, at_least: float) -> DataFrame:
     lift = titles.agg(F.greatest(-F.min("offset") * F.max("offset"), F.lit(0.0))).first()[0]
     reaches = heavy.join(titles, "position").selectExpr("row", "position", "reach AS value")
     heavy_only = pair_sums(pack_rows(reaches, matrix.users.n_columns), min_product=at_least - lift)
-    known = pair_sums(light).unionByName(heavy_only.withColumn("dot", F.lit(0.0)))
+    known = pair_sums(light).unionByName(heavy_only.withColumn("dot", F.lit(0.0))).drop("n_shared").union(opposed)
     in_reach = _correlate(_add_up(known), titles, n).where(F.expr("correlation + reach_a * reach_b") >= at_least)
     candidates = materialize(in_reach.select("a", "b", "dot"))
 

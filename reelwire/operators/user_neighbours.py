@@ -5,7 +5,8 @@ together. The sorted table is cut into stretches of fixed length, within which c
 independent sorts make up for the neighbours that one of them separates.
 
 There are no buckets that could grow: a title that everybody rated, or a crowd of identical users, only makes more
-stretches, and the work is linear in the number of users.
+stretches, and the work is linear in the number of users. Stretches are cut by position in the whole sort, so the
+result does not depend on partitions or batches.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.operators.correlation import RatingMatrix, deviation
+from reelwire.operators.correlation import RANK_DECIMALS, RatingMatrix, deviation
 from reelwire.operators.ranking import top_k_per_group
+from reelwire.operators.sequences import with_positions
 from reelwire.scratch import materialize
 
 SORTS = 4
@@ -36,18 +38,25 @@ def nearest_users(matrix: RatingMatrix, k: int, sorts: int = SORTS, stretch_user
     spread = deviation(matrix.n_titles, total, squares)
     # The correlation of two users is scale·scale·Σxy − offset·offset.
     factors = {"scale": math.sqrt(matrix.n_titles) / spread, "offset": total / spread}
-    users = materialize(matrix.users.whole_rows().withColumns(factors)).where("scale IS NOT NULL")
+    # Cells are put in a fixed order, so that sums over them round alike in every run.
+    cells = F.sort_array(F.arrays_zip("positions", "values"))
+    rows = matrix.users.whole_rows().withColumn("cells", cells).select("row", "cells.positions", "cells.values")
+    users = materialize(rows.withColumns(factors)).where("scale IS NOT NULL")
 
     hashes = [f"hash_{index}" for index in range(HASHES_PER_SORT)]
     schema = ", ".join([users.schema.toDDL(), *(f"{name} BIGINT" for name in ("sort_no", *hashes))])
     order = ["sort_no", *hashes, F.xxhash64("sort_no", "row")]
     signed = users.mapInArrow(partial(_sign, sorts=sorts), schema)
-    # A cut between partitions also cuts a stretch, so each partition gets at least several of them.
-    most_tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(most_tasks, matrix.n_users * sorts // (8 * stretch_users) + 1)
-    in_order = signed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop(*hashes)
-    search = partial(_search, k=k, length=stretch_users)
-    candidates = in_order.mapInArrow(search, "user_id BIGINT, neighbour_id BIGINT, correlation DOUBLE")
+    in_order, _ = with_positions(signed, order, "bigint")
+    n_users = max(users.count(), 1)
+    n_stretches = math.ceil(n_users / stretch_users)
+    stretch = F.expr(f"cast(position AS DECIMAL(19)) * {n_stretches} DIV {n_users}")
+    stretches = in_order.drop(*hashes).withColumn("stretch", stretch).groupBy("stretch")
+
+    def search(members: pa.Table) -> pa.Table:
+        return pa.table(_nearest_within(members.sort_by("row").combine_chunks().to_batches()[0], k))
+
+    candidates = stretches.applyInArrow(search, "user_id BIGINT, neighbour_id BIGINT, correlation DOUBLE")
     # A user has at most `sorts * k` candidates, so one shuffle by user serves both steps.
     distinct = candidates.repartition("user_id").dropDuplicates(["user_id", "neighbour_id"])
     ranked = top_k_per_group(distinct, ["user_id"], [F.desc("correlation"), "neighbour_id"], k)
@@ -84,15 +93,8 @@ def _exponential(titles: np.ndarray, seed: int) -> np.ndarray:
     return -np.log((((bits ^ (bits >> 31)) >> 11) + 0.5) / 2**53)
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for one_sort in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["sort_no"].to_numpy())) + 1):
-            for stretch in np.array_split(one_sort, math.ceil(len(one_sort) / length)):
-                yield _nearest_within(batch.slice(stretch[0], len(stretch)), k)
-
-
 def _nearest_within(users: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    ids, correlation = users["row"].to_numpy(), _correlations(users)
+    ids, correlation = users["row"].to_numpy(), _correlations(users).round(RANK_DECIMALS)
     everyone, k = np.arange(len(ids)), min(k, len(ids) - 1)
     best, values = np.zeros((k, len(ids)), int), np.zeros((k, len(ids)))
     np.fill_diagonal(correlation, -np.inf)

@@ -11,11 +11,10 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.operators.sequences import with_positions
+from reelwire.operators.factors import factorize
 from reelwire.plans.learning.holdout import HOLD_OUT_FROM, split_by_time
 from reelwire.plans.ratings.facts import HIGHEST_RATING, LOWEST_RATING
 from reelwire.scratch import materialize, output_folder
@@ -29,19 +28,15 @@ BIAS_DAMPING = 3
 FACTORS = 8
 FACTOR_PASSES = 4
 REGULARIZATION = 0.15
-# The factors of a film are solved in one task. A film with more raters than this is therefore learned as several
-# copies, each from its own share of the users.
-RATERS_PER_COPY = 500_000
-PAIRS_PER_BLOCK = 5_000_000
 
 
 class RatingModel(NamedTuple):
     """The tables of a model, which are saved side by side."""
 
     overall: DataFrame  # mean
-    films: DataFrame  # item_id, film_mean, film_bias, n_copies
+    films: DataFrame  # item_id, film_mean, film_bias
     users: DataFrame  # user_id, user_bias, taste
-    traits: DataFrame  # item_id, copy, traits
+    traits: DataFrame  # item_id, traits
 
     def save(self, path: str) -> RatingModel:
         """Write the model in place of the previous one, and return the saved copy."""
@@ -54,8 +49,8 @@ class RatingModel(NamedTuple):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted_rating`, and the film's plain mean as `baseline_rating`, to pairs of user and film."""
-        known = pairs.join(self.films, "item_id", "left").withColumn("copy", _copy())
-        known = known.join(self.traits, ["item_id", "copy"], "left").join(self.users, "user_id", "left")
+        known = pairs.join(self.films, "item_id", "left").join(self.traits, "item_id", "left")
+        known = known.join(self.users, "user_id", "left")
         mean = F.lit(self.overall.first()["mean"])
         suitability = F.expr("aggregate(zip_with(taste, traits, (x, y) -> x * y), 0D, (total, x) -> total + x)")
         rating = sum((F.coalesce(part, F.lit(0.0)) for part in ("film_bias", "user_bias", suitability)), mean)
@@ -66,38 +61,25 @@ class RatingModel(NamedTuple):
         )
 
 
-def train_rating_model(ratings: DataFrame, raters_per_copy: int = RATERS_PER_COPY, seed: int = 42) -> RatingModel:
+def train_rating_model(ratings: DataFrame, seed: int = 42) -> RatingModel:
     spark, n, total = ratings.sparkSession, F.col("n"), F.col("total")
     votes = ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     pairs = materialize(votes)
-    n_pairs = pairs.count()
-    mean = pairs.agg(F.sum(total) / F.sum(n)).first()[0] if n_pairs else (LOWEST_RATING + HIGHEST_RATING) / 2
+    mean = pairs.agg(F.sum(total) / F.sum(n)).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
 
     films = materialize(
         pairs.groupBy("item_id").agg(
             (F.sum(total) / F.sum(n)).alias("film_mean"),
             (F.sum(total - n * mean) / (F.sum(n) + BIAS_DAMPING)).alias("film_bias"),
-            F.ceil(F.count("*") / raters_per_copy).alias("n_copies"),
         )
     )
-    pairs = pairs.join(films, "item_id").withColumns({"excess": total / n - mean - F.col("film_bias"), "copy": _copy()})
-    users = pairs.groupBy("user_id").agg((F.sum(n * F.col("excess")) / (F.sum(n) + BIAS_DAMPING)).alias("user_bias"))
-    copies = films.selectExpr("item_id", "explode(sequence(0, n_copies - 1)) AS copy")
-
-    # The solver takes 32-bit ids only.
-    (users, _), (copies, _) = run_together(
-        spark,
-        lambda: with_positions(users, ["user_id"], "user"),
-        lambda: with_positions(copies, ["item_id", "copy"], "item"),
-    )
-    residuals = pairs.join(users, "user_id").join(copies, ["item_id", "copy"])
-    tastes, traits = _factorize(residuals.selectExpr("user", "item", "excess - user_bias AS rating"), n_pairs, seed)
-    return RatingModel(
-        spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean")),
-        films,
-        users.join(tastes.toDF("user", "taste"), "user").drop("user"),
-        copies.join(traits.toDF("item", "traits"), "item").drop("item"),
-    )
+    pairs = pairs.join(films, "item_id").withColumn("excess", total / n - mean - F.col("film_bias"))
+    user_bias = (F.sum(n * F.col("excess")) / (F.sum(n) + BIAS_DAMPING)).alias("user_bias")
+    users = materialize(pairs.groupBy("user_id").agg(user_bias))
+    residuals = pairs.join(users, "user_id").selectExpr("user_id", "item_id", "excess - user_bias AS value")
+    tastes, traits = factorize(materialize(residuals), FACTORS, FACTOR_PASSES, REGULARIZATION, seed)
+    overall = spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean"))
+    return RatingModel(overall, films, users.join(tastes, "user_id"), traits)
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
@@ -124,18 +106,3 @@ def predict_ratings(
     errors = write_report(prediction_errors(predictions), f"{folder}/rating_errors")
     log.info("Held-out ratings: %s", errors.first().asDict())
     return predictions.drop("variance", "baseline_rating")
-
-
-def _copy() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.col("n_copies"))
-
-
-def _factorize(residuals: DataFrame, n_pairs: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    spark = residuals.sparkSession
-    if not n_pairs:
-        nothing = spark.createDataFrame([], "id INT, features ARRAY<FLOAT>")
-        return nothing, nothing
-    blocks = max(spark.sparkContext.defaultParallelism, n_pairs // PAIRS_PER_BLOCK)
-    solver = ALS(rank=FACTORS, maxIter=FACTOR_PASSES, regParam=REGULARIZATION, seed=seed).setNumBlocks(blocks)
-    model = solver.fit(residuals)
-    return model.userFactors, model.itemFactors

@@ -81,11 +81,12 @@ def learned_recommendations(
     output_dir: str | None = None,
     *,
     k: int = LIST_LENGTH,
+    n_neighbours: int = NEIGHBOURS,
     hold_out_from: int = HOLD_OUT_FROM,
 ) -> DataFrame:
     """Learn from the earlier ratings, save the model, and write a list of unseen films for every user in them."""
     folder = output_folder(spark, output_dir)
     training, _ = split_by_time(read_table(spark, data_dir, "ratings"), hold_out_from)
     seen = materialize(training.select("user_id", "item_id").distinct())
-    model = train_recommender(seen).save(f"{folder}/recommender")
+    model = train_recommender(seen, n_neighbours).save(f"{folder}/recommender")
     return write_table(model.recommend(seen, k), f"{folder}/recommendations")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwire.functions.scoring import Scorer
 from reelwire.plans.news.articles import distinct_articles
 from reelwire.plans.news.job import news_sentiment_run
-from reelwire.plans.news.scores import with_content, with_score
+from reelwire.plans.news.scores import ScoreTable, with_content, with_score
 from reelwire.scratch import materialize, output_folder
 from reelwire.sources.tables import read_table, write_table
 from reelwire.sources.text_formats import write_report
@@ -45,14 +45,20 @@ def train_scorer(articles: DataFrame, model_path: str) -> None:
 
 
 def load_scorer(spark: SparkSession, model_path: str) -> Scorer:
-    """A saved model as a scorer that gives the probability that a text is favourable."""
+    """A saved model as a scorer that gives the probability that a text is favourable.
+
+    Words are far from independent, so their summed evidence would call every long text certain. It is divided by the
+    square root of the number of telling words.
+    """
     weights = spark.sparkContext.broadcast(_log_odds(spark.read.schema(_MODEL_SCHEMA).parquet(model_path).toArrow()))
 
     @F.arrow_udf("double")
     def probability(slots: pa.Array) -> pa.Array:
         article = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
-        evidence = np.bincount(article, weights.value[slots.flatten().to_numpy()], len(slots))
-        return pa.array((1 + np.tanh((evidence + weights.value[_ARTICLE_SLOT]) / 2)) / 2)
+        by_word = weights.value[slots.flatten().to_numpy()]
+        evidence = np.bincount(article, by_word, len(slots)) + weights.value[_ARTICLE_SLOT]
+        n_telling = np.maximum(np.bincount(article, by_word != 0, len(slots)), 1)
+        return pa.array((1 + np.tanh(evidence / np.sqrt(n_telling) / 2)) / 2)
 
     return lambda text: probability(_slots(text))
 
@@ -69,9 +75,9 @@ def learned_sentiment_scores(
     """Learn from the older labelled articles, score the newer ones with the saved model, and report its accuracy."""
     folder, articles = output_folder(spark, output_dir), read_table(spark, data_dir, "articles")
     is_older = F.col("collected_at") < F.lit(train_before).cast("timestamp_ntz")
-    older, newer = (with_content(distinct_articles(articles.where(part))) for part in (is_older, ~is_older))
+    newer = with_content(distinct_articles(articles.where(~is_older)))
 
-    train_scorer(older, f"{folder}/sentiment_model")
+    train_scorer(_lessons(articles.where(is_older)), f"{folder}/sentiment_model")
     scored = with_score(newer, load_scorer(spark, f"{folder}/sentiment_model"))
     scored = materialize(scored.select("article_id", "title", "score", "tone_label"))
     scored = scored.withColumn("predicted_label", (F.col("score") >= 0.5).cast("int"))
@@ -81,11 +87,19 @@ def learned_sentiment_scores(
     return scored.drop("tone_label")
 
 
-def learned_news_sentiment_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_news_sentiment_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: ScoreTable | str | None = None
+) -> DataFrame:
     """Learn from all labelled articles and run the news job with that model, so that stored scores reflect the text."""
     folder = output_folder(spark, output_dir)
-    train_scorer(with_content(distinct_articles(read_table(spark, data_dir, "articles"))), f"{folder}/sentiment_model")
-    return news_sentiment_run(spark, data_dir, folder, scorer=load_scorer(spark, f"{folder}/sentiment_model"))
+    train_scorer(_lessons(read_table(spark, data_dir, "articles")), f"{folder}/sentiment_model")
+    scorer = load_scorer(spark, f"{folder}/sentiment_model")
+    return news_sentiment_run(spark, data_dir, folder, table=table, scorer=scorer)
+
+
+def _lessons(articles: DataFrame) -> DataFrame:
+    """The distinct labelled articles. The others, which are most, are dropped before the shuffle."""
+    return with_content(distinct_articles(articles.where("tone_label IN (0, 1)")))
 
 
 def _slots(text: Column) -> Column:

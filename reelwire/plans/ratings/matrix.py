@@ -20,8 +20,8 @@ from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import RatingTables, read_rating_tables, write_table
 
-# Spark cannot plan tables much wider than this. The sparse form has no such limit.
-MAX_WIDE_TITLES = 10_000
+# Spark cannot plan tables much wider than this, so the wide matrix is exported in blocks of columns.
+TITLES_PER_BLOCK = 5_000
 TASTE_DIMENSIONS = 5
 
 
@@ -84,20 +84,19 @@ def sparse_matrix(tables: RatingTables) -> SparseMatrix:
     return SparseMatrix(rows, titles.select("position", "title"), n_titles)
 
 
-def wide_matrix(matrix: SparseMatrix) -> DataFrame:
-    """One row per user with one column per title.
+def wide_matrix(matrix: SparseMatrix, positions: range) -> DataFrame:
+    """One row per user with one column for each title at the given positions.
 
     Column names ignore case, so a title that would clash with an earlier name gets ` #<position>` appended.
     """
-    if matrix.n_titles > MAX_WIDE_TITLES:
-        raise ValueError(f"{matrix.n_titles} titles are too many for one column each; use the sparse rows instead.")
+    titles = matrix.titles.where(F.col("position").between(positions.start, positions.stop - 1))
     names, taken = [], {"user_id"}
-    for position, name in sorted(matrix.titles.collect()):
+    for position, name in sorted(titles.collect()):
         while not name or name.upper().casefold() in taken:
             name = f"{name} #{position}"
         taken.add(name.upper().casefold())
         names.append(name)
-    return pivot_matrix(matrix.rows, "user_id", "positions", "cell_values", names)
+    return pivot_matrix(matrix.rows, "user_id", "positions", "cell_values", names, positions.start)
 
 
 def principal_components(matrix: RatingMatrix, k: int = TASTE_DIMENSIONS) -> DataFrame:
@@ -125,13 +124,28 @@ def user_title_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
     return vectors
 
 
-def user_title_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_title_matrix_wide(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    titles_per_block: int = TITLES_PER_BLOCK,
+    block: int = 0,
+) -> DataFrame:
     """The rating matrix with one named column per title, for tools that expect a plain table.
 
-    It is nearly all zeros and slow to write, so it is only written if there is an `output_dir` to keep it in.
+    The titles are dealt into blocks of columns, each a table with every `user_id`. All blocks are written to
+    `output_dir`, and the one numbered `block` is returned. They are nearly all zeros and slow to write, so without a
+    folder to keep them in, only that one is computed.
     """
-    wide = wide_matrix(sparse_matrix(read_rating_tables(spark, data_dir)))
-    return write_table(wide, f"{output_dir}/user_title_matrix_wide") if output_dir else wide
+    matrix = sparse_matrix(read_rating_tables(spark, data_dir))
+    blocks = [range(start, start + titles_per_block) for start in range(0, max(matrix.n_titles, 1), titles_per_block)]
+    if not output_dir:
+        return wide_matrix(matrix, blocks[block])
+    matrix, folder = matrix._replace(rows=materialize(matrix.rows)), f"{output_dir}/user_title_matrix_wide"
+    written = [write_table(wide_matrix(matrix, own), f"{folder}/block-{number}") for number, own in enumerate(blocks)]
+    write_table(matrix.titles.withColumn("block", F.expr(f"position DIV {titles_per_block:d}")), f"{folder}/titles")
+    return written[block]
 
 
 def title_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

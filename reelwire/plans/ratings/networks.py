@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwire.plans.ratings.matrix import title_cells, title_key, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET
-from reelwire.scratch import materialize
+from reelwire.scratch import pass_store
 from reelwire.sources.tables import RatingTables, read_rating_tables, read_table
 
 CORE_FILMS_PER_USER = 3
@@ -35,16 +35,17 @@ class FilmBiases(NamedTuple):
 
 def rating_core(ratings: DataFrame, support: int = SUPPORT, films_per_user: int = CORE_FILMS_PER_USER) -> DataFrame:
     """The films of the largest submatrix with over `support` users per film and at least `films_per_user` each."""
+    store = pass_store()
     with _by_user(ratings.select("user_id", "item_id").distinct()) as pairs:
         raters = pairs.groupBy("item_id").agg(F.count("*").alias("n_raters"))
-        films = materialize(raters.where(F.col("n_raters") > support))
+        films = store(raters.where(F.col("n_raters") > support))
         n_before, n_films = None, films.count()
         # The films decide which users stay, so nothing changes any more once the films do not.
         while n_films != n_before:
             remaining = pairs.join(films.select("item_id", "n_raters"), "item_id")
             active = remaining.withColumn("n_films", _user_sum(F.lit(1))).where(F.col("n_films") >= films_per_user)
             core = active.groupBy("item_id", "n_raters").agg(F.count("*").alias("n_core_raters"))
-            films = materialize(core.where(F.col("n_core_raters") > support))
+            films = store(core.where(F.col("n_core_raters") > support))
             n_before, n_films = n_films, films.count()
     return films.select("item_id", "n_core_raters", "n_raters")
 
@@ -53,15 +54,16 @@ def walk_weights(
     tables: RatingTables, target: str, steps: int = WALK_STEPS, restart: float = WALK_RESTART
 ) -> DataFrame:
     """Where a walk from `target` stands after `steps` moves from a title to a rater and on to one of their titles."""
+    store = pass_store()
     with _by_user(title_cells(tables).drop("value")) as links:
         titles = links.groupBy("title_key").agg(F.count("*").alias("n_users"))
         start = (F.col("title_key") == title_key(F.lit(target))).cast("double")
-        weights = materialize(titles.select("title_key", "n_users", start.alias("start"), start.alias("weight")))
+        weights = store(titles.select("title_key", "n_users", start.alias("start"), start.alias("weight")))
         received = _user_sum(F.col("weight") / F.col("n_users")) / _user_sum(F.lit(1))
         weight = ((1 - restart) * F.sum("received") + restart * F.max("start")).alias("weight")
         for _ in range(steps):
             moved = links.join(weights, "title_key").withColumn("received", received).groupBy("title_key")
-            weights = materialize(moved.agg(F.count("*").alias("n_users"), F.max("start").alias("start"), weight))
+            weights = store(moved.agg(F.count("*").alias("n_users"), F.max("start").alias("start"), weight))
     target_is_rated = weights.agg(F.max("start")).scalar() > 0
     return with_titles(weights.where(target_is_rated).select("title_key", "weight"), tables.movies)
 
@@ -72,6 +74,7 @@ def fit_film_biases(ratings: DataFrame, passes: int = BIAS_PASSES, damping: floa
     Film and user biases are estimated in turn, starting with the films, which are estimated `passes` times.
     """
     votes = ratings.where("rating IS NOT NULL").groupBy("user_id", "item_id")
+    store = pass_store()
     with _by_user(votes.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))) as pairs:
         mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
         n, excess = F.col("n"), F.col("total") - F.col("n") * mean
@@ -81,10 +84,10 @@ def fit_film_biases(ratings: DataFrame, passes: int = BIAS_PASSES, damping: floa
             (F.sum("total") / F.sum(n)).alias("avg_rating"),
             (F.sum(excess - n * F.col("user_bias")) / (F.sum(n) + damping)).alias("film_bias"),
         )
-        films = materialize(pairs.withColumn("user_bias", F.lit(0.0)).groupBy("item_id").agg(*estimates))
+        films = store(pairs.withColumn("user_bias", F.lit(0.0)).groupBy("item_id").agg(*estimates))
         for _ in range(passes - 1):
             adjusted = pairs.join(films, "item_id").withColumn("user_bias", user_bias)
-            films = materialize(adjusted.groupBy("item_id").agg(*estimates))
+            films = store(adjusted.groupBy("item_id").agg(*estimates))
     return FilmBiases(mean, films)
 
 

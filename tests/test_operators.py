@@ -13,12 +13,14 @@ from reelwire.operators.components import connected_components
 from reelwire.operators.correlation import pack_matrix
 from reelwire.operators.correlation_tiles import nearest_titles, pearson_matrix
 from reelwire.operators.eigen import leading_eigenvectors
+from reelwire.operators.factors import factorize
 from reelwire.operators.grouping import last_per_key, more_distinct_than
+from reelwire.operators.joins import broadcast_if_small, likely_matches
 from reelwire.operators.pair_sums import DENSE_COLUMNS, pack_rows, pair_sums
 from reelwire.operators.phrases import find_phrases
 from reelwire.operators.ranking import top_k
 from reelwire.operators.sequences import collapse_runs, number_rows, with_positions, with_previous
-from reelwire.operators.threshold_pairs import co_rated_pairs
+from reelwire.operators.threshold_pairs import strong_pairs
 from tests import plain
 from tests.support import assert_same_rows, tuples
 
@@ -123,8 +125,15 @@ def test_pruning_heavy_users_loses_no_strong_pair(spark, monkeypatch, lowest_rat
     rng = np.random.default_rng(6)
     filled = rng.random((300, 150)) < np.array([1, 0.5, 0.4, *[0.02] * 297])[:, None]
     values = rng.integers(lowest_rating, 6, filled.shape) * filled
-    expected = [(a, b, r) for a, b, r, n_shared in dense_pairs(values) if n_shared and r >= 0.2]
-    assert_same_rows(co_rated_pairs(packed(spark, values), 0.2), expected)
+    expected = [(a, b, r) for a, b, r, _ in dense_pairs(values) if r >= 0.2]
+    assert_same_rows(strong_pairs(packed(spark, values), 0.2), expected)
+
+
+@pytest.mark.parametrize("segment_cells", [1, 30])
+def test_titles_without_a_shared_rater_can_be_a_strong_pair(spark, monkeypatch, segment_cells):
+    monkeypatch.setattr("reelwire.operators.pair_sums.SEGMENT_CELLS", segment_cells)
+    values = np.array([[5, 0, 1], [5, 0, 0], [0, -1, 1], [0, -1, 0]])
+    assert_same_rows(strong_pairs(packed(spark, values), 0.2), [("0000", "0001", 1.0)])
 
 
 def test_tiles_cope_with_whole_blocks_of_unrated_titles(spark):
@@ -155,8 +164,8 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a INT, b INT")), expected.items())
 
 
-@pytest.mark.parametrize("max_broadcast_chars", [1000, 0])
-def test_phrase_search_is_the_same_with_and_without_broadcast(spark, max_broadcast_chars):
+@pytest.mark.parametrize("max_broadcast_chars", [1000, 20])
+def test_phrase_search_is_the_same_with_one_shard_and_with_many(spark, max_broadcast_chars):
     phrases = ["Acme", "ACME", "acme bank of the north", "acme bank of the south", "a.c+", "\xc5", "", "x"]
     texts = ["The ACME Bank of the North", "a.c+ abcc", "\xe5 acme acme", "\N{CLAPPER BOARD}\nx", "acm", "", None]
     found = find_phrases(
@@ -169,6 +178,36 @@ def test_phrase_search_is_the_same_with_and_without_broadcast(spark, max_broadca
     assert_same_rows(found, [(n, p) for n, text in enumerate(lowered) for p in phrases if p and p.lower() in text])
 
 
+def test_all_shard_counts_lower_case_alike(spark):
+    # Only recent versions of Unicode know U+A7CB, as the capital of U+0264.
+    texts = spark.createDataFrame([(1, "\ua7cbx")], "id INT, text STRING")
+    phrases = spark.createDataFrame([("\u0264x",), ("X",)], "phrase STRING")
+    assert_same_rows(find_phrases(texts, ["id"], phrases, 2), find_phrases(texts, ["id"], phrases))
+
+
+def test_likely_matches_keep_every_wanted_row_and_few_others(spark):
+    passed = likely_matches(spark.range(-300_000, 300_000), spark.range(-300_000, 300_000, 3), "id")
+    assert passed.where("id % 3 = 0").count() == 200_000
+    assert 0 < passed.where("id % 3 != 0").count() < 1000
+
+
+def test_only_tables_of_a_checked_size_are_broadcast(spark):
+    rows = spark.range(100)
+    assert broadcast_if_small(rows, 1600) is not rows and broadcast_if_small(rows, 1599) is rows
+    with pytest.raises(TypeError):
+        broadcast_if_small(rows.selectExpr("string(id)"))
+
+
+def test_factors_recover_a_matrix_of_low_rank_whose_raters_are_in_all_tasks(spark):
+    rng = np.random.default_rng(8)
+    values = rng.normal(size=(300, 2)) @ rng.normal(size=(2, 12))
+    filled = (rng.random(values.shape) < 0.7) | (np.arange(12) == 0)
+    cells = [(2**40 + int(user), int(film), float(values[user, film])) for user, film in zip(*np.nonzero(filled))]
+    factors = factorize(spark.createDataFrame(cells, "user_id BIGINT, item_id BIGINT, value DOUBLE"), 2, 6, 1e-4, 0)
+    tastes, traits = (np.array([vector for _, vector in sorted(tuples(rows))]) for rows in factors)
+    assert np.sqrt(np.mean((tastes @ traits.T - values)[~filled] ** 2)) < 0.05
+
+
 @pytest.mark.parametrize("spectrum", [np.linspace(2, 1, 240), [3, 3, 1, *[0] * 237]], ids=["flat", "rank 3"])
 def test_eigenvectors_of_hard_spectra(spark, spectrum):
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(240, 240))).Q
