@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelwire.llm.blocks import lists, offsets_of, text_of, with_block_columns
+from reelwire.llm.blocks import BLOCK_BYTES, lists, offsets_of, text_of, with_block_columns
 from reelwire.llm.tokens import joined_bytes, mix
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -87,7 +88,26 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of a block of texts, each with its own 64-bit key."""
-        return _Segmentation(self, texts, keys, dropout).ids()
+        # The model expects a space before each text.
+        spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
+        if len(spaced) > 1:
+            return _Segmentation(self, spaced, keys, dropout).ids()
+        parts = (_Segmentation(self, [part], keys + start, dropout) for start, part in self._parts(spaced[0]))
+        ids = pa.concat_arrays([part.ids().flatten() for part in parts])
+        return lists(ids, np.array([0, len(ids)]))
+
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """A text in parts of about a block, each with its start. The cuts lie where no merge can cross."""
+        start = 0
+        while (cut := start + BLOCK_BYTES) < len(text):
+            while cut < len(text) and self._can_touch(text[cut - 1 : cut + 1]):
+                cut += 1
+            yield start, text[start:cut]
+            start = cut
+        yield start, text[start:]
+
+    def _can_touch(self, characters: str) -> bool:
+        return self._pair(*self.character_ids.take(list(map(ord, characters)), mode="clip").tolist()) in self._pairs
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts of a block of id lists."""
@@ -134,13 +154,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 class _Segmentation:
     """A block of texts as a linked list of pieces, each held at the position of its first character."""
 
-    def __init__(self, vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout: float):
+    def __init__(self, vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float):
         self.vocabulary, self.threshold = vocabulary, int(dropout * 2**53)
-        # Each text gets the model's leading space, and one closing position that merges with nothing.
-        padded = [f" {text}\0" if text else "\0" for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in padded])
+        # Each text gets one closing position, which merges with nothing.
+        lengths = np.array([len(text) + 1 for text in texts])
         self.offsets = offsets_of(lengths)
-        self.points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        self.points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         self.pieces = vocabulary.character_ids.take(self.points, mode="clip").astype(np.int64)
         self.pieces[self.offsets[1:] - 1] = vocabulary.none
         positions = np.arange(len(self.points))

@@ -61,6 +61,14 @@ def test_long_runs_skip_the_same_merges_as_short_ones(vocabulary, texts):
     assert found[0] == found[1]
 
 
+@given(TEXTS.map("".join))
+def test_encoding_a_text_in_parts_changes_no_id(vocabulary, text):
+    whole = ids_of(vocabulary, [text], 0.3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(merge_dropout, "BLOCK_BYTES", 7)
+        assert ids_of(vocabulary, [text], 0.3) == whole
+
+
 @pytest.mark.parametrize("dropout", [0.1, 0.6, 1.0])
 def test_merges_are_skipped_at_the_given_rate(vocabulary, dropout):
     n_words = 20_000
