@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -54,6 +55,7 @@ class _Element:
     landmark: str = ""
     is_furniture: bool = False
     in_article: bool = False
+    kind: str = ""
     holds: set[str] = field(default_factory=set)
     child_keys: list[int] = field(default_factory=list)
     n_children: Counter | None = None
@@ -69,6 +71,7 @@ class PageOutline(OpenElements):
         self._elements = [_Element(_hash(host))]
         self._landmarks: dict[str, list[range]] = {"article": [], "main": [], "h1": []}
         self._furniture: list[tuple[range, int]] = []
+        self._headed: list[tuple[range, str, Counter]] = []
         self._link_blocks: set[int] = set()
         self._pieces: list[str] = []
         self._has_plain_text, self._unseen_depth, self._n_chars = False, 0, 0
@@ -84,25 +87,39 @@ class PageOutline(OpenElements):
         self.end_page()
         self._end_block()
 
-    def declared_content(self) -> list[bool]:
-        """For each block, whether the markup allows it to be part of the article.
+    def main_text(self, deleted: Sequence[bool] = ()) -> str:
+        """Of the blocks that are not `deleted`, those that the markup allows to be the article, one per line.
 
-        Furniture is not, unless it has the headline and most of the text and so must be a wrapper. If any text remains
-        in an `<article>`, or else in `<main>`, only that counts. A page with neither loses blocks of nothing but links.
+        Furniture is left out, unless it has the headline and most of the text and so must be a wrapper. If any text
+        remains in an `<article>`, only that counts. Otherwise the text is narrowed to `<main>` and to the element that
+        has the headline and most of what remains. A page with neither loses the blocks that are nothing but links.
         """
         furniture = self.covered(span for span, headed_chars in self._furniture if 2 * headed_chars <= self._n_chars)
         article, main, headline = (self.covered(self._landmarks[name]) for name in ("article", "main", "h1"))
-        allowed = [block for block, is_furniture in enumerate(furniture) if not is_furniture]
+        allowed = [block for block, reasons in enumerate(zip_longest(furniture, deleted)) if not any(reasons)]
         if any(article[block] for block in allowed):
-            content = {block for block in allowed if article[block] or (main[block] and headline[block])}
+            content = [block for block in allowed if article[block] or (main[block] and headline[block])]
         else:
-            content = {block for block in allowed if main[block]}
-            content = content or {block for block in allowed if headline[block] or block not in self._link_blocks}
-        return [block in content for block in range(len(self.blocks))]
+            in_main = [block for block in allowed if main[block]]
+            content = self._around_headline(in_main or allowed, headline) or in_main
+            content = content or [block for block in allowed if headline[block] or block not in self._link_blocks]
+        return "\n".join(self.blocks[block] for block in content)
 
     def content_key(self) -> int:
         """A hash that is equal for pages that present the same text."""
-        return _hash("\n".join(block for block, is_content in zip(self.blocks, self.declared_content()) if is_content))
+        return _hash(self.main_text())
+
+    def _around_headline(self, blocks: list[int], headline: list[bool]) -> list[int]:
+        """The blocks in the smallest element with a headline and most of their other text, if it has no like beside it.
+
+        Sibling elements of the same kind may be further sections of the same article.
+        """
+        n_chars = list(accumulate((len(self.blocks[block]) * (not headline[block]) for block in blocks), initial=0))
+        for span, kind, siblings in self._headed:
+            first, end = bisect_left(blocks, span.start), bisect_left(blocks, span.stop)
+            if siblings[kind] == 1 and 2 * (n_chars[end] - n_chars[first]) > n_chars[-1]:
+                return blocks[first:end]
+        return []
 
     def covered(self, spans: Iterable[range]) -> list[bool]:
         """For each block, whether any of the spans holds it."""
@@ -138,6 +155,8 @@ class PageOutline(OpenElements):
             holds.add("story")
         if element.is_furniture and "story" not in holds:
             self._furniture.append((span, self._n_chars - element.first_char if "h1" in holds else 0))
+        if name in _LAYOUT and "h1" in holds:
+            self._headed.append((span, element.kind, parent.n_children))
         key = _hash(f"{element.slot}{element.child_keys}")
         if len(element.child_keys) > 1:
             self.subtrees.append(Subtree(element.slot, key, element.in_article or "article" in holds, span))
@@ -150,11 +169,11 @@ class PageOutline(OpenElements):
             role = (attribute(attributes, "role") or "").lower()
             names = f"{attribute(attributes, 'class') or ''} {attribute(attributes, 'id') or ''}"
             words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
-        step = f"{name}{words[:2]}"
+        kind, place = f"{name}{words[:2]}", 0
         if name in _LAYOUT:
             parent.n_children = parent.n_children or Counter()
-            parent.n_children[step] += 1
-            step += str(min(parent.n_children[step], _LAYOUT_PLACES))
+            parent.n_children[kind] += 1
+            place = min(parent.n_children[kind], _LAYOUT_PLACES)
         landmark = name if name in self._landmarks else role if role in self._landmarks else ""
         is_furniture = (
             name in _FURNITURE_TAGS
@@ -162,8 +181,8 @@ class PageOutline(OpenElements):
             or not _FURNITURE_WORDS.isdisjoint(words)
             or not (parent.in_article or self.is_open("main") or _HEADER_WORDS.isdisjoint([name, *words]))
         )
-        slot, in_article = _hash(f"{parent.slot}{step}"), parent.in_article or landmark == "article"
-        return _Element(slot, len(self.blocks), self._n_chars, landmark, is_furniture, in_article)
+        slot, in_article = _hash(f"{parent.slot}{kind}{place}"), parent.in_article or landmark == "article"
+        return _Element(slot, len(self.blocks), self._n_chars, landmark, is_furniture, in_article, kind)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).replace("\0", "").split())):

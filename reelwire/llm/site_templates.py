@@ -117,7 +117,6 @@ def _main_texts(htmls: pa.Array, hosts: pa.Array, templates: list[Container[int]
     texts, n_deleted = [], []
     for page, template in zip(map(PageOutline, htmls.to_pylist(), hosts.to_pylist()), templates):
         deleted = page.covered(subtree.blocks for subtree in page.subtrees if subtree.key in template)
-        kept = (is_content and not is_deleted for is_deleted, is_content in zip(deleted, page.declared_content()))
-        texts.append("\n".join(compress(page.blocks, kept)))
+        texts.append(page.main_text(deleted))
         n_deleted.append(sum(map(len, compress(page.blocks, deleted))))
     return {"text": texts, "n_template_chars": n_deleted}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import html
 import re
 import time
-from itertools import compress
 
 import pytest
 from hypothesis import given
@@ -18,6 +17,7 @@ from tests.llm.corpus import by_id, column, plan_of, with_extras, with_ids
 from tests.support import records
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
+SCRAPS = [*"<>/& a", "<p>", "</p>", "<h1>", "<table>", "<td>", "<svg", "<nav>", "<div>", "</div>", "<div hidden>"]
 
 
 def unmarked_page(body: list[str], edition: int = 0) -> str:
@@ -39,15 +39,17 @@ def unmarked_page(body: list[str], edition: int = 0) -> str:
         "<form><div class=has-sidebar><h1>H</h1>a</div></form>": "H\na",
         "x<main><h1>H</h1><p>y</p><article>a</article></main>": "H\na",
         "<div><a>Home</a> | <a>News</a></div><h1><a>H</a></h1><p>see <a>this</a>": "H\nsee this",
+        "<div class=a><h1>H</h1><p>the long story</div><div class=b><p>a reply</div>": "H\nthe long story",
+        "<div class=a><h1>Long headline</h1>me</div><div class=b>story</div>": "Long headline\nme\nstory",
+        "<section><h1>H</h1><p>the long story</section><section>its end</section>": "H\nthe long story\nits end",
         "<nav>only a menu</nav>": "",
     }.items(),
 )
 def test_what_the_markup_declares(markup, text):
-    page = PageOutline(markup, "")
-    assert "\n".join(compress(page.blocks, page.declared_content())) == text
+    assert PageOutline(markup, "").main_text() == text
 
 
-@given(st.lists(st.sampled_from([*"<>/& a", "<p>", "</p>", "<table>", "<td>", "<svg", "<nav>", "</div>", "<div hidden>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_the_outline_fail(parts):
     PageOutline("".join(parts), "").content_key()
 
