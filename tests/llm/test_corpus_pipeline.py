@@ -16,7 +16,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     # The password is made up for the test.
     flawed = [None, "", "12 34", clean[0][0], f"{clean[4][0]} more", f"{letter} {question}", "he on password=hunter22"]
     rows = [(n, text, lang, None, None) for n, (text, lang) in enumerate(clean + [(text, "aa") for text in flawed])]
-    docs = with_extras(with_ids(spark, rows + rows[:1], DOCUMENTS), "score", "n_hit", "class_id", "secrets", "token_ids")
+    docs = with_extras(with_ids(spark, rows + rows[:1], DOCUMENTS), "score", "n_hit", "class_id", "token_ids")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     encoded = corpus_pipeline.run(spark, write_texts(tmp_path, "benchmark", [question], "item_id"), f"{tmp_path}/out")
 

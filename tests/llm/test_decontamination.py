@@ -47,8 +47,8 @@ def test_hits_match_brute_force(spark, shard_bytes):
 
 
 def test_a_hash_match_with_other_words_is_no_hit(spark):
-    windows = decontamination._broadcast_windows(with_ids(spark, [("7", "a b")], "item_id STRING, text STRING"), 2).value
-    tokens = Tokens(pa.array(["a b"]))
+    shard = with_ids(spark, [("7", "a b")], "item_id STRING, text STRING")
+    windows, tokens = decontamination._broadcast_windows(shard, 2).value, Tokens(pa.array(["a b"]))
     assert decontamination._look_up(tokens, windows)[0].all()
     colliding = windows | {"words": pa.array([b"a", b"c"], pa.large_binary())}
     assert not decontamination._look_up(tokens, colliding)[0].any()

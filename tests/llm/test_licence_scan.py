@@ -34,7 +34,8 @@ def test_common_subsequence_matches_the_table_method(left, right):
 
 def test_every_template_is_found_and_mistaken_for_no_other(spark):
     rng = random.Random(14)
-    texts = [f"{prose(rng, 30)}\n{template.text.upper().replace(' ', ' // ')}\n{prose(rng, 30)}" for template in TEMPLATES]
+    notices = (template.text.upper().replace(" ", " // ") for template in TEMPLATES)
+    texts = [f"{prose(rng, 30)}\n{notice}\n{prose(rng, 30)}" for notice in notices]
     for template, found in zip(TEMPLATES, labels(spark, texts)):
         assert template.label in found and found <= {template.label, "cc-by", "gpl"}, template
 
@@ -70,6 +71,7 @@ def test_odd_rows(spark):
 def test_family_phrases_match_their_sql(spark, sample_dir, tmp_path):
     rng = random.Random(16)
     pieces = ["CC-", "by ", "cc by ", "General Public ", "license.", "all rights ", "Reserved\n", "é", "x "]
-    texts = [*ODD_TEXTS, "cc", "by", "x " * 200_000 + "CC BY", *("".join(rng.choices(pieces, k=12)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "cc", "by", "x " * 200_000 + "CC BY"]
+    texts += ["".join(rng.choices(pieces, k=12)) for _ in range(200)]
     for folder in (sample_dir, write_texts(tmp_path, "documents", texts)):
         assert_matches_sql(document_licences(spark, folder).drop("labels", "score"), folder, LICENCE_FAMILY_PHRASES)

@@ -36,7 +36,8 @@ def known_spans(text: str | None) -> list[str]:
 
 def test_known_shapes_match_brute_force_without_python_or_a_shuffle(spark, tmp_path):
     rng = random.Random(12)
-    pieces = ["token", "API_KEY", "ſecret", "Password", "=", " = ", '": "', " ", "\n", "é😀", "AKIA", "Q7W2E9R4", "c0ffee12ab"]
+    pieces = ["token", "API_KEY", "ſecret", "Password", "=", " = ", '": "', " ", "\n", "é😀"]
+    pieces += ["AKIA", "Q7W2E9R4", "c0ffee12ab"]
     texts = [*ODD_TEXTS, "é token=hunter22 " * 20_000]
     texts += ["".join(rng.choices(pieces + 3 * pieces[-2:], k=rng.randint(1, 30))) for _ in range(400)]
     secrets = document_secrets(spark, write_texts(tmp_path, "documents", texts))

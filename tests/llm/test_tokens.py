@@ -30,7 +30,8 @@ def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts, width):
 
 def test_blocks_are_bounded_and_cut_no_text():
     texts = ["x" * size for size in (BLOCK_BYTES // 3, BLOCK_BYTES // 2, BLOCK_BYTES // 3, 3 * BLOCK_BYTES, 0, 1)]
-    assert [block.to_pylist() for (block,) in in_blocks(pa.array(texts))] == [texts[:2], texts[2:3], texts[3:4], texts[4:]]
+    blocks = [block.to_pylist() for (block,) in in_blocks(pa.array(texts))]
+    assert blocks == [texts[:2], texts[2:3], texts[3:4], texts[4:]]
 
 
 def test_block_columns_are_computed_once_and_replace_clashing_ones(spark):

@@ -69,7 +69,8 @@ def test_pages_make_the_round_trip_with_segments_in_several_files(spark, tmp_pat
 
 def test_odd_rows(spark, tmp_path):
     big, other = "é" * 300, "x" * 300
-    rows = [(1, None, big), (1, None, big), (2, "a b\r\n", big), (2, "u", other), (None, "u", big), (None, "u", "y" * 300)]
+    rows = [(1, None, big), (1, None, big), (2, "a b\r\n", big), (2, "u", other)]
+    rows += [(None, "u", big), (None, "u", "y" * 300)]
     pages = with_extras(with_ids(spark, rows, PAGES), "refers_to", "payload", "check")
     write_warc(pages, f"{tmp_path}/odd", segment_bytes=200)
     assert_same_rows(
