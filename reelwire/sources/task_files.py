@@ -42,7 +42,7 @@ def locate(location: str) -> tuple[FileSystem, str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` and qualified `location` of every file at or below `path`. Each level of folders is listed by tasks."""
+    """The `path` and qualified `location` of every file at or below `path`. Tasks list the folders, level by level."""
     filesystem.require(spark, path)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folders, levels = spark.range(1, numPartitions=1).select(F.lit(filesystem.qualified(spark, path))), []
