@@ -89,16 +89,23 @@ def secret_spans(
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> Column:
-    """An array of `(kind, start, end)`, by start and then by the order of `shapes` and `classes`.
+    """An array of `(kind, start, value_start, end)`, by start and then by the order of `shapes` and `classes`.
 
-    Positions count code points from 0, and the end is exclusive. The matches of one shape are the leftmost that do not
-    overlap. They are always reported. A random-looking run is left out if a pattern of `allow_list` is found in it or
-    an earlier span covers it.
+    A span is a whole match, in which the secret itself begins at `value_start`. Positions count code points from 0, and
+    the end is exclusive. The matches of one shape are the leftmost that do not overlap, and are always reported. A
+    random-looking run is left out if a pattern of `allow_list` is found in it or an earlier span covers it.
     """
     kinds = F.array(*(F.lit(finder.kind) for finder in (*shapes, *classes)))
 
     def ranked(matches: Column, rank: int) -> Column:
-        return F.transform(matches, lambda match: _struct(start=match.start, rank=F.lit(rank), end=match.end))
+        def span(match: Column) -> Column:
+            value_start = match.end - F.length(match.value)
+            return _struct(start=match.start, rank=F.lit(rank), value_start=value_start, end=match.end)
+
+        return F.transform(matches, span)
+
+    def named(span: Column) -> Column:
+        return _struct(kind=kinds[span.rank], start=span.start, value_start=span.value_start, end=span.end)
 
     def all_spans(whole: Column) -> Column:
         found = [_matches(whole, shape) for shape in shapes]
@@ -107,7 +114,7 @@ def secret_spans(
 
     spans = _let(_let(text, all_spans), _with_reach)
     reported = F.filter(spans, lambda span: (span.rank < len(shapes)) | (span.end > span.reach))
-    return F.transform(reported, lambda span: _struct(kind=kinds[span.rank], start=span.start, end=span.end))
+    return F.transform(reported, named)
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
@@ -151,15 +158,16 @@ def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[
 
 
 def _matches(text: Column, shape: Shape) -> Column:
-    """`(value, start, end)` of each secret of a shape. Positions are sums of the lengths of gaps and matches."""
+    """The `start`, `end` and secret `value` of each match. Positions are sums of the lengths of gaps and matches."""
     pattern = F.lit(shape.pattern)
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         values = F.regexp_extract_all(text, pattern, shape.group) if shape.group else matches
-        found = F.zip_with(values, ends, lambda value, end: _struct(value=value, start=end - F.length(value), end=end))
-        long_enough = F.filter(found, lambda match: match.end - match.start >= shape.min_length)
+        places = F.zip_with(matches, ends, lambda match, end: _struct(start=end - F.length(match), end=end))
+        found = F.zip_with(places, values, lambda place, value: place.withField("value", value))
+        long_enough = F.filter(found, lambda match: F.length(match.value) >= shape.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, pattern, 0), located)
@@ -178,7 +186,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
             byte_order_mark = F.lit(codecs.BOM_UTF32_BE)
             return F.decode(F.concat(byte_order_mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
-        opening = F.filter(_with_reach(spans), lambda span: span.start >= span.reach)
+        values = F.sort_array(F.transform(spans, lambda span: _struct(start=span.value_start, end=span.end)))
+        opening = F.filter(_let(values, _with_reach), lambda span: span.start >= span.reach)
         gaps = F.transform(opening, lambda span: piece(span.reach, span.start))
         return F.array_join(F.concat(gaps, F.array(piece(F.array_max(spans.end), F.length(text)))), mask)
 

@@ -26,7 +26,7 @@ KNOWN_SHAPES = [
 
 def known_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(KNOWN_SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -66,10 +66,10 @@ def test_random_runs_are_found_unless_allowed_or_covered(spark):
     texts = [f"é {RANDOM_KEY}.", UPPER_HEX, "Z" * 99 + RANDOM_KEY, f"token={RANDOM_KEY}", "Zz" * 40, *allowed]
     found = column(find_secrets(documents(spark, texts)), "secrets")
     assert [[tuple(span.values()) for span in spans] for spans in found] == [
-        [("entropy_base64", 2, 30)],
-        [("entropy_hex", 0, 24)],
-        [("entropy_base64", 0, 127)],
-        [("assign", 6, 34)],
+        [("entropy_base64", 2, 2, 30)],
+        [("entropy_hex", 0, 0, 24)],
+        [("entropy_base64", 0, 0, 127)],
+        [("assign", 0, 6, 34)],
         *4 * [[]],
     ]
     assert all(column(find_secrets(documents(spark, allowed), allow_list=()), "secrets"))
