@@ -10,7 +10,7 @@ from reelwire.llm.decontamination import SHARD_BYTES, cut_contaminated, drop_con
 from reelwire.llm.queries import benchmark_overlap
 from reelwire.llm.queries_sql import BENCHMARK_OVERLAP
 from reelwire.llm.tokens import Tokens
-from tests.llm.corpus import ODD_TEXTS, by_id, column, documents, plan_of, prose, with_extras, with_ids, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, column, documents, plan_of, with_extras, with_ids, words_of
 from tests.support import assert_matches_sql
 
 ITEMS = "item_id BIGINT, text STRING"
