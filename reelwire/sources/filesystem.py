@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +17,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    """The sorted entries of a folder that match a pattern. Signs in the folder's own name mean themselves."""
+    """The entries of a folder that match a pattern. Signs in the folder's own name mean themselves."""
     system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
     return system.globStatus(location) or []
 
@@ -46,9 +45,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder in descending order; none if it is absent. Only those asked for are fetched."""
-    return (entry.getPath().getName() for entry in reversed(_glob(spark, folder, "*")))
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is absent. They come from the JVM in one piece, not one call each."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -107,13 +107,13 @@ class KeyedTable:
         columns = (F.col(name).cast(types[name].dataType) for name in self.lookup_by or self.keys)
         return F.pmod(F.hash(*columns), F.lit(_N_BUCKETS))
 
-    def _markers(self):
-        return filesystem.names_from_last(self.spark, f"{self.path}/_commits")
+    def _markers(self) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/_commits")
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The folders that make up the table, oldest first."""
         live: list[_Commit] = []
-        for name in self._markers():
+        for name in reversed(self._markers()):
             version, span = map(int, name.split("-")[:2])
             if before is None or version < before:
                 live.insert(0, _Commit(version, span, name))

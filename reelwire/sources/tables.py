@@ -30,8 +30,6 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
-_SMALL_BYTES_PER_CORE = 4 << 20
-
 
 class RatingTables(NamedTuple):
     """The three tables behind every rating report."""
