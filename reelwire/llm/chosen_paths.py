@@ -3,8 +3,9 @@
 Each set is first embedded as 128 MinHash tokens. A run starts with all sets in one bucket. A bucket is split by
 sampling 1 / threshold token places on average and putting together the sets that share the token there, so a similar
 pair expects to stay together in at least one child. Splitting stops when a bucket is small, and its sets are then
-compared by brute force on all their tokens. It also stops when it no longer saves comparisons, as in a large group of
-near copies; such a bucket is handed on whole, as rows. Runs are repeated until the target recall is reached.
+compared by brute force on all their tokens. It also stops when the sets of a bucket are so alike on average that
+splitting would not part them, as in a large group of near copies; such a bucket is handed on whole, as rows. Runs are
+repeated until the target recall is reached.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import offsets_of
@@ -32,6 +33,8 @@ _SPLITS_PER_LEVEL = 4
 _PLANNED_DEPTH = 16
 # The share of the allowed misses that the comparison of tokens may cause.
 _SKETCH_MISS_SHARE = 0.05
+# The number of tokens from which the mean similarity within a bucket is estimated.
+_DENSITY_TOKENS = 64
 _MULTIPLIERS = (mix(np.arange(1, N_TOKENS + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
 _SHINGLES_AT_ONCE = 1024
 
@@ -98,26 +101,39 @@ def candidate_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         leaves += levels
     buckets, is_small = reduce(DataFrame.union, leaves), F.col("n") <= settings.bucket_size
     dense = buckets.where(~is_small).select(F.col("path").alias("group"), "n", "id")
-    return materialize(_brute_forced(buckets.where(is_small), sets, settings.min_shared_tokens()).union(dense))
+    return _brute_forced(buckets.where(is_small), sets, settings.min_shared_tokens()).union(dense)
 
 
 def _final_buckets(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[DataFrame]:
-    """Level by level, the rows `(path, n, id)` of the buckets that are not split further. Lone sets drop out."""
+    """Level by level, the rows `(path, id, n)` of the buckets that are not split further. Lone sets drop out."""
     roots = F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in runs))
-    paths = sets.select("id", "tokens", F.explode(roots).alias("path"), F.lit(math.inf).alias("n_parent"))
-    # A level multiplies the buckets by threshold ** -splits, so it saves comparisons only below this share of the sets.
-    no_saving = settings.threshold ** (_SPLITS_PER_LEVEL / 2)
-    is_final = (F.count("*") <= settings.bucket_size) | (F.count("*") >= no_saving * F.max("n_parent"))
+    paths = sets.select("id", "tokens", F.explode(roots).alias("path"))
+    is_small = F.col("n") <= settings.bucket_size
+    is_dense = (_mean_similarity() >= settings.min_shared_tokens() / N_TOKENS).alias("is_dense")
     while True:
         for _ in range(_SPLITS_PER_LEVEL):
             paths = _split(paths, settings.threshold)
-        buckets = paths.groupBy("path").agg(F.count("*").alias("n"), is_final.alias("is_final")).where("n > 1")
-        members = materialize(paths.select("path", "id").join(materialize(buckets), "path"))
-        yield members.where("is_final").select("path", "n", "id")
-        unfinished = members.where("NOT is_final").select("id", "path", F.col("n").alias("n_parent"))
-        if unfinished.isEmpty():
-            return
-        paths = unfinished.join(sets.select("id", "tokens"), "id")
+        sizes = materialize(paths.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
+        members = materialize(paths.select("path", "id").join(sizes, "path"))
+        if sizes.where(~is_small).isEmpty():
+            break
+        large = members.where(~is_small).join(sets.select("id", "tokens"), "id")
+        loose = materialize(large.groupBy("path").agg(is_dense).where("NOT is_dense"))
+        if loose.isEmpty():
+            break
+        yield members.join(loose, "path", "anti")
+        paths = large.join(loose, "path", "semi").drop("n")
+    yield members
+
+
+def _mean_similarity() -> Column:
+    """An aggregate that estimates the mean similarity of a group's pairs from sums of one bit per token.
+
+    Two sets agree in such a bit if they share the token, and half of the time if they do not.
+    """
+    signs = (f"if(substring(tokens, {2 * place + 1}, 1) < X'80', 1, -1)" for place in range(_DENSITY_TOKENS))
+    squares = F.array(*(F.expr(f"pow(avg({sign}), 2)") for sign in signs))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / _DENSITY_TOKENS
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:

@@ -5,9 +5,9 @@ and one without words, null included, is linked to nothing.
 
 1. Documents with the same shingle set are collapsed into the one with the smallest id.
 2. `chosen_paths` finds groups of sets that are likely to be similar.
-3. The members of the groups are dealt into cells of bounded size, neighbours together. Two cells that meet in a group
-   form a tile, in which one task computes every similarity exactly. A pair lies in exactly one tile, so links can be
-   counted without ever being listed, and a huge group of near copies is spread over many tasks.
+3. A set's home is its largest group. Neighbouring homes form a district, which is cut into cells of bounded size. Two
+   cells whose districts meet in a group form a tile, in which one task computes every similarity exactly. A pair lies
+   in only one tile, so links are counted without being listed, and a huge group of near copies fills many tasks.
 
 Ids are integers. Rows with a null id take no part. An id that stands on several rows is one document, and has the
 text with the smallest hash among them. A similarity just at the threshold is a link. Other columns are not looked at.
@@ -21,14 +21,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import in_blocks, text_of, unused_name, with_block_columns
 from reelwire.llm.chosen_paths import JoinSettings, candidate_groups, min_hash_tokens
 from reelwire.llm.tokens import Tokens, mix, shingles
 from reelwire.operators.components import connected_components, least_connected
-from reelwire.operators.grouping import with_totals
 from reelwire.operators.joins import broadcast_if_small
 from reelwire.scratch import keep_only_result, materialize
 
@@ -141,26 +140,35 @@ class _Join:
 
     def map_tiles(self, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `compute` to the texts of each tile. Only texts that are in some group are shuffled."""
-        groups = candidate_groups(self.sets, self.settings)
-        cells = self._cells(groups)
-        met = materialize(groups.join(cells, "id").select("group", "cell").distinct())
-        tiles = met.toDF("group", "left").join(met.toDF("group", "right"), "group").where("left <= right")
-        tiles = tiles.select("left", "right").distinct()
+        largest = F.max(F.struct("n", "group")).over(Window.partitionBy("id"))
+        groups = materialize(candidate_groups(self.sets, self.settings).withColumn("home", largest))
+        meetings = groups.select("group", "home").distinct()
+        residents = groups.where("group = home.group").join(self.sets, "id")
+        districts = materialize(_districts(meetings, residents, self.settings.cell_shingles))
+
+        cell = F.xxhash64("district", F.pmod(F.xxhash64("id"), "n_cells")).alias("cell")
+        cells = materialize(residents.join(districts, "home").select("id", "text_hash", "n_copies", cell))
+        tiles = _tiles(meetings.join(districts, "home").select("group", "district", "n_cells").distinct())
         sides = materialize(tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right")))))
         texts = self.texts.join(broadcast_if_small(cells), ["id", "text_hash"]).dropDuplicates(["id"])
         return texts.drop("text_hash").join(sides, "cell").groupBy("left", "right").applyInArrow(compute, schema)
 
-    def _cells(self, groups: DataFrame) -> DataFrame:
-        """The `cell` of each set in a group. Sets go to the largest group near them, which is cut by their load."""
-        largest = F.max("home").alias("home")
-        of_set = groups.withColumn("home", F.struct("n", "group")).groupBy("id").agg(largest)
-        of_group = materialize(groups.join(of_set, "id").groupBy("group").agg(largest))
-        homes = groups.join(of_group, "group").groupBy("id").agg(F.max("home")["group"].alias("home"))
-        homes = materialize(homes.join(self.sets.select("id", "text_hash", "n_shingles", "n_copies"), "id"))
-        load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
-        loaded = with_totals(homes, ["home"], F.ceil(load / self.settings.cell_shingles).alias("n_cells"))
-        cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_cells"))
-        return materialize(loaded.select("id", "text_hash", "n_copies", cell.alias("cell")))
+
+def _districts(meetings: DataFrame, residents: DataFrame, cell_shingles: int) -> DataFrame:
+    """Each `home` with its `district`, named after the largest home that it meets, and that district's `n_cells`."""
+    largest = meetings.withColumn("largest", F.max("home").over(Window.partitionBy("group")))
+    districts = largest.groupBy("home").agg(F.max("largest")["group"].alias("district"))
+    loads = residents.groupBy("home").agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))).alias("load"))
+    n_cells = F.ceil(F.sum("load").over(Window.partitionBy("district")) / cell_shingles)
+    return districts.join(loads, "home").select("home", "district", n_cells.alias("n_cells"))
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """Once each, the pairs of cells `left` and `right` whose districts are the same or meet in a `group`."""
+    pairs = meetings.toDF("group", "a", "n_a").join(meetings.toDF("group", "b", "n_b"), "group").where("a <= b")
+    tiles = pairs.drop("group").distinct().selectExpr("*", "explode(sequence(0, n_a - 1)) AS i")
+    tiles = tiles.selectExpr("*", "explode(sequence(if(a = b, i, 0), n_b - 1)) AS j")
+    return tiles.selectExpr("xxhash64(a, i) AS left", "xxhash64(b, j) AS right")
 
 
 def _first_of(rows: DataFrame, key: str, columns: list[str], count: str) -> DataFrame:
