@@ -5,9 +5,8 @@ and one without words, null included, is linked to nothing.
 
 1. Documents with the same shingle set are collapsed into the one with the smallest id.
 2. `chosen_paths` finds groups of sets that are likely to be similar.
-3. A set's home is its largest group. Neighbouring homes form a district, which is cut into cells of bounded size. Two
-   cells whose districts meet in a group form a tile, in which one task computes every similarity exactly. A pair lies
-   in only one tile, so links are counted without being listed, and a huge group of near copies fills many tasks.
+3. `tiles` cuts the groups into pieces of bounded size, in each of which a task computes every similarity exactly.
+   A pair lies in only one tile, so links are counted and connected without ever being listed.
 
 Ids are integers. Rows with a null id take no part. An id that stands on several rows is one document, and has the
 text with the smallest hash among them. A similarity just at the threshold is a link. Other columns are not looked at.
@@ -15,24 +14,24 @@ text with the smallest hash among them. A similarity just at the threshold is a
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import in_blocks, text_of, unused_name, with_block_columns
 from reelwire.llm.chosen_paths import JoinSettings, candidate_groups, min_hash_tokens
+from reelwire.llm.tiles import Districts, settle
 from reelwire.llm.tokens import Tokens, mix, shingles
 from reelwire.operators.components import connected_components, least_connected
 from reelwire.operators.joins import broadcast_if_small
 from reelwire.scratch import keep_only_result, materialize
 
-# Every text counts as at least this many shingles, which bounds the texts in a cell as well as its bytes.
-_LEAST_LOAD = 500
+# Below this many cells, comparing all of a district is cheaper than first looking for what can be left out.
+_CROWDED_CELLS = 8
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -46,8 +45,11 @@ def similarity_classes(
     """
 
     def compute() -> DataFrame:
-        classes = _Join(docs, settings, id_column, text_column).classes()
-        return classes.select(F.col("id").alias(id_column), "class_id", "n_links")
+        join = _Join(docs, settings, id_column, text_column)
+        summary = join.summarise(join.districts, join.districts.tiles())
+        degrees = summary.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+        classes = join.classes(degrees.join(connected_components(summary), "node"))
+        return classes.select(F.col("id").alias(id_column), "class_id", F.expr("n_copies - 1 + nvl(n, 0) AS n_links"))
 
     return keep_only_result(docs.sparkSession, compute)
 
@@ -68,7 +70,8 @@ def similar_pairs(
     def compute() -> DataFrame:
         join = _Join(docs, settings, id_column, text_column)
         copies = join.members().where("first != id").select("first", "id", F.lit(1.0))
-        return join.map_tiles(list_pairs, "id_a BIGINT, id_b BIGINT, jaccard DOUBLE").union(copies)
+        tiles = join.tile_texts(join.districts, join.districts.tiles())
+        return tiles.applyInArrow(list_pairs, "id_a BIGINT, id_b BIGINT, jaccard DOUBLE").union(copies)
 
     return keep_only_result(docs.sparkSession, compute)
 
@@ -78,12 +81,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, leaving one for each class: that with the smallest id.
 
-    Rows with a null id all stay.
+    Rows with a null id all stay. Only the classes matter here and not every link, so in a large group of near copies,
+    texts that are already known to be connected are not compared.
     """
     own_id, stays, text_hash = (unused_name(docs, stem) for stem in ("id", "stays", "hash"))
 
     def exceptions() -> DataFrame:
-        classes = _Join(docs, settings, id_column, text_column).classes().where("id != class_id OR n_rows > 1")
+        join = _Join(docs, settings, id_column, text_column)
+        classes = join.classes(connected_components(join.connecting_edges())).where("id != class_id OR n_rows > 1")
         return classes.select("id", F.col("id") == F.col("class_id"), "text_hash").toDF(own_id, stays, text_hash)
 
     listed, is_listed = keep_only_result(docs.sparkSession, exceptions), F.col(id_column) == F.col(own_id)
@@ -95,7 +100,7 @@ def drop_near_duplicates(
 
 
 class _Join:
-    """The stored sketches of one corpus, and the steps that start from them."""
+    """The stored sketches and candidates of one corpus, and the steps that start from them."""
 
     def __init__(self, docs: DataFrame, settings: JoinSettings, id_column: str, text_column: str):
         def sketch(texts: pa.Array) -> dict:
@@ -113,6 +118,7 @@ class _Join:
         self.documents = _first_of(sketches, "id", ["text_hash", "n_shingles", "set_key", "tokens"], "n_rows")
         with_words = self.documents.where("n_shingles > 0")
         self.sets = _first_of(with_words, "set_key", ["id", "text_hash", "n_shingles", "tokens"], "n_copies")
+        self.districts = settle(candidate_groups(self.sets, settings), self.sets, settings.cell_shingles)
 
     def members(self) -> DataFrame:
         """Each document with the `first` of the `n_copies` documents that have its shingle set."""
@@ -120,55 +126,38 @@ class _Join:
         members = self.documents.select("id", "text_hash", "n_rows", "set_key").join(firsts, "set_key", "left")
         return members.withColumns({"first": F.nvl("first", "id"), "n_copies": F.nvl("n_copies", F.lit(1))})
 
-    def classes(self) -> DataFrame:
+    def classes(self, components: DataFrame) -> DataFrame:
+        """The members with their `class_id`, and with the other columns of the linked sets' `components`."""
+        members = self.members().join(materialize(components), F.col("first") == F.col("node"), "left")
+        return members.withColumn("class_id", F.nvl("component", "first"))
+
+    def connecting_edges(self) -> DataFrame:
+        """Edges that connect the same sets as all links do. A few tiles often show that most others would add none."""
+        crowded = self.districts.larger_than(_CROWDED_CELLS)
+        if crowded.meetings.isEmpty():
+            return self.summarise(self.districts, self.districts.tiles())
+        known = self.summarise(crowded, crowded.chain_tiles())
+        rest = self.districts.with_cores(connected_components(known))
+        return known.union(self.summarise(rest, rest.tiles()))
+
+    def summarise(self, districts: Districts, tiles: DataFrame) -> DataFrame:
+        """For each tile and linked set `a`: its number `n` of links there, and a set `b` for its component there."""
         settings = self.settings
 
-        def summarise(tile: pa.Table) -> pa.Table:
-            """Each linked set with its number of links in the tile, and one set that stands for its component there."""
+        def summary(tile: pa.Table) -> pa.Table:
             left, right, _ = _links(tile, settings)
             ids, n_copies = tile["id"].to_numpy(), tile["n_copies"].to_numpy()
             n_links = np.bincount(left, n_copies[right], len(ids)) + np.bincount(right, n_copies[left], len(ids))
             roots = least_connected(left, right, len(ids))
             return pa.table({"a": ids, "b": ids[roots], "n": n_links.astype(np.int64)}).filter(n_links > 0)
 
-        summary = materialize(self.map_tiles(summarise, "a BIGINT, b BIGINT, n BIGINT"))
-        degrees = summary.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-        linked = materialize(degrees.join(connected_components(summary), "node"))
-        return self.members().join(linked, F.col("first") == F.col("node"), "left").withColumns(
-            {"class_id": F.nvl("component", "first"), "n_links": F.col("n_copies") - 1 + F.nvl("n", F.lit(0))}
-        )
-
-    def map_tiles(self, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply `compute` to the texts of each tile. Only texts that are in some group are shuffled."""
-        largest = F.max(F.struct("n", "group")).over(Window.partitionBy("id"))
-        groups = materialize(candidate_groups(self.sets, self.settings).withColumn("home", largest))
-        meetings = groups.select("group", "home").distinct()
-        residents = groups.where("group = home.group").join(self.sets, "id")
-        districts = materialize(_districts(meetings, residents, self.settings.cell_shingles))
-
-        cell = F.xxhash64("district", F.pmod(F.xxhash64("id"), "n_cells")).alias("cell")
-        cells = materialize(residents.join(districts, "home").select("id", "text_hash", "n_copies", cell))
-        tiles = _tiles(meetings.join(districts, "home").select("group", "district", "n_cells").distinct())
-        sides = materialize(tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right")))))
-        texts = self.texts.join(broadcast_if_small(cells), ["id", "text_hash"]).dropDuplicates(["id"])
-        return texts.drop("text_hash").join(sides, "cell").groupBy("left", "right").applyInArrow(compute, schema)
+        return materialize(self.tile_texts(districts, tiles).applyInArrow(summary, "a BIGINT, b BIGINT, n BIGINT"))
 
-
-def _districts(meetings: DataFrame, residents: DataFrame, cell_shingles: int) -> DataFrame:
-    """Each `home` with its `district`, named after the largest home that it meets, and that district's `n_cells`."""
-    largest = meetings.withColumn("largest", F.max("home").over(Window.partitionBy("group")))
-    districts = largest.groupBy("home").agg(F.max("largest")["group"].alias("district"))
-    loads = residents.groupBy("home").agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))).alias("load"))
-    n_cells = F.ceil(F.sum("load").over(Window.partitionBy("district")) / cell_shingles)
-    return districts.join(loads, "home").select("home", "district", n_cells.alias("n_cells"))
-
-
-def _tiles(meetings: DataFrame) -> DataFrame:
-    """Once each, the pairs of cells `left` and `right` whose districts are the same or meet in a `group`."""
-    pairs = meetings.toDF("group", "a", "n_a").join(meetings.toDF("group", "b", "n_b"), "group").where("a <= b")
-    tiles = pairs.drop("group").distinct().selectExpr("*", "explode(sequence(0, n_a - 1)) AS i")
-    tiles = tiles.selectExpr("*", "explode(sequence(if(a = b, i, 0), n_b - 1)) AS j")
-    return tiles.selectExpr("xxhash64(a, i) AS left", "xxhash64(b, j) AS right")
+    def tile_texts(self, districts: Districts, tiles: DataFrame) -> GroupedData:
+        """The texts of each tile's two cells."""
+        sides = materialize(tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right")))))
+        texts = self.texts.join(broadcast_if_small(materialize(districts.cells())), ["id", "text_hash"])
+        return texts.dropDuplicates(["id"]).drop("text_hash").join(sides, "cell").groupBy("left", "right")
 
 
 def _first_of(rows: DataFrame, key: str, columns: list[str], count: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from reelwire.llm.chosen_paths import JoinSettings
 from reelwire.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from reelwire.llm.queries import near_duplicate_classes
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_extras, with_ids, words_of
+from reelwire.llm.tiles import Districts
+from tests.llm.corpus import ODD_TEXTS, by_id, column, documents, prose, with_extras, with_ids, words_of
 from tests.support import assert_same_rows, records, tuples
 
 
@@ -41,7 +42,9 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
     return " ".join(words)
 
 
-def test_classes_match_brute_force_when_groups_outgrow_buckets_and_cells(spark, many_partitions):
+@pytest.fixture(scope="module")
+def tangled() -> list[str | None]:
+    """Odd texts, a crowd of copies and near copies, a chain of overlapping texts, and texts that share a passage."""
     rng = random.Random(22)
     crowd, chain, passage, long = prose(rng, 200), prose(rng, 500).split(), prose(rng, 60), prose(rng, 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Short one!", "short, ONE", long, edited(rng, long, 300), *30 * [crowd]]
@@ -49,8 +52,29 @@ def test_classes_match_brute_force_when_groups_outgrow_buckets_and_cells(spark,
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 300, 15)]
     texts += [f"{prose(rng, 25)} {passage}" for _ in range(80)]
     rng.shuffle(texts)
-    found = similarity_classes(documents(spark, texts), JoinSettings(bucket_size=30, cell_shingles=20_000))
-    assert_same_rows(found, brute_force_classes(dict(enumerate(texts))))
+    return texts
+
+
+def test_classes_match_brute_force_when_groups_outgrow_buckets_and_cells(spark, tangled, many_partitions):
+    found = similarity_classes(documents(spark, tangled), JoinSettings(bucket_size=30, cell_shingles=20_000))
+    assert_same_rows(found, brute_force_classes(dict(enumerate(tangled))))
+
+
+def test_removal_skips_most_tiles_of_a_crowd_and_keeps_the_same_documents(spark, tangled, monkeypatch):
+    rng, n_tiles, with_cores = random.Random(26), [], Districts.with_cores
+    notice = prose(rng, 150)
+    texts = [*tangled, *(edited(rng, notice, 1) for _ in range(400))]
+
+    def counted(districts: Districts, components) -> Districts:
+        split = with_cores(districts, components)
+        n_tiles.extend([districts.tiles().count(), split.tiles().count()])
+        return split
+
+    monkeypatch.setattr(Districts, "with_cores", counted)
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(bucket_size=30, cell_shingles=3000))
+    classes = brute_force_classes(dict(enumerate(texts)))
+    assert column(kept, "doc_id") == sorted({class_id for _, class_id, _ in classes})
+    assert n_tiles[1] < 0.7 * n_tiles[0]
 
 
 def test_pairs_just_at_the_threshold_are_found_and_those_just_below_are_not(spark):
