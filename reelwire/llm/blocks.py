@@ -1,6 +1,6 @@
 """Running NumPy code over a text column, a bounded block of texts at a time.
 
-A task's working memory is a small multiple of one block, or of one text where that is longer. Texts are never cut.
+A text that is longer than a block is a block of its own, and takes 10 to 40 times its size in working memory.
 """
 
 from __future__ import annotations

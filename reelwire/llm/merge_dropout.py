@@ -66,7 +66,7 @@ class Vocabulary:
         merges = {(a, b): self.none for text in ids for a, b in pairwise(text)}
         merges |= {(text[:cut], text[cut:]): piece for text, piece in ids.items() for cut in range(1, len(text))}
         merges = {self._pair(ids[a], ids[b]): piece for (a, b), piece in merges.items() if a in ids and b in ids}
-        self._pairs = pd.Index(list(merges))
+        self._merges, self._pairs = merges, pd.Index(list(merges))
         self.merged = np.array([*merges.values(), self.none])
 
         costs = [-model.get_score(piece) for piece in range(len(model))]
@@ -83,8 +83,7 @@ class Vocabulary:
         return self._pairs.get_indexer(self._pair(left, right))
 
     def merge_one(self, left: int, right: int) -> int:
-        pair = self._pair(left, right)
-        return int(self.merged[self._pairs.get_loc(pair)]) if pair in self._pairs else self.none
+        return self._merges.get(self._pair(left, right), self.none)
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of a block of texts, each with its own 64-bit key."""
@@ -107,7 +106,7 @@ class Vocabulary:
         yield start, text[start:]
 
     def _can_touch(self, characters: str) -> bool:
-        return self._pair(*self.character_ids.take(list(map(ord, characters)), mode="clip").tolist()) in self._pairs
+        return self._pair(*self.character_ids.take(list(map(ord, characters)), mode="clip").tolist()) in self._merges
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The texts of a block of id lists."""
