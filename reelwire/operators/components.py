@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from reelwire.operators.grouping import with_totals
 from reelwire.scratch import materialize, pass_store
 
-# How many Arrow batches of edges a task holds at a time.
+# The more edges a task holds, the more of them it can contract, so a shrinking graph is given to ever fewer tasks.
+EDGES_PER_TASK = 500_000
 _BATCHES_AT_ONCE = 50
 
 
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that the edges `(a, b)` link to another one: `component`, the least node it is connected to."""
     merges, store = [], pass_store()
     remaining = store(_distinct_edges(edges))
-    while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(merges)))
+    while n_edges := remaining.count():
+        leaders = materialize(_leaders(remaining.coalesce(n_edges // EDGES_PER_TASK + 1), seed=len(merges)))
         merges.append(leaders)
         remaining = store(_distinct_edges(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     if not merges:

@@ -155,7 +155,9 @@ def test_support_test_is_exact_around_the_threshold(spark, threshold):
     assert_same_rows(verdicts, [(size, size > threshold) for size in range(200)])
 
 
-def test_components_of_a_long_chain_a_hub_and_scraps(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 100_000])
+def test_components_of_a_long_chain_a_hub_and_scraps(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("reelwire.operators.components.EDGES_PER_TASK", edges_per_task)
     rng = random.Random(4)
     chain = rng.sample(range(1500), 1500)
     edges = [*pairwise(chain), *((2999, leaf) for leaf in range(2000, 2999)), (9000, 9000)]
