@@ -70,7 +70,7 @@ class PageOutline(OpenElements):
         self.subtrees: list[Subtree] = []
         self._elements = [_Element(_hash(host))]
         self._landmarks: dict[str, list[range]] = {"article": [], "main": [], "h1": []}
-        self._furniture: list[tuple[range, int]] = []
+        self._furniture: list[tuple[range, int, frozenset[str]]] = []
         self._headed: list[tuple[range, str, Counter]] = []
         self._link_blocks: set[int] = set()
         self._pieces: list[str] = []
@@ -90,11 +90,11 @@ class PageOutline(OpenElements):
     def main_text(self, deleted: Sequence[bool] = ()) -> str:
         """Of the blocks that are not `deleted`, those that the markup allows to be the article, one per line.
 
-        Furniture is left out, unless it has the headline and most of the text and so must be a wrapper. If any text
-        remains in an `<article>`, only that counts. Otherwise the text is narrowed to `<main>` and to the element that
-        has the headline and most of what remains. A page with neither loses the blocks that are nothing but links.
+        Furniture is left out. If any text remains in an `<article>`, only that counts. Otherwise the text is narrowed
+        to `<main>` and to the element that has the headline and most of what remains. A page with neither loses the
+        blocks that are nothing but links.
         """
-        furniture = self.covered(span for span, headed_chars in self._furniture if 2 * headed_chars <= self._n_chars)
+        furniture = self.covered(span for span, *contents in self._furniture if not self._is_wrapper(*contents))
         article, main, headline = (self.covered(self._landmarks[name]) for name in ("article", "main", "h1"))
         allowed = [block for block, reasons in enumerate(zip_longest(furniture, deleted)) if not any(reasons)]
         if any(article[block] for block in allowed):
@@ -109,6 +109,10 @@ class PageOutline(OpenElements):
         """A hash that is equal for pages that present the same text."""
         return _hash(self.main_text())
 
+    def _is_wrapper(self, n_chars: int, holds: frozenset[str]) -> bool:
+        """Whether an element that looks like furniture, such as a form, is in fact put around the page's content."""
+        return ("h1" in holds and 2 * n_chars > self._n_chars) or (bool(holds) and n_chars == self._n_chars)
+
     def _around_headline(self, blocks: list[int], headline: list[bool]) -> list[int]:
         """The blocks in the smallest element with a headline and most of their other text, if it has no like beside it.
 
@@ -154,7 +158,8 @@ class PageOutline(OpenElements):
         if element.landmark == "main" or (element.landmark == "article" and "h1" in holds):
             holds.add("story")
         if element.is_furniture and "story" not in holds:
-            self._furniture.append((span, self._n_chars - element.first_char if "h1" in holds else 0))
+            self._furniture.append((span, self._n_chars - element.first_char, frozenset(holds)))
+            holds.add("furniture")
         if name in _LAYOUT and "h1" in holds:
             self._headed.append((span, element.kind, parent.n_children))
         key = _hash(f"{element.slot}{element.child_keys}")

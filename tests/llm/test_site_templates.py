@@ -37,6 +37,7 @@ def unmarked_page(body: list[str], edition: int = 0) -> str:
         "x<article><header><h1>H</h1></header>a<section id=comments><article>y</article></section></article>": "H\na",
         "<form><div class=sidebar-wrap>x<article><h1>H</h1>a</article></div></form>": "H\na",
         "<form><div class=has-sidebar><h1>H</h1>a</div></form>": "H\na",
+        "<form><nav>x</nav><h2>H</h2>a</form>": "H\na",
         "x<main><h1>H</h1><p>y</p><article>a</article></main>": "H\na",
         "<div><a>Home</a> | <a>News</a></div><h1><a>H</a></h1><p>see <a>this</a>": "H\nsee this",
         "<div class=a><h1>H</h1><p>the long story</div><div class=b><p>a reply</div>": "H\nthe long story",
