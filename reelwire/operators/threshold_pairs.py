@@ -22,7 +22,7 @@ from reelwire.scratch import materialize
 _SLACK = 1e-9
 
 
-def strong_pairs(matrix: RatingMatrix, at_least: float) -> DataFrame:
+def pairs_reaching(matrix: RatingMatrix, at_least: float) -> DataFrame:
     """`title_a`, `title_b` and the exact `correlation` of all titles that reach the positive threshold `at_least`."""
     if at_least <= _SLACK:
         raise ValueError("The threshold must be positive; for all pairs, use the correlation matrix.")

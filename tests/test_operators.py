@@ -20,7 +20,7 @@ from reelwire.operators.pair_sums import DENSE_COLUMNS, pack_rows, pair_sums
 from reelwire.operators.phrases import find_phrases
 from reelwire.operators.ranking import top_k
 from reelwire.operators.sequences import collapse_runs, number_rows, with_positions, with_previous
-from reelwire.operators.threshold_pairs import strong_pairs
+from reelwire.operators.threshold_pairs import pairs_reaching
 from tests import plain
 from tests.support import assert_same_rows, tuples
 
@@ -126,14 +126,14 @@ def test_pruning_heavy_users_loses_no_strong_pair(spark, monkeypatch, lowest_rat
     filled = rng.random((300, 150)) < np.array([1, 0.5, 0.4, *[0.02] * 297])[:, None]
     values = rng.integers(lowest_rating, 6, filled.shape) * filled
     expected = [(a, b, r) for a, b, r, _ in dense_pairs(values) if r >= 0.2]
-    assert_same_rows(strong_pairs(packed(spark, values), 0.2), expected)
+    assert_same_rows(pairs_reaching(packed(spark, values), 0.2), expected)
 
 
 @pytest.mark.parametrize("segment_cells", [1, 30])
 def test_titles_without_a_shared_rater_can_be_a_strong_pair(spark, monkeypatch, segment_cells):
     monkeypatch.setattr("reelwire.operators.pair_sums.SEGMENT_CELLS", segment_cells)
     values = np.array([[5, 0, 1], [5, 0, 0], [0, -1, 1], [0, -1, 0]])
-    assert_same_rows(strong_pairs(packed(spark, values), 0.2), [("0000", "0001", 1.0)])
+    assert_same_rows(pairs_reaching(packed(spark, values), 0.2), [("0000", "0001", 1.0)])
 
 
 def test_tiles_cope_with_whole_blocks_of_unrated_titles(spark):
