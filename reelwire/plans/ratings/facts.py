@@ -22,6 +22,8 @@ from reelwire.sources.text_formats import read_json, write_json
 
 log = logging.getLogger(__name__)
 
+VOTE_KEY = ["user_id", "item_id"]
+VOTE_ORDER = ["rated_epoch", "rating"]
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
 # 2024-01-01 UTC. Votes from then on form the delivery that `merge_current_ratings` merges into the earlier ones.
@@ -116,11 +118,23 @@ def audit_ratings(tables: RatingTables) -> DataFrame:
 
 def vote_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each user's current vote per film: the latest, and among equally late ones the highest."""
-    return KeyedTable(spark, path, SCHEMAS["ratings"], ["user_id", "item_id"], newest_by=["rated_epoch", "rating"])
+    return KeyedTable(spark, path, SCHEMAS["ratings"], VOTE_KEY)
 
 
-def current_votes(table: KeyedTable, ratings: DataFrame) -> DataFrame:
-    return last_per_key(ratings, table.keys, table.newest_by)
+def current_votes(ratings: DataFrame) -> DataFrame:
+    return last_per_key(ratings, VOTE_KEY, VOTE_ORDER)
+
+
+def merge_votes(table: KeyedTable, delivery: DataFrame) -> DataFrame:
+    """Merge the stored `current_votes` of a delivery, and read the table back with each vote's `outcome`.
+
+    A delivered vote replaces a stored one only if it is newer, so late and repeated deliveries are harmless.
+    """
+    stored = table.matching(delivery).select(*VOTE_KEY, F.struct(*VOTE_ORDER).alias("stored"))
+    compared, is_new = delivery.join(stored, VOTE_KEY, "left"), F.isnull("stored")
+    table.merge(compared.where(is_new | (F.struct(*VOTE_ORDER) > F.col("stored"))))
+    outcomes = compared.select(*VOTE_KEY, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
+    return table.read().join(outcomes, VOTE_KEY, "left").fillna("kept", ["outcome"])
 
 
 def enriched_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,7 +174,7 @@ def merge_current_ratings(
     table = vote_table(spark, f"{output_folder(spark, output_dir)}/current_ratings")
     _, delivery = run_together(
         spark,
-        lambda: table.create(current_votes(table, ratings.where(~delivered))),
-        lambda: materialize(current_votes(table, ratings.where(delivered))),
+        lambda: table.create(current_votes(ratings.where(~delivered))),
+        lambda: materialize(current_votes(ratings.where(delivered))),
     )
-    return table.merge_with_outcomes(delivery)
+    return merge_votes(table, delivery)
