@@ -54,7 +54,7 @@ def _promising_sums(matrix: RatingMatrix, opposed: DataFrame, at_least: float) -
 
     spread = deviation(n, F.col("total"), F.col("squares"))
     weights = heavy.groupBy("position").agg(F.sqrt(n * F.sum(F.col("value") ** 2)).alias("reach"))
-    titles = matrix.titles.join(weights, "position", "left").fillna(0, ["reach"])
+    titles = matrix.titles.where(spread.isNotNull()).join(weights, "position", "left").fillna(0, ["reach"])
     titles = materialize(titles.withColumns({"reach": F.col("reach") / spread, "offset": F.col("total") / spread}))
 
     # Centring subtracts the product of the offsets, which raises a correlation only if their signs differ.
