@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -66,16 +67,22 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 def records(pieces: Iterator[bytes]) -> Iterator[Record]:
     """The records of one file, given as the pieces between the occurrences of `RECORD_START`.
 
-    Those bytes may also stand inside a record, so pieces are put together until the declared length is reached.
+    Those bytes may also stand inside a record, so pieces are put together until the declared length is reached. If
+    the record does not end there, they are read again as records of their own, so a wrong length loses no other record.
     """
-    for piece in pieces:
+    put_back: deque[bytes] = deque()
+
+    def next_piece() -> bytes | None:
+        return put_back.popleft() if put_back else next(pieces, None)
+
+    for piece in iter(next_piece, None):
         if not piece.strip():
             continue
         if not piece.startswith((b"0\r\n", b"1\r\n")):
             yield Record({}, b"", "bad_header")
             continue
         parts = [piece]
-        while _BLANK_LINE not in parts[-1] and (more := next(pieces, None)) is not None:
+        while _BLANK_LINE not in parts[-1] and (more := next_piece()) is not None:
             parts.append(more)
         fields, rest = split_message(RECORD_START.join(parts))
         length = number(fields, "content-length")
@@ -83,11 +90,16 @@ def records(pieces: Iterator[bytes]) -> Iterator[Record]:
             yield Record(fields, b"", "bad_header")
             continue
         parts, n_bytes = [rest], len(rest)
-        while n_bytes < length and (more := next(pieces, None)) is not None:
+        while n_bytes < length and (more := next_piece()) is not None:
             parts.append(more)
             n_bytes += len(RECORD_START) + len(more)
         rest = RECORD_START.join(parts)
-        yield Record(fields, rest[:length], None if rest.startswith(_BLANK_LINE, length) else "wrong_length")
+        ends_inside_another = len(parts) > 1 and rest[length:].strip()
+        if rest.startswith(_BLANK_LINE, length) and not ends_inside_another:
+            yield Record(fields, rest[:length])
+        else:
+            put_back.extendleft(reversed(parts[1:]))
+            yield Record(fields, b"", "wrong_length")
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:

@@ -53,6 +53,14 @@ def test_records_are_told_apart_whatever_they_contain(blocks):
     assert [(one.block, one.problem) for one in found] == [(block, None) for block in blocks]
 
 
+@pytest.mark.parametrize("n_lost", [1, 4, 31, 40, 69, 990])
+def test_a_record_that_is_cut_short_takes_no_other_with_it(n_lost):
+    # Losing 31 or 69 bytes moves the declared end to the blank line after a later header.
+    archive = record(1000 * b"x")[:-n_lost] + record(b"one") + record(b"two")
+    found = warc_format.records(iter(archive.split(warc_format.RECORD_START)))
+    assert [(one.block, one.problem) for one in found] == [(b"", "wrong_length"), (b"one", None), (b"two", None)]
+
+
 def test_pages_make_the_round_trip_with_segments_in_several_files(spark, tmp_path, many_partitions):
     texts = [*ODD_TEXTS, LOOK_ALIKE, 9 * LOOK_ALIKE]
     pages = with_ids(spark, [(n, f"http://a.example/{n}", text) for n, text in enumerate(texts)], PAGES)
