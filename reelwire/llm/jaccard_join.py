@@ -7,6 +7,7 @@ and one without words, null included, is linked to nothing.
 2. `chosen_paths` finds groups of sets that are likely to be similar.
 3. `tiles` cuts the groups into pieces of bounded size, in each of which a task computes every similarity exactly.
    A pair lies in only one tile, so links are counted and connected without ever being listed.
+4. In a crowd of near copies, `cliques` first finds the sets that must all be similar. Their pairs need no tile.
 
 Ids are integers. Rows with a null id take no part. An id that stands on several rows is one document, and has the
 text with the smallest hash among them. A similarity just at the threshold is a link. Other columns are not looked at.
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import in_blocks, text_of, unused_name, with_block_columns
 from reelwire.llm.chosen_paths import JoinSettings, candidate_groups, min_hash_tokens
+from reelwire.llm.cliques import central_clique
 from reelwire.llm.tiles import Districts, settle
 from reelwire.llm.tokens import Tokens, mix, shingles
 from reelwire.operators.components import connected_components, least_connected
+from reelwire.operators.grouping import with_totals
 from reelwire.operators.joins import broadcast_if_small
 from reelwire.scratch import keep_only_result, materialize
 
@@ -46,7 +49,7 @@ def similarity_classes(
 
     def compute() -> DataFrame:
         join = _Join(docs, settings, id_column, text_column)
-        summary = join.summarise(join.districts, join.districts.tiles())
+        summary = join.counted_links()
         degrees = summary.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
         classes = join.classes(degrees.join(connected_components(summary), "node"))
         return classes.select(F.col("id").alias(id_column), "class_id", F.expr("n_copies - 1 + nvl(n, 0) AS n_links"))
@@ -131,6 +134,27 @@ class _Join:
         members = self.members().join(materialize(components), F.col("first") == F.col("node"), "left")
         return members.withColumn("class_id", F.nvl("component", "first"))
 
+    def counted_links(self) -> DataFrame:
+        """Rows like those of `summarise` that cover every link. Those within a clique follow from its size."""
+        crowded = self.districts.larger_than(_CROWDED_CELLS)
+        if crowded.meetings.isEmpty():
+            return self.summarise(self.districts, self.districts.tiles())
+        rest = self.districts.with_cores(self.cliques(crowded))
+        members = materialize(rest.residents.select("core", "id", "n_copies").dropna())
+        members = with_totals(members, ["core"], F.min("id").alias("b"), F.sum("n_copies").alias("n_documents"))
+        known = materialize(members.selectExpr("id AS a", "b", "n_documents - n_copies AS n"))
+        return known.union(self.summarise(rest, rest.tiles()))
+
+    def cliques(self, districts: Districts) -> DataFrame:
+        """The `id` of each set that is close to the `centre` of its cell. All sets with one centre are similar."""
+        settings = self.settings
+
+        def close_sets(cell: pa.Table) -> pa.Table:
+            centre, is_close = central_clique(_sets_of(cell, settings.width), settings.threshold)
+            return pa.table({"id": cell["id"], "centre": pa.repeat(centre, len(cell))}).filter(is_close)
+
+        return self.cell_texts(districts).groupBy("cell").applyInArrow(close_sets, "id BIGINT, centre BIGINT")
+
     def connecting_edges(self) -> DataFrame:
         """Edges that connect the same sets as all links do. A few tiles often show that most others would add none."""
         crowded = self.districts.larger_than(_CROWDED_CELLS)
@@ -156,8 +180,12 @@ class _Join:
     def tile_texts(self, districts: Districts, tiles: DataFrame) -> GroupedData:
         """The texts of each tile's two cells."""
         sides = materialize(tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right")))))
+        return self.cell_texts(districts).join(sides, "cell").groupBy("left", "right")
+
+    def cell_texts(self, districts: Districts) -> DataFrame:
+        """The `text` and `cell` of each resident."""
         texts = self.texts.join(broadcast_if_small(materialize(districts.cells())), ["id", "text_hash"])
-        return texts.dropDuplicates(["id"]).drop("text_hash").join(sides, "cell").groupBy("left", "right")
+        return texts.dropDuplicates(["id"]).drop("text_hash")
 
 
 def _first_of(rows: DataFrame, key: str, columns: list[str], count: str) -> DataFrame:
@@ -177,12 +205,15 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _sets_of(rows: pa.Table, width: int) -> list[np.ndarray]:
+    return [own for (block,) in in_blocks(rows["text"].combine_chunks()) for own in _shingle_sets(block, width)]
+
+
 def _links(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of the two ends of each link between a tile's cells, and its similarity."""
     cell = tile["cell"].to_numpy()
     left, right = (np.flatnonzero(cell == tile[side][0].as_py()) for side in ("left", "right"))
-    blocks = in_blocks(tile["text"].combine_chunks())
-    sets = [own for (block,) in blocks for own in _shingle_sets(block, settings.width)]
+    sets = _sets_of(tile, settings.width)
     sizes = np.array([len(own) for own in sets])
     common = _intersections(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), left, right)
     similarity = common / (sizes[left, None] + sizes[right] - common)

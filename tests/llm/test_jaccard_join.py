@@ -4,9 +4,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from reelwire.llm.chosen_paths import JoinSettings
+from reelwire.llm.cliques import central_clique
 from reelwire.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from reelwire.llm.queries import near_duplicate_classes
 from reelwire.llm.tiles import Districts
@@ -55,28 +59,53 @@ def tangled() -> list[str | None]:
     return texts
 
 
+@pytest.fixture
+def n_tiles(monkeypatch) -> list[int]:
+    """The number of tiles before and after the cores of crowds are set apart, once a join has run."""
+    counts, with_cores = [], Districts.with_cores
+
+    def counted(districts: Districts, components) -> Districts:
+        split = with_cores(districts, components)
+        counts.extend([districts.tiles().count(), split.tiles().count()])
+        return split
+
+    monkeypatch.setattr(Districts, "with_cores", counted)
+    return counts
+
+
 def test_classes_match_brute_force_when_groups_outgrow_buckets_and_cells(spark, tangled, many_partitions):
     found = similarity_classes(documents(spark, tangled), JoinSettings(bucket_size=30, cell_shingles=20_000))
     assert_same_rows(found, brute_force_classes(dict(enumerate(tangled))))
 
 
-def test_removal_skips_most_tiles_of_a_crowd_and_keeps_the_same_documents(spark, tangled, monkeypatch):
-    rng, n_tiles, with_cores = random.Random(26), [], Districts.with_cores
+def test_removal_skips_most_tiles_of_a_crowd_and_keeps_the_same_documents(spark, tangled, n_tiles):
+    rng = random.Random(26)
     notice = prose(rng, 150)
     texts = [*tangled, *(edited(rng, notice, 1) for _ in range(400))]
-
-    def counted(districts: Districts, components) -> Districts:
-        split = with_cores(districts, components)
-        n_tiles.extend([districts.tiles().count(), split.tiles().count()])
-        return split
-
-    monkeypatch.setattr(Districts, "with_cores", counted)
     kept = drop_near_duplicates(documents(spark, texts), JoinSettings(bucket_size=30, cell_shingles=3000))
     classes = brute_force_classes(dict(enumerate(texts)))
     assert column(kept, "doc_id") == sorted({class_id for _, class_id, _ in classes})
     assert n_tiles[1] < 0.7 * n_tiles[0]
 
 
+def test_links_of_a_crowd_are_counted_exactly_without_most_of_its_tiles(spark, n_tiles):
+    rng = random.Random(27)
+    notice = prose(rng, 150)
+    texts = [edited(rng, notice, n_edits) for n_edits in 400 * [1] + 4 * [2, 3, 4]]
+    texts += [*texts[:30], *texts[-5:], *ODD_TEXTS]
+    found = similarity_classes(documents(spark, texts), JoinSettings(bucket_size=30, cell_shingles=10_000))
+    assert_same_rows(found, brute_force_classes(dict(enumerate(texts))))
+    assert n_tiles[1] < 0.2 * n_tiles[0]
+
+
+@given(st.lists(st.sets(st.integers(1, 30), max_size=5), min_size=1), st.sampled_from([0.5, 0.8, 1.0]))
+def test_every_two_members_of_a_clique_are_similar(changes, threshold):
+    sets = [set(range(20)) ^ changed for changed in changes]
+    _, is_close = central_clique([np.array(list(own), np.uint64) for own in sets], threshold)
+    members = [own for own, close in zip(sets, is_close) if close]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(members, 2))
+
+
 def test_pairs_just_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rng, texts = random.Random(23), []
     for _ in range(400):
