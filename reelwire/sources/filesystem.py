@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A glob for the names that are neither hidden nor start with `part-`.
 _FOREIGN_NAMES = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
@@ -60,10 +61,29 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise `FileExistsError` if `folder` holds anything but Spark output, so a mistyped path wipes no other data."""
-    if exists(spark, folder) and (is_file(spark, folder) or _glob(spark, folder, _FOREIGN_NAMES)):
+def publish(rows: DataFrame, folder: str, file_format: str, **options) -> None:
+    """Make `folder` hold `rows`, in one of Spark's file formats and with that format's options. Nothing is removed.
+
+    An earlier output stays in place until the new one is complete, and is then kept under `_history` beside it. A
+    folder with anything but Spark output raises `FileExistsError`, so a mistyped path disturbs no other data.
+    """
+    spark, writer = rows.sparkSession, rows.write.mode("append").format(file_format).options(**options)
+    if not list_names(spark, folder):
+        writer.save(folder)
+        return
+    if is_file(spark, folder) or _glob(spark, folder, _FOREIGN_NAMES):
         raise FileExistsError(f"{folder} is not the output of an earlier run and will not be replaced.")
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    version = f"{parent}/_history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    writer.save(f"{version}-next")
+    _rename(spark, folder, version)
+    _rename(spark, f"{version}-next", folder)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -75,10 +95,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to `folder` the suffix of their real format."""
     for entry in _glob(spark, folder, f"part-*{old}"):
-        source = entry.getPath()
-        system, target = _locate(spark, source.toString().removesuffix(old) + new)
-        if not system.rename(source, target):
-            raise OSError(f"Could not create {target.toString()}")
+        source = entry.getPath().toString()
+        _rename(spark, source, source.removesuffix(old) + new)
 
 
 class OwnFolder:

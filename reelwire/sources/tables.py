@@ -60,8 +60,7 @@ def read_rating_tables(spark: SparkSession, data_dir: str) -> RatingTables:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the previous one, and return it as read back."""
-    filesystem.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    filesystem.publish(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

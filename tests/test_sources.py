@@ -150,6 +150,18 @@ def test_folders_with_other_files_are_never_replaced(spark, tmp_path, write, nam
     assert (tmp_path / name).exists()
 
 
+def test_an_earlier_output_survives_a_failed_run_and_is_kept_after_a_good_one(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_table(spark.range(1), path)
+    with pytest.raises((SparkRuntimeException, Py4JJavaError)):
+        write_table(spark.range(5).where(F.assert_true(F.col("id") < 3).isNull()), path)
+    assert tuples(spark.read.parquet(path)) == [(0,)]
+
+    assert tuples(write_table(spark.range(7, 8), path)) == [(7,)]
+    (earlier,) = tmp_path.glob("_history/table/*/_SUCCESS")
+    assert tuples(spark.read.parquet(str(earlier.parent))) == [(0,)]
+
+
 def test_safe_names_are_distinct_path_components():
     names = [safe_name(text) for text in [*TITLES, "../up", "a/b", "a b"]]
     assert len({name.lower() for name in names}) == len(names)
