@@ -3,26 +3,31 @@
 A user's row is bounded by the catalog and is solved in one piece. A film's equations are sums over its raters, which
 each task adds up for its own users, so a film that everybody rated gets one vector without ever being gathered.
 Spark's own ALS does gather it, and takes only 32-bit ids.
+
+While the film vectors fit in a broadcast, the ratings are grouped by user once and a pass shuffles only the films'
+sums. Beyond that, each pass joins the vectors to the ratings. The factors are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.scratch import pass_store
+from reelwire.operators.joins import BROADCAST_BYTES
+from reelwire.scratch import materialize, pass_store
 
 # How many cells a task holds at a time, unless one user has more.
 _CELLS_AT_ONCE = 500_000
 
 
 def factorize(
-    cells: DataFrame, rank: int, passes: int, regularization: float, seed: int
+    cells: DataFrame, rank: int, passes: int, regularization: float, seed: int, broadcast_bytes: int = BROADCAST_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """For stored `cells` (user_id, item_id, value), the vectors `(user_id, taste)` and `(item_id, traits)`."""
     terms = [f"term_{index}" for index in range(len(_upper_triangle(rank)))]
@@ -34,17 +39,39 @@ def factorize(
             vectors = _solve(np.array(batch.columns[1:]), rank, regularization)
             yield pa.record_batch({"item_id": batch["item_id"], "traits": _as_lists(vectors)})
 
-    def user_rows(traits: DataFrame) -> DataFrame:
-        rated = F.collect_list(F.struct("item_id", "value", "traits")).alias("cells")
-        return cells.join(traits, "item_id").groupBy("user_id").agg(rated)
+    @cache
+    def stored_users() -> DataFrame:
+        return materialize(_user_rows(cells, "item_id", "value"))
+
+    def map_users(step: Callable, traits: DataFrame, result_schema: str) -> DataFrame:
+        step = partial(step, rank=rank, regularization=regularization)
+        if traits.count() * (12 + 4 * rank) > broadcast_bytes:
+            joined = cells.join(traits, "item_id")
+            return _user_rows(joined, "item_id", "value", "traits").mapInArrow(step, result_schema)
+        shared = cells.sparkSession.sparkContext.broadcast(traits.toArrow())
+        return stored_users().mapInArrow(lambda batches: step(_with_traits(batches, shared.value)), result_schema)
 
-    store, settings = pass_store(), {"rank": rank, "regularization": regularization}
+    store = pass_store()
     sums = cells.select("item_id", "value", random_taste.alias("taste")).mapInArrow(_first_film_sums, schema)
     for _ in range(passes):
         totals = sums.groupBy("item_id").sum("n", *terms)
         traits = store(totals.mapInArrow(solve_films, "item_id BIGINT, traits ARRAY<FLOAT>"))
-        sums = user_rows(traits).mapInArrow(partial(_next_film_sums, **settings), schema)
-    return user_rows(traits).mapInArrow(partial(_tastes, **settings), "user_id BIGINT, taste ARRAY<FLOAT>"), traits
+        sums = map_users(_next_film_sums, traits, schema)
+    return map_users(_tastes, traits, "user_id BIGINT, taste ARRAY<FLOAT>"), traits
+
+
+def _user_rows(cells: DataFrame, *columns: str) -> DataFrame:
+    return cells.groupBy("user_id").agg(F.collect_list(F.struct(*columns)).alias("cells"))
+
+
+def _with_traits(batches: Iterator[pa.RecordBatch], traits: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Add its film's vector to each cell of the users' rows."""
+    places, vectors = pd.Index(traits["item_id"].to_numpy()), traits["traits"].combine_chunks()
+    for batch in batches:
+        films, values = batch["cells"].values.flatten()
+        own = vectors.take(places.get_indexer(films.to_numpy()))
+        cells = pa.StructArray.from_arrays([films, values, own], ["item_id", "value", "traits"])
+        yield batch.set_column(1, "cells", pa.ListArray.from_arrays(batch["cells"].offsets, cells))
 
 
 def _upper_triangle(rank: int) -> list[tuple[int, int]]:

@@ -210,6 +210,13 @@ def test_factors_recover_a_matrix_of_low_rank_whose_raters_are_in_all_tasks(spar
     assert np.sqrt(np.mean((tastes @ traits.T - values)[~filled] ** 2)) < 0.05
 
 
+def test_factors_are_the_same_whether_film_vectors_are_broadcast_or_joined(spark, many_partitions):
+    cells = spark.range(900).selectExpr("id DIV 9 AS user_id", "id * 7 % 20 AS item_id", "sin(id) AS value")
+    broadcast, joined = (factorize(cells, 2, 2, 0.1, 0, limit) for limit in (1 << 20, 0))
+    for ours, theirs in zip(broadcast, joined):
+        assert dict(tuples(ours)) == {key: pytest.approx(vector, abs=1e-5) for key, vector in tuples(theirs)}
+
+
 @pytest.mark.parametrize("spectrum", [np.linspace(2, 1, 240), [3, 3, 1, *[0] * 237]], ids=["flat", "rank 3"])
 def test_eigenvectors_of_hard_spectra(spark, spectrum):
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(240, 240))).Q
