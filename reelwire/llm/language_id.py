@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import (
@@ -31,6 +31,7 @@ from reelwire.llm.blocks import (
     unused_name,
     with_block_columns,
 )
+from reelwire.llm.model_files import load_arrays, save_arrays
 from reelwire.llm.tokens import joined_bytes, sliding_integers, translated
 
 UNDETERMINED = "und"
@@ -72,6 +73,15 @@ class LanguageModel:
     trust: np.ndarray
     classifiers: BitClassifiers
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, languages=self.languages, code=self.code, trust=self.trust, **vars(self.classifiers))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = load_arrays(spark, path)
+        classifiers = BitClassifiers(saved["weights"], int(saved["hash_bits"]))
+        return cls(saved["languages"].tolist(), saved["code"], saved["trust"], classifiers)
+
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """How far each row of margins is from each codeword. One wild bit can add only a bounded amount."""
         margins = margins.clip(-2, 2)

@@ -25,13 +25,15 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.llm.blocks import in_blocks, lists, sum_between, text_of, with_block_columns
+from reelwire.llm.model_files import load_arrays, save_arrays
 from reelwire.llm.tokens import GOLDEN, WORDS, WORDS_AND_SIGNS, Tokens, cut_bytes, joined_bytes, translated
 from reelwire.llm.window_network import REACH, WindowNetwork
 from reelwire.scratch import materialize, scratch_path, scratch_scope
+from reelwire.sources.tables import write_table
 
 ROUNDS = 4
 SHARD_TOKENS = 1_000_000
@@ -85,6 +87,16 @@ class MaskedModel:
     lexicon: Lexicon
     counts: DataFrame
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_table(self.counts, f"{path}/counts")
+        save_arrays(spark, f"{path}/network", weights=self.weights, **vars(self.lexicon))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MaskedModel:
+        saved = load_arrays(spark, f"{path}/network")
+        lexicon = Lexicon(pd.Index(saved["words"]), saved["counts"], int(saved["n_own_symbols"]), saved["class_totals"])
+        return cls(saved["weights"], lexicon, spark.read.parquet(f"{path}/counts"))
+
 
 def fit_masked_model(
     docs: DataFrame,

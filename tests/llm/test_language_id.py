@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from reelwire.llm.language_id import codewords, drop_unidentified, fit_languages, identify_language
+from reelwire.llm.language_id import LanguageModel, codewords, drop_unidentified, fit_languages, identify_language
 from reelwire.llm.queries import document_languages
 from tests.llm.corpus import SYLLABLES, by_id, column, documents, prose, with_extras, with_ids
 from tests.support import records
@@ -54,6 +54,13 @@ def test_unseen_texts_are_identified_whatever_stands_beside_them(spark, model):
     assert scores == pytest.approx([row["score"] for row in found])
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs = documents(spark, [None, *(prose(random.Random(28), 5, language) for language in SYLLABLES)])
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert by_id(identify_language(docs, loaded)) == by_id(identify_language(docs, model))
+
+
 def test_many_languages(spark):
     rng, everything = random.Random(10), sorted({syllable for own in SYLLABLES.values() for syllable in own})
     languages = {f"l{index:02}": rng.sample(everything, 10) for index in range(20)}
