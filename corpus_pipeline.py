@@ -19,6 +19,7 @@ from reelwire.llm.queries import read_corpus_table
 from reelwire.llm.secret_scan import redact_secrets
 from reelwire.scratch import output_folder
 from reelwire.session import build_session
+from reelwire.sources import filesystem
 from reelwire.sources.tables import write_table
 
 
@@ -62,10 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the `documents` table. Each one's result is kept under its name in `output_dir`, if given."""
-    folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table. Each one's result is kept under its name in `output_dir`, if given.
+
+    To go on with a run that was stopped, or to repeat only its later stages, name as `after` the last stage whose
+    result in `output_dir` is to be kept. It is an error if that stage did not finish.
+    """
+    folder = output_folder(spark, output_dir)
+    if after is None:
+        n_done, docs = 0, read_corpus_table(spark, sf_dir, "documents")
+    else:
+        filesystem.require(spark, f"{folder}/{after}/_SUCCESS")
+        n_done, docs = [name for name, _ in STAGES].index(after) + 1, spark.read.parquet(f"{folder}/{after}")
+    for name, stage in STAGES[n_done:]:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
@@ -74,5 +84,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a table of raw documents into token ids.")
     parser.add_argument("data_dir", help="the folder with the documents and benchmark tables")
     parser.add_argument("output_dir", help="where the result of each stage is written")
+    parser.add_argument("--after", choices=dict(STAGES), help="go on from the stored result of this stage")
     options = parser.parse_args()
-    print(f"Encoded {run(build_session(), options.data_dir, options.output_dir).count()} documents.")
+    print(f"Encoded {run(build_session(), options.data_dir, options.output_dir, options.after).count()} documents.")
