@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from reelwire.llm.merge_dropout import Vocabulary, decode
 from tests.llm.corpus import SYLLABLES, by_id, column, prose, with_extras, with_ids, write_texts
@@ -33,6 +35,14 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert column(decode(encoded, Vocabulary()), "text") == [*(text for text, _ in clean), "he on password=[REDACTED]"]
 
 
+def test_a_run_goes_on_after_a_finished_stage_only(spark, tmp_path):
+    with_ids(spark, [(1, "he on", "aa", "web", 5)], DOCUMENTS).write.parquet(f"{tmp_path}/out/decontamination")
+    with pytest.raises(FileNotFoundError, match="secret_scan"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", after="secret_scan")
+    encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", after="decontamination")
+    assert column(decode(encoded, Vocabulary()), "text") == ["he on"]
+
+
 def test_no_documents(spark, tmp_path):
     with_ids(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, write_texts(tmp_path, "benchmark", [], "item_id")).collect() == []
