@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +21,9 @@ from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import RatingTables, read_rating_tables, write_table
 
-# Spark cannot plan tables much wider than this, so the wide matrix is exported in blocks of columns.
+log = logging.getLogger(__name__)
+
+# Spark is slow to plan tables much wider than this, so the wide matrix is exported in blocks of columns.
 TITLES_PER_BLOCK = 5_000
 TASTE_DIMENSIONS = 5
 
@@ -130,22 +133,28 @@ def user_title_matrix_wide(
     output_dir: str | None = None,
     *,
     titles_per_block: int = TITLES_PER_BLOCK,
-    block: int = 0,
+    block: int | None = None,
 ) -> DataFrame:
     """The rating matrix with one named column per title, for tools that expect a plain table.
 
-    The titles are dealt into blocks of columns, each a table with every `user_id`. All blocks are written to
-    `output_dir`, and the one numbered `block` is returned. They are nearly all zeros and slow to write, so without a
-    folder to keep them in, only that one is computed.
+    The titles are dealt into blocks of columns, each a table with every `user_id`. All blocks are written, beside a
+    table of the titles and their blocks; only a matrix of a single block is left unwritten if there is no `output_dir`.
+
+    The block numbered `block` is returned. By default that is the first of those in `output_dir`. Without that folder
+    no file outlasts the application, so the default is then the whole matrix as one table.
     """
     matrix = sparse_matrix(read_rating_tables(spark, data_dir))
     blocks = [range(start, start + titles_per_block) for start in range(0, max(matrix.n_titles, 1), titles_per_block)]
-    if not output_dir:
-        return wide_matrix(matrix, blocks[block])
-    matrix, folder = matrix._replace(rows=materialize(matrix.rows)), f"{output_dir}/user_title_matrix_wide"
+    if len(blocks) == 1 and not output_dir:
+        return wide_matrix(matrix, blocks[block or 0])
+    matrix = matrix._replace(rows=materialize(matrix.rows))
+    folder = f"{output_folder(spark, output_dir)}/user_title_matrix_wide"
     written = [write_table(wide_matrix(matrix, own), f"{folder}/block-{number}") for number, own in enumerate(blocks)]
     write_table(matrix.titles.withColumn("block", F.expr(f"position DIV {titles_per_block:d}")), f"{folder}/titles")
-    return written[block]
+    log.info("Wrote %d titles in %d blocks to %s", matrix.n_titles, len(blocks), folder)
+    if block is None and not output_dir:
+        return wide_matrix(matrix, range(matrix.n_titles))
+    return written[block or 0]
 
 
 def title_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -184,6 +184,26 @@ def test_a_catalog_too_wide_for_one_table_is_exported_in_blocks(spark, tmp_path)
     assert len(blocks) == 3 and columns == {"user_id": [0, 1]} | expected
 
 
+def test_a_wide_catalog_loses_no_title_without_an_output_folder(spark, tmp_path):
+    titles = [f"Film {film:05}" for film in range(12_000)]
+    rows = {
+        "users": [(0,), (1,)],
+        "movies": list(enumerate(titles)),
+        "ratings": [(film % 2, film, film % 5 + 1) for film in range(len(titles))],
+    }
+    expected = {"user_id": [0, 1]}
+    expected |= {title: [(film % 5 + 1) * (film % 2 == user) for user in (0, 1)] for film, title in enumerate(titles)}
+    scratch, pattern = Path(spark.conf.get("spark.checkpoint.dir")), "*/output-*/user_title_matrix_wide"
+    earlier = set(scratch.glob(pattern))
+    wide = user_title_matrix_wide(spark, write_tables(tmp_path, rows))
+    assert len(wide.columns) == len(expected)
+    assert wide.toArrow().sort_by("user_id").to_pydict() == expected
+    (folder,) = set(scratch.glob(pattern)) - earlier
+    blocks = [pq.read_table(path).sort_by("user_id").to_pydict() for path in folder.glob("block-*")]
+    assert {name: values for block in blocks for name, values in block.items()} == expected
+    assert sorted(pq.read_table(folder / "titles")["title"].to_pylist()) == titles
+
+
 def test_a_second_backfill_scores_nothing(spark, awkward_dir, tmp_path):
     first = tuples(scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path)))
     second = scores.backfill_missing_scores(spark, awkward_dir, str(tmp_path), scorer=F.raise_error)
