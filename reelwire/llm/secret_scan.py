@@ -39,6 +39,14 @@ class CharacterClass(NamedTuple):
     window: int
     min_bits: float
 
+    @classmethod
+    def for_random_keys(cls, kind: str, alphabet: str, window: int) -> CharacterClass:
+        """The threshold is half a bit, or about three standard deviations, below the mean of a random window."""
+        size = len(alphabet)
+        chances = {n: math.comb(window, n) * (size - 1) ** (window - n) / size**window for n in range(1, window + 1)}
+        mean_bits = size * sum(chance * n / window * math.log2(window / n) for n, chance in chances.items())
+        return cls(kind, alphabet, window, mean_bits - 0.5)
+
 
 SHAPES = (
     Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -50,13 +58,21 @@ SHAPES = (
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass.for_random_keys("entropy_base32_upper", string.ascii_uppercase + "234567", 24),
+    CharacterClass.for_random_keys("entropy_base32_lower", string.ascii_lowercase + "234567", 24),
+    CharacterClass.for_random_keys("entropy_base36_upper", string.ascii_uppercase + string.digits, 24),
+    CharacterClass.for_random_keys("entropy_base36_lower", string.ascii_lowercase + string.digits, 24),
 )
 
+# Many lower-case keys can be read as words and numbers. Three numbers, or one and six consonants in a row, betray them.
+_LOWER_CASE_KEY = r"(?=[a-z]*+[0-9][a-z0-9]*+$)(?:(?:[a-z]*+[0-9]++){3}|.*[b-df-hj-np-tv-xz]{6})"
+
 # Candidates that look random but are not secret.
 ALLOW_LIST = (
     r"^[0-9_/+-]+$",  # numbers and dates
     r"^[A-Z_/-]+$",  # shouted words and constants
-    r"^(?:[A-Z]?[a-z]{2,}+|[0-9]++|(?<![^_/+-])[A-Za-z](?![^_/+-])|[_/+-])++$",  # words, identifiers and paths
+    rf"^(?!{_LOWER_CASE_KEY})"
+    r"(?:[A-Z]?[a-z]{2,}+|[0-9]++|(?<![^_/+-])[A-Za-z](?![^_/+-])|[_/+-])++$",  # words, identifiers and paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:256|384|512)-",  # subresource integrity hashes
     r"(?i)example|placeholder|changeme|abcdefgh|0123456789",  # documentation and alphabets
@@ -108,9 +124,12 @@ def secret_spans(
         return _struct(kind=kinds[span.rank], start=span.start, value_start=span.value_start, end=span.end)
 
     def all_spans(whole: Column) -> Column:
-        found = [_matches(whole, shape) for shape in shapes]
-        found += [_random_runs(whole, characters, allow_list) for characters in classes]
-        return F.sort_array(F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found))))
+        def merged(with_runs: Column) -> Column:
+            found = [_matches(whole, shape) for shape in shapes]
+            found += [_random_runs(with_runs, characters, allow_list) for characters in classes]
+            return F.sort_array(F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found))))
+
+        return _let(F.when(_has_long_run(whole, classes), whole).otherwise(""), merged)
 
     spans = _let(_let(text, all_spans), _with_reach)
     reported = F.filter(spans, lambda span: (span.rank < len(shapes)) | (span.end > span.reach))
@@ -148,6 +167,14 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - _let(codes, least_weight) / window
 
 
+def _has_long_run(text: Column, classes: Sequence[CharacterClass]) -> Column:
+    """False only if no class has a candidate. Most texts thus take one scan instead of one per class."""
+    if not classes:
+        return F.lit(False)
+    alphabet = re.escape("".join(sorted({character for characters in classes for character in characters.alphabet})))
+    return text.rlike(f"(?<![{alphabet}])[{alphabet}]{{{min(characters.window for characters in classes)}}}")
+
+
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     alphabet = f"[{re.escape(characters.alphabet)}]"
     candidates = _matches(text, Shape(characters.kind, f"(?<!{alphabet}){alphabet}{{{characters.window},}}"))

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -75,6 +76,19 @@ def test_random_runs_are_found_unless_allowed_or_covered(spark):
     assert all(column(find_secrets(documents(spark, allowed), allow_list=()), "secrets"))
 
 
+def test_keys_from_small_alphabets_are_masked_and_words_are_not(spark):
+    # The keys are made up for the test.
+    rng, cases = random.Random(14), (string.ascii_lowercase, string.ascii_uppercase)
+    forms = [(letters + digits, n) for letters in cases for digits in (string.digits, "234567") for n in (24, 32)]
+    keys = [f"é {''.join(rng.choices(alphabet, k=n))}." for alphabet, n in forms for _ in range(200)]
+    words = ["thequickbrownfoxjumpsoverlazydogs", "sha256withrsa2048encryption", "docs/2024/11/30/quick-brown-fox"]
+    words += ["THEQUICKBROWNFOXJUMPSOVERLAZYDOGS", "x1y2z3" * 6]
+    masked = column(redact_secrets(documents(spark, keys + words), mask="#"), "text")
+    recall = {form: masked[200 * at : 200 * (at + 1)].count("é #.") / 200 for at, form in enumerate(forms)}
+    assert min(recall.values()) >= 0.92 and sum(recall.values()) >= 0.98 * len(forms), recall
+    assert masked[len(keys) :] == words
+
+
 def test_redaction(spark):
     changed = {
         f"😀 token = '{'ab12' * 8}'\N{BOM} and {RANDOM_KEY}\N{BOM}é": "😀 token = '#'\N{BOM} and #\N{BOM}é",
