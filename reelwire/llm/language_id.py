@@ -37,6 +37,8 @@ from reelwire.llm.tokens import joined_bytes, sliding_integers, translated
 UNDETERMINED = "und"
 HASH_BITS = 17
 MIN_LEAD = 0.1
+# A text is mixed if its loss gap is below this part of a typical text's. That is a mix more even than about 65 to 35.
+MIN_GAP = 0.3
 # The model is held by every task, so its size is checked before any counts are fetched.
 MAX_MODEL_BYTES = 512 << 20
 
@@ -66,21 +68,25 @@ class BitClassifiers:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted `languages`, with one row of `code` and of `trust` each. A row of `trust` adds up to 1."""
+    """The sorted `languages`, each with a row of `code`, of `trust`, which adds up to 1, and of `typical` margins."""
 
     languages: list[str]
     code: np.ndarray
     trust: np.ndarray
     classifiers: BitClassifiers
+    typical: np.ndarray
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_arrays(spark, path, languages=self.languages, code=self.code, trust=self.trust, **vars(self.classifiers))
+        rows = {"code": self.code, "trust": self.trust, "typical": self.typical}
+        save_arrays(spark, path, languages=self.languages, **rows, **vars(self.classifiers))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         saved = load_arrays(spark, path)
         classifiers = BitClassifiers(saved["weights"], int(saved["hash_bits"]))
-        return cls(saved["languages"].tolist(), saved["code"], saved["trust"], classifiers)
+        # In a file without typical margins, the codewords stand in for them.
+        typical = saved.get("typical", saved["code"])
+        return cls(saved["languages"].tolist(), saved["code"], saved["trust"], classifiers, typical)
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """How far each row of margins is from each codeword. One wild bit can add only a bounded amount."""
@@ -88,20 +94,38 @@ class LanguageModel:
         if_set, if_unset = np.logaddexp(0, -2 * margins), np.logaddexp(0, 2 * margins)
         return if_set @ (self.trust * (self.code > 0)).T + if_unset @ (self.trust * (self.code < 0)).T
 
-    def predict(self, texts: pa.Array, min_lead: float) -> dict:
+    def relative_gaps(self, losses: np.ndarray) -> np.ndarray:
+        """The gap between the two least losses of each row, as a part of that gap in a typical text of the winner.
+
+        It is about 1 for a text in one language, however close the runner-up's is to it, and 0 for an even mix.
+        """
+        if len(self.languages) < 2:
+            return np.ones(len(losses))
+        winners, runners_up = losses.argsort(axis=1, kind="stable")[:, :2].T
+        rows, typical = np.arange(len(losses)), self.losses(self.typical)
+        gaps = losses[rows, runners_up] - losses[rows, winners]
+        typical_gaps = typical[winners, runners_up] - typical[winners, winners]
+        return np.divide(gaps, typical_gaps, out=np.ones(len(losses)), where=typical_gaps > 0)
+
+    def predict(self, texts: pa.Array, min_lead: float, min_gap: float = MIN_GAP) -> dict:
         """The columns of `identify_language` for a block. The longer a text, the more a lower loss counts."""
         # Two spare columns of zeros stand for `und`, and for the runner-up of a model with a single language.
         shares = np.zeros((len(texts), len(self.languages) + 2))
         is_judged = _has_letter(texts) & bool(self.languages)
+        gaps = np.ones(len(texts))
         if self.languages:
             margins, n_positions = self.classifiers.margins(texts)
             losses = self.losses(margins)
+            gaps = self.relative_gaps(losses)
             odds = np.exp((losses.min(axis=1, keepdims=True) - losses) * np.sqrt(n_positions)[:, None])
             shares[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * is_judged[:, None]
         second, first = np.sort(shares, axis=1)[:, -2:].T
         winners = np.where(is_judged, shares.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(winners)
-        return {"lang_pred": names, "score": first, "ambiguous": is_judged & (first - second < min_lead)}
+        # Length makes even the slightest lead certain, so a mix of languages is told by the gap alone.
+        is_mixed = gaps < min_gap
+        scores = np.where(is_mixed, np.minimum(first, (1 + gaps) / 2), first)
+        return {"lang_pred": names, "score": scores, "ambiguous": is_judged & (is_mixed | (first - second < min_lead))}
 
 
 def fit_languages(
@@ -113,30 +137,42 @@ def fit_languages(
     languages, counts = _ngram_counts(labelled, hash_bits)
     code = codewords(len(languages))
     classifiers = BitClassifiers(_bit_weights(counts, code), hash_bits)
-    return LanguageModel(languages, code, _trust(labelled, languages, code, classifiers), classifiers)
+    typical = counts @ classifiers.weights.T / counts.sum(axis=1, keepdims=True)
+    return LanguageModel(languages, code, _trust(labelled, languages, code, classifiers), classifiers, typical)
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD, text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_lead: float = MIN_LEAD,
+    text_column: str = "text",
+    min_gap: float = MIN_GAP,
 ) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and `ambiguous`: whether the runner-up is within `min_lead` of it.
 
+    A mix of languages is ambiguous too, however long it is: its loss gap is below `min_gap` of a typical text's, and
+    its score is at most the winner's estimated share of the two leading languages.
+
     Only the text is looked at. One that is null or has no letter is `und`, with score 0, and not ambiguous; so is
     every text if the model saw no labels. A tie goes to the language that sorts first. Repeated rows get the same
     answer. Input columns with the names of the new ones are replaced.
     """
     schema = "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"
-    return with_block_columns(docs, lambda texts: model.predict(texts, min_lead), schema, text_of(text_column))
+    return with_block_columns(docs, lambda texts: model.predict(texts, min_lead, min_gap), schema, text_of(text_column))
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD, text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_lead: float = MIN_LEAD,
+    text_column: str = "text",
+    min_gap: float = MIN_GAP,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, whose text has a letter and is not ambiguous."""
     flag = unused_name(docs, "identified")
 
     def judge(texts: pa.Array) -> dict:
-        return {flag: _has_letter(texts) & ~model.predict(texts, min_lead)["ambiguous"]}
+        return {flag: _has_letter(texts) & ~model.predict(texts, min_lead, min_gap)["ambiguous"]}
 
     return with_block_columns(docs, judge, f"{flag} BOOLEAN", text_of(text_column)).where(flag).drop(flag)
 

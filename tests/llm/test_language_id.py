@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -54,6 +55,32 @@ def test_unseen_texts_are_identified_whatever_stands_beside_them(spark, model):
     assert scores == pytest.approx([row["score"] for row in found])
 
 
+def test_long_mixed_texts_are_ambiguous_and_clean_ones_stay(spark, model):
+    rng = random.Random(29)
+
+    def part(language: str, n_bytes: int) -> str:
+        return prose(rng, n_bytes // 4, language).encode()[:n_bytes].decode(errors="ignore")
+
+    def mixes(*sizes: tuple[int, int]) -> list[str]:
+        return [f"{part(a, n_a)} {part(b, n_b)}" for a, b in permutations(SYLLABLES, 2) for n_a, n_b in sizes]
+
+    mixed, clean = mixes((1000, 1000), (1100, 900), (20_000, 20_000)), mixes((60, 0), (40_000, 0), (1800, 200))
+    docs = documents(spark, mixed + clean)
+    found = by_id(identify_language(docs, model))
+    assert [row["ambiguous"] for row in found] == [True] * len(mixed) + [False] * len(clean)
+    assert all((row["score"] < 0.65) == row["ambiguous"] for row in found)
+    assert column(drop_unidentified(docs, model), "text") == clean
+
+
+def test_clean_texts_of_close_languages_are_not_taken_for_mixes(spark):
+    rng = random.Random(30)
+    languages = SYLLABLES | {"ab": [*SYLLABLES["aa"][:-2], "ko", "ul"]}
+    chosen = 20 * list(languages.items())
+    rows = [(name, " ".join("".join(rng.choices(own, k=3)) for _ in range(400))) for name, own in chosen]
+    docs = with_ids(spark, rows, LABELLED)
+    assert drop_unidentified(docs, fit_languages(docs)).count() == len(rows)
+
+
 def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     docs = documents(spark, [None, *(prose(random.Random(28), 5, language) for language in SYLLABLES)])
