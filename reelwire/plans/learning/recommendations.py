@@ -10,14 +10,17 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwire.operators.pair_sums import pack_rows, pair_sums
+from reelwire.operators.candidates import score_candidates
+from reelwire.operators.pair_sums import PackedRows, pack_rows, pair_sums
+from reelwire.operators.partitioning import deal_out
 from reelwire.operators.ranking import top_k_per_group
 from reelwire.operators.sequences import with_positions
 from reelwire.plans.learning.holdout import HOLD_OUT_FROM, split_by_time
-from reelwire.plans.ratings.similarity import LIST_LENGTH, score_candidates
+from reelwire.plans.ratings.facts import VOTE_KEY
+from reelwire.plans.ratings.similarity import LIST_LENGTH
 from reelwire.scratch import materialize, output_folder
 from reelwire.session import run_together
 from reelwire.sources.tables import read_table, write_table
@@ -44,10 +47,15 @@ class Recommender(NamedTuple):
 
     def recommend(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """`k` other films for each user in `seen`, which holds distinct pairs of `user_id` and `item_id`."""
-        cells = seen.join(self.films, "item_id").selectExpr("user_id", "position", "1D AS value")
-        scores = score_candidates(cells, self.neighbours, "position")
-        best = materialize(top_k_per_group(scores, ["user_id"], [F.desc("score"), "position"], k))
-        lists = best.unionByName(self._fill(cells, best, k))
+        users = _user_rows(seen, self.films, self.films.count())
+        scores = score_candidates(users, self.neighbours, k)
+        best = top_k_per_group(scores, ["user_id"], [F.desc("score"), "position"], k)
+        best = materialize(best.withColumn("is_short", F.count("*").over(Window.partitionBy("user_id")) < k))
+        # Most lists are full, and their users' films stay out of the joins that fill the others.
+        served = best.where(F.col("place") == k).selectExpr("user_id AS row")
+        waiting = users._replace(segments=materialize(users.segments.join(served, "row", "left_anti")))
+        rest = self._fill(waiting.cells().withColumnRenamed("row", "user_id"), best.where("is_short"), k)
+        lists = best.drop("is_short").unionByName(rest)
         return lists.join(self.films, "position").select("user_id", "place", "item_id", "score")
 
     def _fill(self, cells: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -67,8 +75,7 @@ def train_recommender(seen: DataFrame, n_neighbours: int = NEIGHBOURS) -> Recomm
     """Learn from stored, distinct pairs of `user_id` and `item_id`."""
     raters = seen.groupBy("item_id").agg(F.count("*").alias("n_raters"))
     films, n_films = with_positions(raters, [F.desc("n_raters"), "item_id"])
-    cells = seen.join(films, "item_id").selectExpr("user_id AS row", "position", "1D AS value")
-    shared = pair_sums(pack_rows(cells, n_films))
+    shared = pair_sums(_user_rows(seen, films, n_films))
     directed = shared.selectExpr("stack(2, a, b, b, a) AS (position, neighbour)", "n_shared")
     nearest = top_k_per_group(directed, ["position"], [F.desc("n_shared"), "neighbour"], n_neighbours)
     weight = (F.col("n_shared") / (F.col("n_raters") + SHRINKAGE)).alias("weight")
@@ -87,6 +94,11 @@ def learned_recommendations(
     """Learn from the earlier ratings, save the model, and write a list of unseen films for every user in them."""
     folder = output_folder(spark, output_dir)
     training, _ = split_by_time(read_table(spark, data_dir, "ratings"), hold_out_from)
-    seen = materialize(training.select("user_id", "item_id").distinct())
+    seen = materialize(deal_out(training.select(*VOTE_KEY), VOTE_KEY).distinct())
     model = train_recommender(seen, n_neighbours).save(f"{folder}/recommender")
     return write_table(model.recommend(seen, k), f"{folder}/recommendations")
+
+
+def _user_rows(seen: DataFrame, films: DataFrame, n_films: int) -> PackedRows:
+    cells = seen.join(films, "item_id").selectExpr("user_id AS row", "position", "1D AS value")
+    return pack_rows(deal_out(cells, ["row"], seen.count()), n_films)
