@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwire.operators.partitioning import deal_out, slices_by_size
 from reelwire.scratch import materialize
 
 SEGMENT_CELLS = 2048
 # Up to this many columns, a task keeps one slot for every pair of them (64 MB in all).
 DENSE_COLUMNS = 2048
-# How many products a task holds at a time.
+# How many products a task holds at a time. With more columns, the sums of each such chunk leave the task at once.
 CHUNK_PRODUCTS = 250_000
-# With more columns, this many chunks are combined before their sums leave the task (about 200 MB while sorting).
-_CHUNKS_PER_SUM = 16
 
 _Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -41,6 +39,10 @@ class PackedRows(NamedTuple):
         n_long = self.segments.where("n_segments > 1").select("row").distinct().count() if self.has_long_rows else 0
         return self.segments.where("n_segments = 1").count() + n_long
 
+    def count_products(self) -> int:
+        """About how many pairs of cells share a row."""
+        return int(self.segments.selectExpr("sum(n_segments * pow(size(positions), 2)) / 2").first()[0] or 0)
+
     def cells(self) -> DataFrame:
         return self.segments.selectExpr("row", "inline(arrays_zip(positions, values)) AS (position, value)")
 
@@ -76,6 +78,12 @@ def pair_sums(matrix: PackedRows, min_product: float | None = None) -> DataFrame
     """
     add_up = partial(_sum_pieces, n_columns=matrix.n_columns, min_product=min_product)
     partial_sums = _pieces(matrix).mapInArrow(add_up, "a INT, b INT, dot DOUBLE, n_shared BIGINT")
+    if matrix.n_columns > DENSE_COLUMNS:
+        # Most pairs of a wide matrix occur once, so a task that combined its own would hold nearly all of them.
+        if min_product is None:
+            partial_sums = deal_out(partial_sums, ["a", "b"], matrix.count_products())
+        else:
+            partial_sums = deal_out(materialize(partial_sums), ["a", "b"])
     return partial_sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared"))
 
 
@@ -98,7 +106,12 @@ def _pieces(matrix: PackedRows) -> DataFrame:
 def _sum_pieces(
     batches: Iterator[pa.RecordBatch], n_columns: int, min_product: float | None
 ) -> Iterator[pa.RecordBatch]:
-    chunks = (chunk for batch in batches for chunk in _products(batch, n_columns))
+    chunks = (
+        chunk
+        for batch in batches
+        for pieces in slices_by_size(batch, batch["positions"].value_lengths().to_numpy(), CHUNK_PRODUCTS)
+        for chunk in _products(pieces, n_columns)
+    )
     if min_product is not None:
         chunks = ((pairs[products >= min_product], products[products >= min_product]) for pairs, products in chunks)
     sums = _add_in_slots(chunks, n_columns) if n_columns <= DENSE_COLUMNS else _add_by_sorting(chunks)
@@ -139,8 +152,7 @@ def _add_in_slots(chunks: Iterator[tuple[np.ndarray, np.ndarray]], n_columns: in
 
 
 def _add_by_sorting(chunks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[_Sums]:
-    while held := list(islice(chunks, _CHUNKS_PER_SUM)):
-        pairs, products = map(np.concatenate, zip(*held))
+    for pairs, products in chunks:
         if len(pairs):
             seen, slot, counts = np.unique(pairs, return_inverse=True, return_counts=True)
             yield seen, np.bincount(slot, products), counts

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelwire.operators.correlation import RatingMatrix, deviation, pearson
 from reelwire.operators.pair_sums import pack_rows, pair_sums
+from reelwire.operators.partitioning import deal_out
 from reelwire.scratch import materialize
 
 # Keeps rounding error from pruning a pair that lies just on the threshold.
@@ -28,11 +29,14 @@ def pairs_reaching(matrix: RatingMatrix, at_least: float) -> DataFrame:
         raise ValueError("The threshold must be positive; for all pairs, use the correlation matrix.")
     opposed = _opposed_pairs(matrix, at_least - _SLACK)
     if matrix.users.has_long_rows:
-        sums = _promising_sums(matrix, opposed, at_least - _SLACK)
+        sums = materialize(_promising_sums(matrix, opposed, at_least - _SLACK))
+        n_sums = sums.count()
     else:
-        sums = _add_up(pair_sums(matrix.users).drop("n_shared").union(opposed))
-    pairs = _correlate(sums, matrix.titles, matrix.n_users)
-    return pairs.where(F.col("correlation") >= at_least).select("title_a", "title_b", "correlation")
+        sums, n_sums = pair_sums(matrix.users).drop("n_shared").union(opposed), matrix.users.count_products()
+    pairs = _correlate(sums, n_sums, matrix.titles, matrix.n_users).where(F.col("correlation") >= at_least)
+    for side in "ab":
+        pairs = pairs.join(matrix.titles.selectExpr(f"position AS {side}", f"title AS title_{side}"), side)
+    return pairs.select("title_a", "title_b", "correlation")
 
 
 def _opposed_pairs(matrix: RatingMatrix, at_least: float) -> DataFrame:
@@ -60,9 +64,10 @@ def _promising_sums(matrix: RatingMatrix, opposed: DataFrame, at_least: float) -
     # Centring subtracts the product of the offsets, which raises a correlation only if their signs differ.
     lift = titles.agg(F.greatest(-F.min("offset") * F.max("offset"), F.lit(0.0))).first()[0]
     reaches = heavy.join(titles, "position").selectExpr("row", "position", "reach AS value")
-    heavy_only = pair_sums(pack_rows(reaches, matrix.users.n_columns), min_product=at_least - lift)
+    heavy_only = materialize(pair_sums(pack_rows(reaches, matrix.users.n_columns), min_product=at_least - lift))
     known = pair_sums(light).unionByName(heavy_only.withColumn("dot", F.lit(0.0))).drop("n_shared").union(opposed)
-    in_reach = _correlate(_add_up(known), titles, n).where(F.expr("correlation + reach_a * reach_b") >= at_least)
+    pairs = _correlate(known, light.count_products() + heavy_only.count(), titles, n)
+    in_reach = pairs.where(F.expr("correlation + reach_a * reach_b") >= at_least)
     candidates = materialize(in_reach.select("a", "b", "dot"))
 
     shared = candidates.join(heavy.toDF("row", "a", "x"), "a").join(heavy.toDF("row", "b", "y"), ["row", "b"])
@@ -73,9 +78,13 @@ def _add_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
 
 
-def _correlate(sums: DataFrame, titles: DataFrame, n_users: int) -> DataFrame:
-    for side in "ab":
-        names = (side if name == "position" else f"{name}_{side}" for name in titles.columns)
-        sums = sums.join(titles.toDF(*names), side)
+def _correlate(parts: DataFrame, n_parts: int, titles: DataFrame, n_users: int) -> DataFrame:
+    """Add up each pair's `parts`, and add its titles' numbers and its `correlation`. No names are shuffled."""
+    numbers = titles.drop("title")
+    left, right = (
+        numbers.toDF(*(side if name == "position" else f"{name}_{side}" for name in numbers.columns)) for side in "ab"
+    )
+    sums = _add_up(deal_out(parts, ["a"], n_parts)).join(left, "a")
+    sums = deal_out(sums, ["b"], n_parts).join(right, "b")
     correlation = pearson(n_users, sums.dot, (sums.total_a, sums.squares_a), (sums.total_b, sums.squares_b))
     return sums.withColumn("correlation", correlation)
