@@ -18,8 +18,9 @@ SEGMENTS = 8
 def genre_profiles(tables: RatingTables) -> DataFrame:
     """Each user's `n_genre_votes`, one per rating and genre of its film, and each genre's share of them."""
     counts = (F.expr(f"count_if({flag} = 1) AS {flag}") for flag in GENRE_FLAGS)
-    votes = per_known_user(tables, [], *counts)
-    voters = votes.withColumn("n_genre_votes", F.expr(" + ".join(GENRE_FLAGS))).where("n_genre_votes > 0")
+    # The total is an aggregate of its own: a filter on the sum of 19 columns below a join takes Spark minutes to plan.
+    n_genres = F.expr(" + ".join(f"if({flag} = 1, 1, 0)" for flag in GENRE_FLAGS))
+    voters = per_known_user(tables, [], F.sum(n_genres).alias("n_genre_votes"), *counts).where("n_genre_votes > 0")
     return voters.selectExpr("user_id", "n_genre_votes", *(f"{flag} / n_genre_votes AS {flag}" for flag in GENRE_FLAGS))
 
 
