@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwire.operators.partitioning import deal_out
+from reelwire.plans.ratings.facts import VOTE_KEY
 from reelwire.plans.ratings.matrix import title_cells, title_key, with_titles
 from reelwire.plans.ratings.rankings import SUPPORT
 from reelwire.plans.ratings.similarity import DEFAULT_TARGET
@@ -35,8 +37,8 @@ class FilmBiases(NamedTuple):
 
 def rating_core(ratings: DataFrame, support: int = SUPPORT, films_per_user: int = CORE_FILMS_PER_USER) -> DataFrame:
     """The films of the largest submatrix with over `support` users per film and at least `films_per_user` each."""
-    store = pass_store()
-    with _by_user(ratings.select("user_id", "item_id").distinct()) as pairs:
+    store, n_ratings = pass_store(), ratings.count()
+    with _by_user(deal_out(ratings.select(*VOTE_KEY), VOTE_KEY, n_ratings).distinct(), n_ratings) as pairs:
         raters = pairs.groupBy("item_id").agg(F.count("*").alias("n_raters"))
         films = store(raters.where(F.col("n_raters") > support))
         n_before, n_films = None, films.count()
@@ -55,7 +57,7 @@ def walk_weights(
 ) -> DataFrame:
     """Where a walk from `target` stands after `steps` moves from a title to a rater and on to one of their titles."""
     store = pass_store()
-    with _by_user(title_cells(tables).drop("value")) as links:
+    with _by_user(title_cells(tables).drop("value"), tables.ratings.count()) as links:
         titles = links.groupBy("title_key").agg(F.count("*").alias("n_users"))
         start = (F.col("title_key") == title_key(F.lit(target))).cast("double")
         weights = store(titles.select("title_key", "n_users", start.alias("start"), start.alias("weight")))
@@ -73,9 +75,9 @@ def fit_film_biases(ratings: DataFrame, passes: int = BIAS_PASSES, damping: floa
 
     Film and user biases are estimated in turn, starting with the films, which are estimated `passes` times.
     """
-    votes = ratings.where("rating IS NOT NULL").groupBy("user_id", "item_id")
-    store = pass_store()
-    with _by_user(votes.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))) as pairs:
+    store, n_ratings = pass_store(), ratings.count()
+    votes = deal_out(ratings.where("rating IS NOT NULL"), VOTE_KEY, n_ratings).groupBy(*VOTE_KEY)
+    with _by_user(votes.agg(F.count("*").alias("n"), F.sum("rating").alias("total")), n_ratings) as pairs:
         mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
         n, excess = F.col("n"), F.col("total") - F.col("n") * mean
         user_bias = _user_sum(excess - n * F.col("film_bias")) / (_user_sum(n) + damping)
@@ -114,8 +116,9 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str, *, passes: int = B
 
 
 @contextmanager
-def _by_user(pairs: DataFrame) -> Iterator[DataFrame]:
-    cached = pairs.repartition("user_id").sortWithinPartitions("user_id").persist()
+def _by_user(pairs: DataFrame, n_ratings: int) -> Iterator[DataFrame]:
+    # Small tables are partitioned too. Of two such requests in a row, Spark carries out only the last.
+    cached = deal_out(pairs.repartition("user_id"), ["user_id"], n_ratings).sortWithinPartitions("user_id").persist()
     try:
         yield cached
     finally:
