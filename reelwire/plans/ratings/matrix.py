@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelwire.operators.correlation import RatingMatrix, deviation, pack_matrix
 from reelwire.operators.correlation_tiles import Tile, map_tiles, pearson_matrix, tile_titles
 from reelwire.operators.eigen import leading_eigenvectors
+from reelwire.operators.partitioning import deal_out
 from reelwire.operators.reshape import pivot_matrix
 from reelwire.operators.sequences import with_positions
 from reelwire.plans.ratings.facts import per_known_user, starred
@@ -81,7 +82,7 @@ def sparse_matrix(tables: RatingTables) -> SparseMatrix:
     rated = with_titles(cells.selectExpr("title_key", "title_key AS key").distinct(), tables.movies)
     titles, n_titles = with_positions(rated.withColumnRenamed("key", "title_key"), ["title"])
     nonzero = F.sort_array(F.collect_list(F.when(F.col("value") != 0, F.struct("position", "value"))))
-    rows = cells.join(titles, "title_key").groupBy("user_id").agg(
+    rows = deal_out(cells.join(titles, "title_key"), ["user_id"], cells.count()).groupBy("user_id").agg(
         F.lit(n_titles).alias("n_titles"), nonzero["position"].alias("positions"), nonzero["value"].alias("cell_values")
     )
     return SparseMatrix(rows, titles.select("position", "title"), n_titles)
