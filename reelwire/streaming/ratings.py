@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwire.functions.times import epoch_to_date
 from reelwire.operators.correlation import correlate_sums, target_sums
+from reelwire.operators.partitioning import deal_out
 from reelwire.plans.ratings.audience import SEGMENT, genre_counts, most_rated_genre
 from reelwire.plans.ratings.facts import film_genres, per_known_user, starred
 from reelwire.plans.ratings.matrix import title_key, with_title_keys, with_titles
@@ -95,7 +96,8 @@ def stream_similar_movies(
     report = KeyedTable(spark, f"{folder}/report", "title STRING, place INT, correlation DOUBLE", ["title"])
 
     def contribution(user_votes: DataFrame, sign: int) -> DataFrame:
-        part = target_sums(user_votes.withColumn("value", F.col("stars") / F.col("n")), target_key)
+        cells = deal_out(user_votes, ["user_id"]).withColumn("value", F.col("stars") / F.col("n"))
+        part = target_sums(cells, target_key)
         return part.select("title_key", *((sign * F.col(name)).alias(name) for name in part.columns[1:]))
 
     def publish(ratings: DataFrame, batch_id: int) -> None:
@@ -104,10 +106,13 @@ def stream_similar_movies(
         voters = materialize(ratings.select("user_id").distinct())
         before = materialize(votes.matching(voters, before=batch_id))
         totals = F.sum("n").alias("n"), F.sum("stars").alias("stars")
-        after = materialize(before.unionByName(arrived).groupBy(*cell).agg(*totals))
+        pooled = deal_out(before.unionByName(arrived), ["user_id"], before.count() + ratings.count())
+        after = materialize(pooled.groupBy(*cell).agg(*totals))
         change = contribution(after, 1).union(contribution(before, -1))
         run_together(
-            spark, partial(votes.merge, after, batch_id), lambda: add_to_totals(sums, materialize(change), batch_id)
+            spark,
+            partial(votes.merge, deal_out(after, ["user_id"]), batch_id),
+            lambda: add_to_totals(sums, materialize(change), batch_id),
         )
         report.replace(closest_to_target(with_titles(correlate_sums(sums.read(), target_key), movies), target, k))
 
