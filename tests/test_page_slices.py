@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow as pa
 
 from reelwire.operators.pages import with_body
+from reelwire.plans.news.articles import extract_articles
+from tests.support import assert_same_rows, write_tables
 
 # Made up for the tests: 4 MB of pages, with a failed fetch and one page that is longer than a slice.
 TEXTS = [None, "x" * 600_000, *(f"{number}é" * 5000 for number in range(160))]
@@ -25,3 +29,9 @@ def test_a_large_batch_is_parsed_in_small_slices(spark, monkeypatch):
     assert max(batch.nbytes for batch in parsed) < 1 << 20
     bodies = [row["article"]["body"] for batch in parsed for row in batch.to_pylist()]
     assert bodies == [[[text]] if text else [] for text in TEXTS]
+
+
+def test_articles_are_whole_across_slices(spark, tmp_path):
+    rows = [(number, "wire", f"/{number}", datetime(2024, 1, 1), html) for number, html in enumerate(PAGES)]
+    articles = extract_articles(spark, write_tables(tmp_path, {"article_pages": rows}))
+    assert_same_rows(articles, [(*row[:3], text and "T", text or "") for row, text in zip(rows, TEXTS)])
