@@ -59,7 +59,8 @@ def pack_rows(cells: DataFrame, n_columns: int) -> PackedRows:
     if n_columns <= SEGMENT_CELLS:
         cells, has_long_rows = cells.withColumn("n_segments", F.lit(1)), False
     else:
-        cells = materialize(cells)
+        # Stored cells are read back in splits of many millions, which a task would have to sort whole.
+        cells = deal_out(materialize(cells), ["row"])
         sizes = cells.groupBy("row").agg(F.ceil(F.count("*") / SEGMENT_CELLS).cast("int").alias("n_segments"))
         long_rows = materialize(sizes.where("n_segments > 1"))
         cells, has_long_rows = cells.join(long_rows, "row", "left").fillna(1, ["n_segments"]), not long_rows.isEmpty()
