@@ -139,10 +139,12 @@ def merge_votes(table: KeyedTable, delivery: DataFrame) -> DataFrame:
     A delivered vote replaces a stored one only if it is newer, so late and repeated deliveries are harmless.
     """
     stored = table.matching(delivery).select(*VOTE_KEY, F.struct(*VOTE_ORDER).alias("stored"))
-    compared, is_new = delivery.join(stored, VOTE_KEY, "left"), F.isnull("stored")
-    table.merge(compared.where(is_new | (F.struct(*VOTE_ORDER) > F.col("stored"))))
-    outcomes = compared.select(*VOTE_KEY, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
-    return table.read().join(outcomes, VOTE_KEY, "left").fillna("kept", ["outcome"])
+    compared, version = delivery.join(stored, VOTE_KEY, "left"), table.next_version()
+    table.merge(compared.where(F.isnull("stored") | (F.struct(*VOTE_ORDER) > F.col("stored"))))
+    delivered = delivery.select(*VOTE_KEY, F.lit(True).alias("delivered"))
+    votes = table.read(new_since=version).join(delivered, VOTE_KEY, "left")
+    outcome = F.when(F.isnull("delivered"), "kept").when(F.col("is_new"), "inserted").otherwise("updated")
+    return votes.withColumn("outcome", outcome).drop("is_new", "delivered")
 
 
 def enriched_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,9 +54,17 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The committed rows, or those from before version `before`. Later merges do not change the result."""
-        return self._read(self._commits(before))
+    def next_version(self) -> int:
+        return _next_version(self._commits())
+
+    def read(self, before: int | None = None, *, new_since: int | None = None) -> DataFrame:
+        """The committed rows, or those from before version `before`. Later merges do not change the result.
+
+        With `new_since`, a column `is_new` tells whether the table lacked the key just before that version. The rows
+        then come partitioned by key, so a join on the keys does not shuffle them again.
+        """
+        commits = self._commits(before)
+        return self._read(commits) if new_since is None else self._read_marking_new(commits, new_since)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but only the rows whose lookup columns occur in the stored rows `wanted`."""
@@ -133,6 +141,20 @@ class KeyedTable:
             return oldest
         return oldest.join(changes[0], list(self.keys), "left_anti").select(*oldest.columns).unionByName(changes[0])
 
+    def _read_marking_new(self, commits: list[_Commit], since: int) -> DataFrame:
+        """Scan each folder once. A folder holds a key once, so no window has more rows than there are folders."""
+        if not commits:
+            return self._read(commits).withColumn("is_new", F.lit(True))
+        # A fold hides when a key came, so the folders that made up the earlier table are read as well.
+        folders = sorted({*self._commits(since), *commits})
+        scans = (self._read([commit]).withColumn("_version", F.lit(commit.version)) for commit in folders)
+        version, oldest, per_key = F.col("_version"), commits[0].version, Window.partitionBy(*self.keys)
+        is_latest = (version == F.max(version).over(per_key)) & (version >= oldest)
+        # As in the join of `_read`, a null key overwrites nothing in the oldest folder.
+        stays = (version == oldest) & F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        marks = {"_current": is_latest | stays, "is_new": F.min(version).over(per_key) >= since}
+        return reduce(DataFrame.union, scans).withColumns(marks).where("_current").drop("_version", "_current")
+
     def _fold(self, commits: list[_Commit]) -> None:
         sizes = [filesystem.total_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
         first = len(commits) - 2

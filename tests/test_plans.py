@@ -91,6 +91,12 @@ def test_reports_scan_the_ratings_once_and_stay_in_the_jvm(spark, awkward_dir, p
     assert not re.search("Python|Arrow|rated_epoch", everything)
 
 
+def test_merged_votes_are_read_back_with_one_scan_and_one_shuffle(spark, awkward_dir, plans):
+    plan = physical_plan(QUERIES["merge_current_ratings"](spark, awkward_dir))
+    # The table's two folders share a shuffle; the delivered keys have the other.
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 2), plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(QUERIES["top_rated_by_genre"](spark, awkward_dir)))
 

@@ -214,6 +214,14 @@ class TestKeyedTable:
             assert_same_rows(table.read(), [("A", 0.1), ("B", None), ("b", 0.4)])
         assert_same_rows(snapshot, [("A", 0.1), ("B", 0.2)])
 
+    def test_keys_are_marked_if_they_came_since_a_version(self, spark, table):
+        version = table.next_version()
+        table.merge(spark.createDataFrame([("B", None), ("C", 0.3)], SCORES))
+        assert_same_rows(table.read(new_since=version), [("A", 0.1, False), ("B", None, False), ("C", 0.3, True)])
+        table.replace(spark.createDataFrame([("A", 0.4), ("D", 0.5)], SCORES))
+        assert_same_rows(table.read(new_since=version), [("A", 0.4, False), ("D", 0.5, True)])
+        assert table.read(before=0, new_since=0).select("is_new").isEmpty()
+
     def test_a_failed_write_leaves_the_previous_table(self, spark, table):
         with pytest.raises(SparkRuntimeException):
             table.merge(spark.range(9).selectExpr("string(id) AS title", "if(id < 8, 1D, raise_error('x')) AS score"))
