stream_link_page_matches: send pages only to shards that link to them

Symptom: The stream shuffled and remembered every page 16 times, once for each shard that spreads a hot URL, and every link twice.
Evidence: For 30,000 searches and 60,000 pages it shuffled 53 MB, of which 39 MB were 934,560 page copies; 1,213,746 rows entered the join for 50,075 matches.
Fix: Pages are first joined with the shards that hold links to their URL, and links are shuffled once; hot URLs keep their 16 shards and nothing is broadcast. Existing checkpoints cannot be resumed, so use a new output folder.
Effect: at 1 GB of input CPU 904 -> 1054 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9108 -> 2158 s, shuffle 13.56 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.09 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 807 -> 999 s, shuffle 0.77 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def match_fetches(links: DataFrame, pages: DataFrame, within_seconds: int = MATC
 
     Time is cut into slots of that length, and the slot is part of the join key, so a link is only compared with the
     fetches of two slots. Spark does not split the hot keys of a stream, so the key also has a shard: each link goes to
-    one, by its search, and each page to all.
+    one, and each page to those that hold a link to its URL, now or later.
     """
 
     def slot(time: str) -> Column:
@@ -141,13 +142,19 @@ def match_fetches(links: DataFrame, pages: DataFrame, within_seconds: int = MATC
 
     links = links.select("search_id", "link_pos", "ticker", "article_url", _instant("searched_at").alias("linked"))
     pages = pages.select("url", "page_id", "title", _instant("fetched_at").alias("fetched"))
-    links = links.withColumn("link_slot", F.explode(F.array(slot("linked"), slot("linked") + 1)))
-    links = links.withColumn("link_shard", F.pmod(F.hash("search_id"), F.lit(LINK_SHARDS)))
-    pages = pages.dropDuplicates(["page_id"]).withColumn("page_slot", slot("fetched"))
-    pages = pages.withColumn("page_shard", F.explode(F.lit(list(range(LINK_SHARDS)))))
-    same_key = "article_url = url AND link_slot = page_slot AND link_shard = page_shard"
+
+    shard = F.pmod(F.hash(*links.columns), F.lit(LINK_SHARDS))
+    key = {"article_url": F.col("article_url"), "link_slot": slot("linked"), "link_shard": shard}
+    # Both joins use the links. They share one parse and one shuffle as long as they need the same columns and rows.
+    joinable = reduce(and_, map(F.isnotnull, ["linked", *key.values()]))
+    links = links.where(joinable).repartition(*key.values()).withColumns(key)
+    shards_in_use = links.select(*key).distinct()
+
+    pages = pages.dropDuplicates(["page_id"]).withColumnRenamed("url", "article_url")
+    pages = pages.withColumn("link_slot", F.explode(F.array(slot("fetched") - 1, slot("fetched"))))
+    pages = pages.join(shards_in_use, ["article_url", "link_slot"])
     soon_after = f"fetched >= linked AND fetched <= linked + INTERVAL {within_seconds:d} SECONDS"
-    return links.join(pages, F.expr(f"{same_key} AND {soon_after}")).selectExpr(
+    return links.join(pages, list(key)).where(soon_after).selectExpr(
         *("search_id", "link_pos", "page_id", "ticker", "article_url", "title"),
         "(unix_micros(fetched) - unix_micros(linked)) DIV 1000000 AS delay_seconds",
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelwire.sources import filesystem
 from reelwire.sources.delimited import LAYOUTS
@@ -82,6 +83,54 @@ def test_a_pinned_url_is_matched_in_several_tasks_and_each_link_once(spark, tmp_
     assert max(spark.read.parquet(path).count() for path in matches.inputFiles()) < 200
 
 
+def test_a_page_goes_only_to_the_shards_that_link_to_it_and_nothing_is_parsed_twice(spark, tmp_path, monkeypatch):
+    noon, urls = datetime(2024, 10, 1, 12), [f"https://wire.example/{n}" for n in range(50)]
+    result = '<a data-sectiontype="default" href="{}"></a>'.format
+    deliver(tmp_path, "search_pages", [(n, "wire", "Acme", noon, url, result(url)) for n, url in enumerate(urls[:20])])
+    deliver(tmp_path, "article_pages", [(n, "wire", url, noon, "<h1>Made up</h1>") for n, url in enumerate(urls)])
+    queries, start = [], DataStreamWriter.start
+
+    def record(writer: DataStreamWriter):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", record)
+    assert news.stream_link_page_matches(spark, str(tmp_path)).count() == 20
+    (query,) = queries
+    last_join = query.lastProgress.stateOperators[0]
+    assert last_join.numRowsUpdated == 20 + 20
+    plan = query._jsq.explainInternal(False)
+    assert (plan.count("FileScan"), plan.count("MapInArrow")) == (2, 2), plan
+
+
+def test_odd_links_and_pages_match_whichever_comes_first(spark, tmp_path):
+    # Made-up rows with nulls and repeats, and fetches at and just beyond both ends of the hour.
+    at, url, tick = datetime(2024, 10, 1, 12, 30), "https://wire.example/a", timedelta(microseconds=1)
+    result, end = f'<a data-sectiontype="default" href="{url}"></a>', at + timedelta(hours=1)
+    searches = [(1, "Acme", at), (1, "Acme", at), (None, None, at), (2, "Acme", None)]
+    fetches = [(1, at, ""), (None, end, "<h1>A</h1>"), (2, at - tick, ""), (3, end + tick, ""), (4, None, "")]
+    pages = [(page_id, "wire", url, time, html) for page_id, time, html in [*fetches, (5, at, None)]]
+    run = partial(news.stream_link_page_matches, spark, str(tmp_path), f"{tmp_path}/out")
+
+    def search(rows: list[tuple]) -> list[tuple]:
+        deliver(tmp_path, "search_pages", [(n, "wire", ticker, time, url, result) for n, ticker, time in rows])
+        return [
+            (n, 1, page_id, ticker, url, title, delay)
+            for n, ticker, time in rows
+            if time
+            for page_id, title, delay in [(1, None, 0), (None, "A", 3600)]
+        ]
+
+    expected = search(searches)
+    deliver(tmp_path, "article_pages", [])
+    assert run().isEmpty()
+    deliver(tmp_path, "article_pages", [*pages, *pages, (6, "wire", None, at, "")])
+    assert_same_rows(run(), expected)
+    expected += search([(n, "", at) for n in range(10, 50)])
+    deliver(tmp_path, "article_pages", pages)
+    assert_same_rows(run(), expected)
+
+
 def test_archives_are_loaded_into_typed_tables(spark, data_dir, tmp_path):
     assert_same_rows(ingest.stream_archive_ingest(spark, data_dir, str(tmp_path)), plain.ledger(data_dir))
     for layout in LAYOUTS:
